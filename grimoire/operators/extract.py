@@ -147,3 +147,16 @@ def build_records(files: DataFrame, fields=SPELL_FIELDS, marker: str = BLANK_MAR
     per_file = file_records(files, fields, marker, sentinel, keep_flag=True)
     extra = ("is_blank",) if keep_flag else ()
     return latest_records(per_file, fields, extra=extra)
+
+
+def merge_latest(existing: DataFrame, incoming: DataFrame, fields=SPELL_FIELDS) -> DataFrame:
+    """Upserts records by page id: across both tables the newest file wins.
+
+    Both inputs have the records table's columns (``source_path`` and
+    ``modified_at`` included). The merge is a union reduced per page id, so it
+    is idempotent and its result does not depend on the order of arrivals.
+    """
+    cols = ["page_id"] + [f.name for f in fields] + ["source_path", "modified_at"]
+    both = (existing.select(*cols).unionByName(incoming.select(*cols))
+            .withColumnRenamed("source_path", "path"))
+    return latest_records(both, fields).select(*cols)

@@ -118,11 +118,7 @@ def merge_records(existing: DataFrame, incoming_files: DataFrame) -> DataFrame:
     merging the same batch twice changes nothing. Both sides are reduced per
     page id with a partial aggregation, so no side is ever joined whole.
     """
-    new = X.latest_records(X.file_records(incoming_files))
-    old = existing.select(*RECORDS_TABLE_SCHEMA.fieldNames())
-    both = old.withColumnRenamed("source_path", "path").unionByName(
-        new.select(*RECORDS_TABLE_SCHEMA.fieldNames()).withColumnRenamed("source_path", "path"))
-    return X.latest_records(both).select(*RECORDS_TABLE_SCHEMA.fieldNames())
+    return X.merge_latest(existing, X.latest_records(X.file_records(incoming_files)))
 
 
 def arrival_date(path_col: str = "path"):

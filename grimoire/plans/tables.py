@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from grimoire.sources import fs
 from grimoire.sources.files import PAGE_FILE_SCHEMA
 
 PAGE_LINKS_SCHEMA = T.StructType([
@@ -56,9 +57,26 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """The path to give a file stream: a folder as it is, a single file as a glob.
+
+    Spark's file stream source lists a folder; a table stored as one file is
+    matched by a one-file glob instead.
+    """
+    if fs.is_dir(spark, path):
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
+
+
 def stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Reads table ``name`` as a stream of arriving Parquet files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    return stream_files(spark, table_path(folder, name), SCHEMAS[name], files_per_batch)
+
+
+def stream_files(spark: SparkSession, path: str, schema: T.StructType,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Reads the Parquet files under ``path`` as a stream, with a declared schema."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(stream_path(spark, path))

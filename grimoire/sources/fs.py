@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty if it does not exist)."""
     p, fs = _fs(spark, path)
