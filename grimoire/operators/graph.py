@@ -129,16 +129,22 @@ class PreparedEdges:
     """The edge table laid out for many rounds.
 
     Parallel edges are merged into one weighted pair, ``w = multiplicity /
-    out_degree(src)``. Pairs are hash-partitioned by ``(src, salt)`` and kept.
-    ``salt`` is 0 except for hot sources, whose fan-out exceeds ``E / hot_limit``
-    pairs: their pairs are spread over ``ceil(fanout / threshold)`` buckets by a
-    hash of the target. There are at most ``hot_limit`` hot sources and at most
-    ``2 * hot_limit`` buckets, so the bucket table broadcast to every round has a
-    proven bound.
+    out_degree(src)``, and the pairs are hash-partitioned by source and kept.
+    The rank table coming out of a round's aggregation is hash-partitioned by
+    vertex the same way, so the next round's join needs no shuffle at all: one
+    shuffle per round, of partial sums.
+
+    A source is hot when its fan-out exceeds ``max(min_threshold, P / hot_limit)``
+    pairs, ``P`` being the pair count. Then its pairs are spread over
+    ``ceil(fanout / threshold)`` salt buckets by a hash of the target, pairs are
+    partitioned by ``(src, salt)``, and each round replicates the hot ranks to
+    their buckets through a broadcast bucket table. There are at most
+    ``hot_limit`` hot sources and ``2 * hot_limit`` buckets, so the broadcast
+    has a proven bound.
     """
 
-    def __init__(self, edges: DataFrame, partitions: int | None = None, hot_limit: int = 10_000,
-                 min_threshold: int = 10_000):
+    def __init__(self, edges: DataFrame, vertices: DataFrame | None = None, partitions: int | None = None,
+                 hot_limit: int = 10_000, min_threshold: int = 10_000):
         spark = edges.sparkSession
         self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
@@ -146,52 +152,86 @@ class PreparedEdges:
         deg = pairs.groupBy("src").agg(F.sum("mult").alias("out_degree"),
                                        F.count(F.lit(1)).alias("fanout"))
         deg = deg.persist(StorageLevel.MEMORY_AND_DISK)
-        n_pairs = deg.agg(F.coalesce(F.sum("fanout"), F.lit(0))).first()[0]
+        n_pairs, widest = deg.agg(F.coalesce(F.sum("fanout"), F.lit(0)), F.coalesce(F.max("fanout"), F.lit(0))).first()
         self.threshold = max(min_threshold, math.ceil(n_pairs / hot_limit) if n_pairs else 1)
         hot = (deg.where(F.col("fanout") > self.threshold)
                .select("src", "out_degree", F.ceil(F.col("fanout") / self.threshold).cast("int").alias("buckets")))
-        self.hot_count = hot.count()
-        cold_deg = deg.where(F.col("fanout") <= self.threshold).select("src", "out_degree")
+        self.hot_count = hot.count() if widest > self.threshold else 0
+        weight = (F.col("mult") / F.col("out_degree")).alias("w")
         if self.hot_count:
             hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
+            cold_deg = deg.where(F.col("fanout") <= self.threshold).select("src", "out_degree")
             hot_pairs = pairs.join(F.broadcast(hot), "src").select(
-                "src", F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int").alias("salt"), "dst",
-                (F.col("mult") / F.col("out_degree")).alias("w"))
+                "src", F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int").alias("salt"), "dst", weight)
             cold_pairs = pairs.join(F.broadcast(hot.select("src")), "src", "left_anti")
+            weighted = cold_pairs.join(cold_deg, "src").select("src", F.lit(0).alias("salt"), "dst", weight)
+            weighted = weighted.unionByName(hot_pairs)
+            self.keys = ["src", "salt"]
             self.salts = F.broadcast(hot.select(F.col("src").alias("id"),
                                                 F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt")))
         else:
-            hot_pairs = None
-            cold_pairs = pairs
+            weighted = pairs.join(deg.select("src", "out_degree"), "src").select("src", "dst", weight)
+            self.keys = ["src"]
             self.salts = None
-        weighted = cold_pairs.join(cold_deg, "src").select(
-            "src", F.lit(0).alias("salt"), "dst", (F.col("mult") / F.col("out_degree")).alias("w"))
-        if hot_pairs is not None:
-            weighted = weighted.unionByName(hot_pairs)
-        self.pairs = weighted.repartition(self.partitions, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
-        self.pairs.count()
-        pairs.unpersist()
-        if self.hot_count:
-            hot.unpersist()
-        self._deg = deg
+        weighted = weighted.withColumn("t", F.lit(0.0))
+        self.teleports = vertices is not None
+        if self.teleports:
+            salt = [F.lit(0).alias("salt")] if self.salts is not None else []
+            weighted = weighted.unionByName(vertices.select(
+                F.col("id").alias("src"), *salt, F.col("id").alias("dst"), F.lit(0.0).alias("w"),
+                F.lit(1.0).alias("t")))
+        self.pairs = weighted.repartition(self.partitions, *self.keys).persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept = [pairs, deg] + ([hot] if self.hot_count else [])
 
     def contributions(self, ranks: DataFrame, d: float) -> DataFrame:
-        """``id, amount`` messages of one round from ``ranks``."""
+        """``id, amount`` messages of one round from ``ranks``.
+
+        The ranks are the hash side of a shuffled hash join: a task holds the
+        ranks of its own sources and streams its pairs, never sorting them.
+        When the layout holds the vertices, each vertex's self-row (``t = 1``)
+        carries its teleport share ``1 - d``, so the round needs no union.
+        """
         if self.salts is not None:
             keyed = ranks.join(self.salts, "id", "left").select(
                 F.col("id").alias("src"), F.coalesce(F.col("salt"), F.lit(0)).alias("salt"), "rank")
         else:
-            keyed = ranks.select(F.col("id").alias("src"), F.lit(0).alias("salt"), "rank")
-        return self.pairs.join(keyed, ["src", "salt"]).select(
-            F.col("dst").alias("id"), (F.lit(d) * F.col("rank") * F.col("w")).alias("amount"))
+            keyed = ranks.select(F.col("id").alias("src"), "rank")
+        return self.pairs.join(keyed.hint("shuffle_hash"), self.keys).select(
+            F.col("dst").alias("id"),
+            (F.lit(d) * F.col("rank") * F.col("w") + F.lit(1.0 - d) * F.col("t")).alias("amount"))
 
     def release(self) -> None:
+        """Drops the cached tables of the layout."""
         self.pairs.unpersist()
-        self._deg.unpersist()
+        for df in self._kept:
+            df.unpersist()
+
+
+class fixed_plan:
+    """Runs a block with adaptive execution off, then restores the setting.
+
+    The round loop is planned for co-partitioning: adaptive coalescing would
+    change the partition count of the rank table and force a shuffle of it in
+    every round, and skew is already handled by the salt buckets.
+    """
+
+    def __init__(self, spark):
+        self.spark = spark
+
+    def __enter__(self):
+        self.before = self.spark.conf.get("spark.sql.adaptive.enabled")
+        self.spark.conf.set("spark.sql.adaptive.enabled", "false")
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.adaptive.enabled", self.before)
+        return False
 
 
 def rank_round(prepared: PreparedEdges, vertices: DataFrame, ranks: DataFrame, d: float) -> DataFrame:
     """One round: contributions plus teleport, summed per vertex."""
+    if prepared.teleports:
+        return sum_messages(prepared.contributions(ranks, d))
     return sum_messages(messages(prepared.contributions(ranks, d), teleport(vertices, d)))
 
 
@@ -206,17 +246,19 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = ROUNDS, d:
     """
     if validate:
         check_targets(vertices, edges)
+    spark = vertices.sparkSession
     vertices = vertices.select("id").persist(StorageLevel.MEMORY_AND_DISK)
     own = prepared is None
-    prepared = prepared or PreparedEdges(edges)
-    ranks = init_ranks(vertices, initial)
     try:
-        for k in range(1, iterations + 1):
-            ranks = rank_round(prepared, vertices, ranks, d)
-            if k % checkpoint_every == 0 or k == iterations:
-                ranks = ranks.checkpoint(eager=True)
+        with fixed_plan(spark):
+            prepared = prepared or PreparedEdges(edges, vertices)
+            ranks = init_ranks(vertices, initial)
+            for k in range(1, iterations + 1):
+                ranks = rank_round(prepared, vertices, ranks, d)
+                if k % checkpoint_every == 0 or k == iterations:
+                    ranks = ranks.checkpoint(eager=True)
     finally:
-        if own:
+        if own and prepared is not None:
             prepared.release()
         vertices.unpersist()
     return ranks
@@ -238,18 +280,21 @@ def pagerank_trace(vertices: DataFrame, edges: DataFrame, path: str, iterations:
         if k == last + 1:
             last = k
     vertices = vertices.select("id").persist(StorageLevel.MEMORY_AND_DISK)
-    prepared = PreparedEdges(edges)
+    prepared = None
     try:
-        if last:
-            ranks = spark.read.parquet(f"{path}/iteration={last}")
-        else:
-            ranks = init_ranks(vertices, initial)
-        for k in range(last + 1, iterations + 1):
-            out = f"{path}/iteration={k}"
-            rank_round(prepared, vertices, ranks, d).write.mode("overwrite").parquet(out)
-            ranks = spark.read.parquet(out)
+        with fixed_plan(spark):
+            prepared = PreparedEdges(edges, vertices)
+            if last:
+                ranks = spark.read.parquet(f"{path}/iteration={last}")
+            else:
+                ranks = init_ranks(vertices, initial)
+            for k in range(last + 1, iterations + 1):
+                out = f"{path}/iteration={k}"
+                rank_round(prepared, vertices, ranks, d).write.parquet(out)
+                ranks = spark.read.parquet(out)
     finally:
-        prepared.release()
+        if prepared is not None:
+            prepared.release()
         vertices.unpersist()
     trace = spark.read.parquet(path)
     return trace.select(F.col("iteration").cast("int").alias("iteration"), "id", "rank").where(
