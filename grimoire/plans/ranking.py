@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grimoire.operators import graph as G
@@ -161,7 +161,6 @@ def approx_top_link_targets(spark: SparkSession, folder: str, k: int = 20) -> Da
     """
     counts = G.in_degree(link_edges(spark, folder)).select("dst", F.col("in_degree").alias("links"))
     top = counts.orderBy(F.col("links").desc(), F.col("dst").asc()).limit(k)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("links").desc(), F.col("dst").asc())
     return top.select(F.row_number().over(w).cast("int").alias("position"), "dst", "links")
 
