@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,12 +153,11 @@ def spell_records_merge(spark: SparkSession, folder: str,
 QUARANTINE_REASONS = ("bad_name", "empty", "bad_utf8", "blank", "missing_field")
 
 
-def quarantine_reason(files: DataFrame) -> DataFrame:
-    """Adds ``page_id`` and ``reason`` (null for a good file) to page file rows."""
+def _checked_files(files: DataFrame) -> DataFrame:
+    """Page file rows plus ``page_id``, the joined text ``html`` and ``reason``."""
     named = S.with_page_id(files)
-    html = remove_line_breaks(decode_utf8("content"))
-    staged = named.select("*", html.alias("_html"))
-    text = F.col("_html")
+    staged = named.select("*", remove_line_breaks(decode_utf8("content")).alias("html"))
+    text = F.col("html")
     missing = ~(has_between(text, "<B>Level</b>", "</p") & has_between(text, "heading'><P>", "<")
                 & has_between(text, "<b>Components</b>", "<"))
     reason = (F.when(F.col("page_id").isNull(), "bad_name")
@@ -165,21 +165,32 @@ def quarantine_reason(files: DataFrame) -> DataFrame:
               .when(~F.is_valid_utf8(F.col("content").cast("string")), "bad_utf8")
               .when(X.blank_flag(text), "blank")
               .when(missing, "missing_field"))
-    return staged.withColumn("reason", reason).drop("_html")
+    return staged.withColumn("reason", reason)
+
+
+def quarantine_reason(files: DataFrame) -> DataFrame:
+    """Adds ``page_id`` and ``reason`` (null for a good file) to page file rows."""
+    return _checked_files(files).drop("html")
 
 
 def quarantine_job(files: DataFrame, quarantine_path: str, records_path: str) -> tuple[DataFrame, DataFrame]:
     """Sets problem files aside and builds the records table from the good ones.
 
-    The reason is computed once per file and the flagged rows persisted, so the
-    two outputs read the page bytes a single time.
+    Each file is decoded once: its reason and its record fields come out of one
+    projection, the page bytes are dropped there, and only that small result
+    is kept for the two writes.
     """
-    flagged = quarantine_reason(files).persist()
+    checked = _checked_files(files)
+    text = F.col("html")
+    raw = checked.select("path", "page_id", "modified_at", "length", "reason",
+                         X.blank_flag(text).alias("is_blank"),
+                         *[f.expr(text).alias(f.name) for f in X.SPELL_FIELDS])
+    flagged = X.fill_blank(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = flagged.where(F.col("reason").isNotNull()).select("path", "page_id", "reason", "length")
         write_results(bad, quarantine_path)
-        good = flagged.where(F.col("reason").isNull()).select(*files.columns)
-        build_records_table(good, records_path)
+        good = X.latest_records(flagged.where(F.col("reason").isNull()))
+        write_results(good.select(*RECORDS_TABLE_SCHEMA.fieldNames()), records_path)
     finally:
         flagged.unpersist()
     spark = files.sparkSession

@@ -159,3 +159,11 @@ def test_single_field_queries_agree_with_records(spark, folder):
             assert lv[path] == r["levels"]
     filled = rows(E.fill_blank(spark, folder), "path", "levels", "name", "components", "resistant")
     assert filled == sorted((p, r["levels"], r["name"], r["components"], r["resistant"]) for p, r in per_file.items())
+
+
+def test_quarantine_keeps_good_files_flowing(spark, folder, tmp_path):
+    files = E.page_files(spark, folder)
+    _, stored = E.quarantine_job(files, str(tmp_path / "quarantine"), str(tmp_path / "records"))
+    good = E.quarantine_reason(files).where("reason IS NULL").drop("page_id", "reason")
+    cols = ("page_id", "levels", "name", "components", "resistant", "source_path", "modified_at")
+    assert rows(stored, *cols) == rows(E.build_records_table(good, str(tmp_path / "expected")), *cols)
