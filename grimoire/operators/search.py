@@ -1,7 +1,9 @@
 """Searching records: filters, the flagship question, saved searches.
 
-Every filter is a null-safe built-in predicate, so Catalyst may reorder or
-merge them freely and push them to the scan of a stored records table.
+Every filter is a built-in predicate that never fails, so Catalyst may reorder
+or merge them freely. Equality, substring and ``LIKE`` tests are left as plain
+comparisons (a null result drops the row, as false does) so that they reach
+the Parquet scan of a stored records table as pushed filters.
 """
 
 from __future__ import annotations
@@ -25,12 +27,12 @@ RECORD_COLUMNS = ("page_id", "levels", "name", "components", "resistant")
 
 def filter_equals(df: DataFrame, col: str, value: str) -> DataFrame:
     """Rows whose ``col`` equals ``value`` exactly; null never matches."""
-    return df.where(F.coalesce(F.col(col) == F.lit(value), F.lit(False)))
+    return df.where(F.col(col) == F.lit(value))
 
 
 def filter_contains(df: DataFrame, col: str, text: str) -> DataFrame:
     """Rows whose ``col`` contains ``text``, case-sensitive; null never matches."""
-    return df.where(F.coalesce(F.col(col).contains(text), F.lit(False)))
+    return df.where(F.col(col).contains(text))
 
 
 def level_in(levels: Column, cls: str, allowed: Iterable[str]) -> Column:
@@ -43,19 +45,21 @@ def filter_level_in(df: DataFrame, cls: str = ARCANE_CLASS, allowed: Iterable[st
     """Rows whose level for ``cls``, read as one character, is in ``allowed``.
 
     The test is safe on every row, so it may run before or after any other.
+    The key test in front of it is implied by it and reaches the Parquet scan.
     """
-    return df.where(level_in(F.col(levels), cls, allowed))
+    return df.where(F.col(levels).contains(cls + " ") & level_in(F.col(levels), cls, allowed))
 
 
 def like_any(col: Column, patterns: Sequence[str]) -> Column:
-    """SQL ``LIKE`` against any of ``patterns``, as ORed predicates.
+    """SQL ``LIKE`` against any of ``patterns``, as ORed predicates (null for a null value).
 
     Separate ``LIKE``s let the optimizer rewrite ``%text%`` into a plain
-    substring test.
+    substring test, which the Parquet scan accepts as a pushed filter.
     """
-    test = F.lit(False)
-    for p in patterns:
-        test = test | F.coalesce(col.like(p), F.lit(False))
+    tests = [col.like(p) for p in patterns]
+    test = tests[0] if tests else F.lit(False)
+    for t in tests[1:]:
+        test = test | t
     return test
 
 
