@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grimoire.functions.text import utc_date
+
 HOUR_MICROS = 3_600_000_000
 
 
@@ -117,3 +119,21 @@ def latency_quantiles(fetches: DataFrame, probabilities=(0.5, 0.95, 0.99), accur
     names = [f"p{round(p * 100)}" for p in probabilities]
     agg = fetches.groupBy("status").agg(F.count(F.lit(1)).alias("attempts"), q.alias("q"))
     return agg.select("status", "attempts", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(names)])
+
+
+def agent_daily_status(fetches: DataFrame) -> DataFrame:
+    """Per crawler version and UTC day of the fetch: outcomes, latency and volume.
+
+    ``fetches`` holds one row per fetch attempt. The grouping keys are few and
+    some hold most fetches, so the aggregation combines partially on every
+    task and only one row per key and task is shuffled.
+    """
+    status = F.col("status")
+    return (fetches.groupBy("agent", utc_date("fetched_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("attempts"),
+                 F.count(F.when(status == 200, 1)).alias("ok"),
+                 F.count(F.when(status == 304, 1)).alias("not_modified"),
+                 F.count(F.when(status == 404, 1)).alias("not_found"),
+                 F.count(F.when(is_failure(status, False), 1)).alias("failures"),
+                 F.avg("elapsed_ms").alias("mean_elapsed_ms"),
+                 F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes")))

@@ -175,3 +175,23 @@ def match_saved_searches(records: DataFrame, searches: DataFrame, broadcast_limi
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.drop("s_class", "s_components", "s_levels")
+
+
+# One entry of a level list: a class name, spaces, then the level's digits.
+CLASS_ENTRY = r"(?s)^(.*[^ ]) +([0-9]+)\z"
+
+
+def class_index(records: DataFrame, levels: str = "levels", key: str = "page_id") -> DataFrame:
+    """``page_id, position, class, level``: every ``class N`` entry of every level list.
+
+    The list is split on commas and each entry, trimmed of spaces, is read as a
+    class name and a whole number (so 10 stays 10). Entries of another form,
+    blank records and null lists give no row; a class listed twice gives two.
+    The split and the parse are one narrow projection: no shuffle.
+    """
+    entries = records.select(key, F.posexplode(F.split(F.col(levels), ",")).alias("pos", "entry"))
+    entry = F.trim(F.col("entry"))
+    cls = F.regexp_extract(entry, CLASS_ENTRY, 1)
+    return (entries.select(key, (F.col("pos") + 1).cast("int").alias("position"), cls.alias("class"),
+                           F.regexp_extract(entry, CLASS_ENTRY, 2).try_cast("int").alias("level"))
+            .where(F.col("class") != ""))

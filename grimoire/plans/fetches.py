@@ -16,3 +16,13 @@ def approx_fetch_latency_quantiles(spark: SparkSession, folder: str) -> DataFram
     """Per HTTP status: attempts and approximate p50, p95 and p99 latency."""
     fetches = C.dedup_fetches(fetch_log(spark, folder).select("fetch_id", "status", "elapsed_ms"))
     return C.latency_quantiles(fetches)
+
+
+def crawl_status_by_agent(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawler version and day: attempts, outcomes, mean latency and bytes.
+
+    Redelivered log lines count once. A release that fails more often or runs
+    slower than the others stands out by its rows.
+    """
+    cols = ("fetch_id", "agent", "status", "elapsed_ms", "bytes", "fetched_at")
+    return C.agent_daily_status(C.dedup_fetches(fetch_log(spark, folder).select(*cols)))

@@ -153,3 +153,12 @@ def approx_distinct_spell_names(spark: SparkSession, folder: str, rsd: float = 0
     return named_records(spark, folder).agg(
         F.approx_count_distinct("name", rsd).cast("bigint").alias("distinct_names"),
         F.count(F.lit(1)).alias("records"))
+
+
+def class_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``class N`` entry of every record's level list, one row each.
+
+    An index for searches by any class and level: a filter on ``class`` and
+    ``level`` replaces a substring scan of the raw list.
+    """
+    return Q.class_index(records(spark, folder))

@@ -82,3 +82,15 @@ WITH {RECORDS_CTE}
 SELECT name, count(*)::BIGINT AS pages, list_sort(list(page_id)) AS page_ids
 FROM records WHERE NOT is_blank AND name IS NOT NULL
 GROUP BY name HAVING count(*) >= 2"""
+
+# Every comma-separated entry of a level list read as a class and a whole level.
+CLASS_INDEX_SQL = rf"""
+WITH {RECORDS_CTE},
+entries AS (
+  SELECT page_id, generate_subscripts(parts, 1) AS position, trim(unnest(parts)) AS entry
+  FROM (SELECT page_id, string_split(levels, ',') AS parts FROM records))
+SELECT page_id, position::INTEGER AS position,
+       regexp_extract(entry, '(?s)^(.*[^ ]) +([0-9]+)\z', 1) AS class,
+       TRY_CAST(regexp_extract(entry, '(?s)^(.*[^ ]) +([0-9]+)\z', 2) AS INTEGER) AS level
+FROM entries
+WHERE regexp_extract(entry, '(?s)^(.*[^ ]) +([0-9]+)\z', 1) <> ''"""

@@ -14,6 +14,8 @@ import pytest
 
 from grimoire.plans import extraction as E
 from grimoire.plans import extraction_sql as XS
+from grimoire.plans import fetches as FE
+from grimoire.plans import fetches_sql as FES
 from grimoire.plans import ranking as R
 from grimoire.plans import ranking_sql as RS
 from grimoire.plans import searching as S
@@ -58,6 +60,8 @@ CASES = [
     (S.saved_search_run, SS.SAVED_SEARCH_MATCHES_SQL),
     (S.search_match_counts, SS.SAVED_SEARCH_MATCH_COUNTS_SQL),
     (S.duplicate_spell_names, SS.DUPLICATE_SPELL_NAMES_SQL),
+    (S.class_index, SS.CLASS_INDEX_SQL),
+    (FE.crawl_status_by_agent, FES.CRAWL_STATUS_BY_AGENT_SQL),
     (R.link_edges, RS.LINK_EDGES_SQL),
     (R.link_adjacency, RS.LINK_ADJACENCY_SQL),
     (R.init_ranks, RS.INITIAL_RANKS_SQL),

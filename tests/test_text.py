@@ -75,3 +75,20 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == dt.date(2026, 3, 1)
+
+
+def test_class_index_reads_every_entry(spark):
+    from grimoire.operators.search import class_index
+    rows = [(1, " sorcerer/wizard 3, cleric 2"),
+            (2, " sorcerer/wizard 10,  druid  4 , bard"),   # a whole level, spaces, an entry without one
+            (3, " wizard 2, sorcerer/wizard 7, sorcerer/wizard 2,"),  # a class twice, a trailing comma
+            (4, "Error"),                                    # a blank record
+            (5, None),
+            (6, " <i>hexblade</i> 5, see text"),             # inner tags stay part of the class
+            (7, " loreseeker/sage 99999999999")]             # a level too large for an int
+    df = spark.createDataFrame(rows, "page_id bigint, levels string")
+    got = sorted(tuple(r) for r in class_index(df).collect())
+    assert got == [(1, 1, "sorcerer/wizard", 3), (1, 2, "cleric", 2),
+                   (2, 1, "sorcerer/wizard", 10), (2, 2, "druid", 4),
+                   (3, 1, "wizard", 2), (3, 2, "sorcerer/wizard", 7), (3, 3, "sorcerer/wizard", 2),
+                   (6, 1, "<i>hexblade</i>", 5), (7, 1, "loreseeker/sage", None)]
