@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from grimoire.operators import crawl as C
-from grimoire.streaming.sinks import SnapshotTable, replace_by_key, run_available, upsert_into
+from grimoire.streaming.sinks import KeyedTable, run_available, upsert_into
 
 LATEST_STATUS_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -62,8 +62,8 @@ def run_late_stream(log: DataFrame, out_path: str, checkpoint: str, delay_s: int
     return run_available(writer, checkpoint)
 
 
-def status_table(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path, LATEST_STATUS_SCHEMA)
+def status_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, LATEST_STATUS_SCHEMA, ["page_id"])
 
 
 def run_latest_status_stream(log: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
@@ -78,12 +78,12 @@ def run_latest_status_stream(log: DataFrame, table_path: str, checkpoint: str) -
     per_page = (dedup_stream(log).groupBy("page_id").agg(*C.status_aggregates())
                 .select(*C.status_columns()))
     writer = (per_page.writeStream.outputMode("update")
-              .foreachBatch(upsert_into(status_table(spark, table_path), replace_by_key(["page_id"]))))
+              .foreachBatch(upsert_into(status_table(spark, table_path))))
     return run_available(writer, checkpoint)
 
 
-def hourly_table(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path, HOURLY_SCHEMA)
+def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, HOURLY_SCHEMA, ["window_end"])
 
 
 def run_hourly_stream(log: DataFrame, table_path: str, checkpoint: str, allowance_hours: int = 2,
@@ -105,5 +105,5 @@ def run_hourly_stream(log: DataFrame, table_path: str, checkpoint: str, allowanc
                .dropDuplicatesWithinWatermark(["fetch_id"]))
     per_window = counted.groupBy("window_end").agg(*C.window_aggregates()).select(*C.window_columns(hours))
     writer = (per_window.writeStream.outputMode("update")
-              .foreachBatch(upsert_into(hourly_table(spark, table_path), replace_by_key(["window_end"]))))
+              .foreachBatch(upsert_into(hourly_table(spark, table_path))))
     return run_available(writer, checkpoint)

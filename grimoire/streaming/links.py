@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from grimoire.streaming.sinks import SnapshotTable, replace_by_key, run_available, upsert_into
+from grimoire.streaming.sinks import KeyedTable, run_available, upsert_into
 
 IN_DEGREE_SCHEMA = T.StructType([
     T.StructField("dst", T.LongType()),
@@ -15,8 +15,8 @@ IN_DEGREE_SCHEMA = T.StructType([
 ])
 
 
-def in_degree_table(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path, IN_DEGREE_SCHEMA)
+def in_degree_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, IN_DEGREE_SCHEMA, ["dst"])
 
 
 def run_in_degree_stream(links: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
@@ -30,5 +30,5 @@ def run_in_degree_stream(links: DataFrame, table_path: str, checkpoint: str) ->
     counts = (links.where(F.col("dst_id").isNotNull())
               .groupBy(F.col("dst_id").alias("dst")).agg(F.count(F.lit(1)).alias("in_degree")))
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(upsert_into(in_degree_table(spark, table_path), replace_by_key(["dst"]))))
+              .foreachBatch(upsert_into(in_degree_table(spark, table_path))))
     return run_available(writer, checkpoint)

@@ -8,33 +8,33 @@ from pyspark.sql.streaming import StreamingQuery
 from grimoire.operators import extract as X
 from grimoire.operators.search import match_saved_searches
 from grimoire.sources.tables import RECORDS_TABLE_SCHEMA
-from grimoire.streaming.sinks import SnapshotTable, run_available, upsert_into
+from grimoire.streaming.sinks import BATCH, KeyedTable, run_available, upsert_into
 
 ALERT_COLUMNS = ["search_id", "path", "page_id", "name", "modified_at"]
 
 
-def records_table(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path, RECORDS_TABLE_SCHEMA)
+def newest_file(rows: DataFrame) -> DataFrame:
+    """Per page id, the stored record of its newest file, whatever batch brought it."""
+    cols = RECORDS_TABLE_SCHEMA.fieldNames()
+    best = X.latest_records(rows.withColumnRenamed("source_path", "path"), extra=(BATCH,))
+    return best.select(*cols, BATCH)
 
 
-def keep_newest(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Merges a micro-batch of file records into the stored records: newest file wins."""
-    newest = X.latest_records(batch)
-    if previous is None:
-        return newest
-    return X.merge_latest(previous, newest)
+def records_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, RECORDS_TABLE_SCHEMA, ["page_id"], pick=newest_file)
 
 
 def run_records_stream(files: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Extracts a record from every arriving file and upserts the records table.
 
-    Extraction is stateless, per file; the upsert keeps per page id the record
-    of its newest file, so a late-arriving older file never replaces a newer
-    one, and a replayed micro-batch changes nothing.
+    Extraction is stateless, per file. Each micro-batch stores the newest
+    record per page id among its files; the table keeps per page id the record
+    of its newest file across batches, so a late-arriving older file never
+    replaces a newer one, and a replayed micro-batch changes nothing.
     """
     spark = files.sparkSession
     recs = X.file_records(files)
-    writer = recs.writeStream.foreachBatch(upsert_into(records_table(spark, table_path), keep_newest))
+    writer = recs.writeStream.foreachBatch(upsert_into(records_table(spark, table_path), X.latest_records))
     return run_available(writer, checkpoint)
 
 

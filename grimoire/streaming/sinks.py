@@ -1,10 +1,13 @@
 """Exactly-once upserts for streaming jobs, on plain Parquet.
 
-``SnapshotTable`` keeps a keyed table as numbered snapshots under one folder:
-the micro-batch with id ``n`` writes snapshot ``n`` from the latest complete
-snapshot before it and the batch's rows. A replayed batch finds its snapshot
-already complete and writes nothing; an attempt cut off mid-write leaves a
-folder without ``_SUCCESS``, which readers ignore. Nothing is ever deleted.
+``KeyedTable`` keeps a keyed table as a compacted base plus one change folder
+per micro-batch. Micro-batch ``n`` writes only the rows it changed, tagged with
+``n``; every ``compact_every`` batches the whole table is written once as a new
+base. Reading takes the newest complete base and the complete change folders
+after it, and keeps one row per key. So a batch costs the size of its changes,
+not of the table. A replayed batch finds its folder complete and writes
+nothing; an attempt cut off mid-write leaves a folder without ``_SUCCESS``,
+which readers ignore. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -13,70 +16,93 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from grimoire.session import shared_dir
 from grimoire.sources import fs
 
+BATCH = "_batch"
 
-class SnapshotTable:
-    """A keyed table maintained by a stream, one complete snapshot per micro-batch."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+def latest_change(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A pick that keeps, per key, the row of the latest micro-batch.
+
+    It is a ``max`` over a struct led by the batch number, so it combines
+    partially on every task before the shuffle.
+    """
+    def pick(rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c not in keys and c != BATCH]
+        best = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in rest])).alias("_best")
+        return rows.groupBy(*keys).agg(best).select(
+            *keys, *[F.col(f"_best.{c}").alias(c) for c in [BATCH] + rest])
+    return pick
+
+
+class KeyedTable:
+    """A keyed table maintained by a stream from per-batch changes.
+
+    ``pick`` reduces rows that share a key (all columns plus ``_batch``) to one
+    row per key; by default the latest batch wins.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                 pick: Callable[[DataFrame], DataFrame] | None = None, compact_every: int = 50):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.keys = keys
+        self.pick = pick or latest_change(keys)
+        self.compact_every = compact_every
+        self.stored = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
 
-    def _versions(self) -> dict[int, str]:
+    def _complete(self, kind: str) -> dict[int, str]:
         found: dict[int, str] = {}
-        for name in fs.child_dirs(self.spark, self.path):
-            if not name.startswith("v="):
-                continue
-            batch = int(name[2:].split("-", 1)[0])
-            folder = f"{self.path}/{name}"
-            if batch not in found and fs.is_complete(self.spark, folder):
-                found[batch] = folder
+        folder = f"{self.path}/{kind}"
+        for name in fs.child_dirs(self.spark, folder):
+            batch = int(name.split("-", 1)[0])
+            if batch not in found and fs.is_complete(self.spark, f"{folder}/{name}"):
+                found[batch] = f"{folder}/{name}"
         return found
 
-    def _latest(self, before: int | None = None) -> DataFrame | None:
-        versions = self._versions()
-        ids = [b for b in versions if before is None or b < before]
-        if not ids:
+    def _rows(self, upto: int | None = None) -> DataFrame | None:
+        """One row per key (with ``_batch``) as of batch ``upto``, or None when empty."""
+        bases = {b: p for b, p in self._complete("base").items() if upto is None or b <= upto}
+        start = max(bases) if bases else -1
+        paths = [bases[start]] if bases else []
+        paths += [p for b, p in sorted(self._complete("changes").items())
+                  if b > start and (upto is None or b <= upto)]
+        if not paths:
             return None
-        return self.spark.read.schema(self.schema).parquet(versions[max(ids)])
-
-    def commit(self, batch_id: int, build: Callable[[DataFrame | None], DataFrame]) -> None:
-        """Writes snapshot ``batch_id`` as ``build(previous snapshot or None)``, once."""
-        if batch_id in self._versions():
-            return
-        out = build(self._latest(before=batch_id)).select(*self.schema.fieldNames())
-        out.write.parquet(f"{self.path}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        rows = self.spark.read.schema(self.stored).parquet(*paths)
+        return self.pick(rows).select(*self.stored.fieldNames())
+
+    def commit(self, batch_id: int, changes: DataFrame) -> None:
+        """Writes the changed rows of micro-batch ``batch_id`` once, then compacts when due."""
+        if batch_id not in self._complete("changes"):
+            (changes.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
+             .write.parquet(f"{self.path}/changes/{batch_id:012d}-{uuid.uuid4().hex[:8]}"))
+        due = (batch_id + 1) % self.compact_every == 0
+        if due and batch_id not in self._complete("base"):
+            self._rows(batch_id).write.parquet(f"{self.path}/base/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     def read(self) -> DataFrame:
-        """The latest complete snapshot (empty before the first batch)."""
-        latest = self._latest()
-        return latest if latest is not None else self.spark.createDataFrame([], self.schema)
-
-
-def replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame | None], DataFrame]:
-    """A merge where each batch row replaces the stored row with the same key."""
-    def merge(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
-        if previous is None:
-            return batch
-        return previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    return merge
+        """The table: one row per key (empty before the first batch)."""
+        rows = self._rows()
+        if rows is None:
+            return self.spark.createDataFrame([], self.schema)
+        return rows.drop(BATCH)
 
 
-def upsert_into(table: SnapshotTable, merge: Callable[[DataFrame, DataFrame | None], DataFrame]):
-    """A ``foreachBatch`` function that merges each micro-batch into ``table``.
+def upsert_into(table: KeyedTable, changes: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function that commits each micro-batch's changed rows to ``table``.
 
-    The batch is checkpointed to the shared folder before the merge reads it,
-    so its stateful plan runs once however often the merge refers to it.
+    ``changes`` turns the micro-batch into the rows to store (the batch as it
+    is by default). The rows are written in one action, so a stateful
+    micro-batch plan runs once.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        shared_dir(batch.sparkSession)
-        table.commit(batch_id, lambda previous: merge(batch.checkpoint(eager=True), previous))
+        table.commit(batch_id, changes(batch) if changes else batch)
     return handle
 
 

@@ -153,3 +153,24 @@ def test_alerts_stream(spark, sf001, run):
     assert got == want
     assert len(got) == len(set((a, b) for a, b, _, _ in got))
     assert S.search_match_counts(spark, sf001).count() == len(ss)
+
+
+def test_keyed_table_compacts_and_ignores_replays(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from grimoire.streaming.sinks import KeyedTable
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    table = KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], compact_every=2)
+    batch = lambda *rs: spark.createDataFrame(list(rs), schema)
+    assert table.read().count() == 0
+    table.commit(0, batch((1, "a"), (2, "b")))
+    table.commit(1, batch((2, "c"), (3, "d")))
+    assert os.listdir(tmp_path / "t" / "base")
+    (tmp_path / "t" / "changes" / "000000000002-cut0ff00").mkdir()  # an attempt cut off mid-write
+    table.commit(2, batch((1, "e"), (4, None)))
+    table.commit(2, batch((1, "replayed")))
+    assert rows(table.read(), "k", "v") == [(1, "e"), (2, "c"), (3, "d"), (4, None)]
+    table.commit(3, batch((4, "f")))
+    assert rows(table.read(), "k", "v") == [(1, "e"), (2, "c"), (3, "d"), (4, "f")]
+    assert len(os.listdir(tmp_path / "t" / "base")) == 2
