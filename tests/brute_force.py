@@ -1,6 +1,6 @@
 """Plain-Python statements of what the page-file and fetch-log queries return.
 
-Used as brute-force references in the tests: slow, single-machine and obvious.
+Brute-force versions of the jobs for the tests: slow, single-machine and obvious.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Page-file jobs over the real tables, against the plain-Python reference."""
+"""Page-file jobs over the real tables, against plain-Python brute-force versions."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-import reference as ref
+import brute_force as bf
 from grimoire.plans import extraction as E
 from grimoire.plans import searching as S
 from grimoire.sources.tables import RECORD_SCHEMA
@@ -26,14 +26,14 @@ def rows(df, *cols):
 
 def test_file_records(spark, folder):
     want = sorted((r["path"], r["page_id"], r["levels"], r["name"], r["components"], r["resistant"])
-                  for r in ref.file_records(folder))
+                  for r in bf.file_records(folder))
     got = rows(E.extract_records(spark, folder), "path", "page_id", "levels", "name", "components", "resistant")
     assert got == want
 
 
 def test_records_table(spark, folder):
     want = sorted((pid, r["levels"], r["name"], r["components"], r["resistant"], r["path"])
-                  for pid, r in ref.records(folder).items())
+                  for pid, r in bf.records(folder).items())
     got = rows(E.spell_records_build(spark, folder), "page_id", "levels", "name", "components", "resistant",
                "source_path")
     assert got == want
@@ -43,7 +43,7 @@ def test_records_round_trip(spark, folder):
     stored = E.records_table_write(spark, folder)
     assert stored.schema == RECORD_SCHEMA
     want = sorted((pid, r["levels"], r["name"], r["components"], r["resistant"])
-                  for pid, r in ref.records(folder).items())
+                  for pid, r in bf.records(folder).items())
     assert rows(stored, *RECORD_SCHEMA.fieldNames()) == want
 
 
@@ -54,23 +54,23 @@ def test_merge_equals_build(spark, folder):
 
 
 def test_flagship_searches(spark, folder):
-    recs = ref.records(folder)
+    recs = bf.records(folder)
     assert rows(S.search_records(spark, folder), "page_id", "name") == sorted(
-        (p, r["name"]) for p, r in recs.items() if ref.flagship(r))
+        (p, r["name"]) for p, r in recs.items() if bf.flagship(r))
     assert rows(S.search_records_sql(spark, folder), "page_id", "name") == sorted(
-        (p, r["name"]) for p, r in recs.items() if ref.flagship_sql(r))
+        (p, r["name"]) for p, r in recs.items() if bf.flagship_sql(r))
     assert rows(S.verbal_arcane_search_job(spark, folder), "page_id", "name") == rows(
         S.search_records(spark, folder), "page_id", "name")
-    diff = {(p, "sql_only") for p, r in recs.items() if ref.flagship_sql(r) and not ref.flagship(r)}
-    diff |= {(p, "dataframe_only") for p, r in recs.items() if ref.flagship(r) and not ref.flagship_sql(r)}
+    diff = {(p, "sql_only") for p, r in recs.items() if bf.flagship_sql(r) and not bf.flagship(r)}
+    diff |= {(p, "dataframe_only") for p, r in recs.items() if bf.flagship(r) and not bf.flagship_sql(r)}
     assert set(rows(S.search_disagreement(spark, folder), "page_id", "side")) == diff
 
 
 def test_saved_searches(spark, folder):
-    recs = ref.records(folder)
-    searches = ref.read(folder, "saved_searches")
+    recs = bf.records(folder)
+    searches = bf.read(folder, "saved_searches")
     want = sorted((s["search_id"], p, r["name"]) for s in searches for p, r in recs.items()
-                  if ref.search_matches(r, s))
+                  if bf.search_matches(r, s))
     assert rows(S.saved_search_run(spark, folder), "search_id", "page_id", "name") == want
     counts = Counter(s for s, _, _ in want)
     assert dict(rows(S.search_match_counts(spark, folder), "search_id", "matches")) == {
@@ -78,12 +78,12 @@ def test_saved_searches(spark, folder):
 
 
 def test_counts_over_records(spark, folder):
-    recs = ref.records(folder)
+    recs = bf.records(folder)
     assert dict(rows(S.components_counts(spark, folder), "components", "pages")) == Counter(
         r["components"] for r in recs.values())
     levels = defaultdict(lambda: [0, 0])
     for r in recs.values():
-        lvl = ref.class_level(r["levels"], "sorcerer/wizard")
+        lvl = bf.class_level(r["levels"], "sorcerer/wizard")
         if lvl is not None:
             levels[lvl][0] += 1
             levels[lvl][1] += r["components"] == " V"
@@ -102,25 +102,25 @@ def test_counts_over_records(spark, folder):
 
 
 def test_summary_and_quarantine(spark, folder):
-    files = ref.read(folder, "page_files")
-    recs = ref.records(folder)
+    files = bf.read(folder, "page_files")
+    recs = bf.records(folder)
     s = E.extraction_summary(spark, folder).first().asDict()
     assert s == {"pages": len(recs), "blank": sum(r["is_blank"] for r in recs.values()),
                  "resistant": sum(r["resistant"] for r in recs.values()),
                  "null_levels": sum(r["levels"] is None for r in recs.values()),
                  "null_names": sum(r["name"] is None for r in recs.values()),
                  "null_components": sum(r["components"] is None for r in recs.values()),
-                 "skipped_files": sum(ref.page_id(f["path"]) is None for f in files)}
+                 "skipped_files": sum(bf.page_id(f["path"]) is None for f in files)}
     want = []
     for f in files:
-        pid = ref.page_id(f["path"])
-        html = ref.html_of(f["content"])
+        pid = bf.page_id(f["path"])
+        html = bf.html_of(f["content"])
         try:
             f["content"].decode("utf-8")
             valid = True
         except UnicodeDecodeError:
             valid = False
-        fields_ok = all(ref.between(html, a, b) is not None for a, b in
+        fields_ok = all(bf.between(html, a, b) is not None for a, b in
                         [("<B>Level</b>", "</p"), ("heading'><P>", "<"), ("<b>Components</b>", "<")])
         reason = ("bad_name" if pid is None else "empty" if f["length"] == 0 else "bad_utf8" if not valid
                   else "blank" if "Level" not in html else None if fields_ok else "missing_field")
@@ -131,10 +131,10 @@ def test_summary_and_quarantine(spark, folder):
 
 
 def test_versions_and_duplicates(spark, folder):
-    files = [f for f in ref.read(folder, "page_files") if ref.page_id(f["path"]) is not None]
+    files = [f for f in bf.read(folder, "page_files") if bf.page_id(f["path"]) is not None]
     by_page = defaultdict(list)
     for f in files:
-        by_page[ref.page_id(f["path"])].append(f)
+        by_page[bf.page_id(f["path"])].append(f)
     want = sorted((p, len(fs), min(f["modified_at"] for f in fs), max(f["modified_at"] for f in fs),
                    len({f["content"] for f in fs}), sum(f["length"] for f in fs)) for p, fs in by_page.items())
     got = rows(E.page_versions(spark, folder), "page_id", "files", "first_modified", "last_modified",
@@ -150,7 +150,7 @@ def test_versions_and_duplicates(spark, folder):
 
 
 def test_single_field_queries_agree_with_records(spark, folder):
-    per_file = {r["path"]: r for r in ref.file_records(folder)}
+    per_file = {r["path"]: r for r in bf.file_records(folder)}
     lv = dict(rows(E.extract_levels(spark, folder), "path", "levels"))
     blank = dict(rows(E.flag_blank(spark, folder), "path", "is_blank"))
     for path, r in per_file.items():

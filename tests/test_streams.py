@@ -9,7 +9,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-import reference as ref
+import brute_force as bf
 from grimoire.operators import crawl as C
 from grimoire.operators import graph as G
 from grimoire.plans import extraction as E
@@ -63,7 +63,7 @@ def test_late_arrivals_stream(spark, sf001, run):
     out = run(spark, sf001, "crawl_log", SC.run_late_stream)
     want = []
     seen = set()
-    for r in ref.read(sf001, "crawl_log"):
+    for r in bf.read(sf001, "crawl_log"):
         d = (r["logged_at"] - r["fetched_at"])
         if r["fetch_id"] not in seen and d.total_seconds() > 3600:
             seen.add(r["fetch_id"])
@@ -74,7 +74,7 @@ def test_late_arrivals_stream(spark, sf001, run):
 def test_latest_status_stream(spark, sf001, run):
     out = run(spark, sf001, "crawl_log", SC.run_latest_status_stream)
     got = SC.status_table(spark, out).read()
-    fetches = {r["fetch_id"]: r for r in ref.read(sf001, "crawl_log")}
+    fetches = {r["fetch_id"]: r for r in bf.read(sf001, "crawl_log")}
     per_page = defaultdict(list)
     for r in fetches.values():
         per_page[r["page_id"]].append(r)
@@ -93,7 +93,7 @@ def test_hourly_windows_stream(spark, sf001, run):
     got = SC.hourly_table(spark, out).read()
     counts = defaultdict(lambda: [0, 0, 0, 0, 0])
     seen = set()
-    for r in ref.read(sf001, "crawl_log"):
+    for r in bf.read(sf001, "crawl_log"):
         start = r["fetched_at"].replace(minute=0, second=0, microsecond=0)
         end_s = start.timestamp() + 3600
         if r["fetch_id"] in seen or r["logged_at"].timestamp() >= end_s + 7200:
@@ -147,9 +147,9 @@ def test_alerts_stream(spark, sf001, run):
     out = run(spark, sf001, "page_files",
               lambda s, o, c: SR.run_alerts_stream(s, searches, o, c), parts=4)
     got = rows(spark.read.parquet(out), "search_id", "path", "page_id", "name")
-    ss = ref.read(sf001, "saved_searches")
-    want = sorted((s["search_id"], r["path"], r["page_id"], r["name"]) for r in ref.file_records(sf001)
-                  for s in ss if ref.search_matches(r, s))
+    ss = bf.read(sf001, "saved_searches")
+    want = sorted((s["search_id"], r["path"], r["page_id"], r["name"]) for r in bf.file_records(sf001)
+                  for s in ss if bf.search_matches(r, s))
     assert got == want
     assert len(got) == len(set((a, b) for a, b, _, _ in got))
     assert S.search_match_counts(spark, sf001).count() == len(ss)
