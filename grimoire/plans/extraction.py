@@ -228,11 +228,16 @@ def extraction_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_file_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per UTC day of ``modified_at``: files, unusable ones, blank ones and bytes."""
+    """Per UTC day of ``modified_at``: files, unusable ones, blank ones and bytes.
+
+    The blank test looks for the marker in the raw bytes: repairing UTF-8 never
+    changes an ASCII byte and never yields one, so the marker occurs in the
+    decoded text exactly when it occurs in the bytes, and no page is decoded.
+    """
     files = S.with_page_id(page_files(spark, folder))
     numeric = F.col("page_id").isNotNull()
     nonempty = F.col("length") > 0
-    lacks = ~decode_utf8("content").contains(X.BLANK_MARKER)
+    lacks = ~F.col("content").cast("string").contains(X.BLANK_MARKER)
     return (files.groupBy(utc_date("modified_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("files"),
                  F.count(F.when(~numeric, 1)).alias("bad_name"),

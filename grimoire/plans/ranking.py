@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from grimoire.operators import extract as X
 from grimoire.operators import graph as G
 from grimoire.plans.extraction import page_files, records
 from grimoire.plans.tables import load
@@ -133,11 +134,14 @@ def ranked_spells(spark: SparkSession, folder: str) -> DataFrame:
 def top_ranked_spells(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The ``k`` highest-ranked pages with their spell names.
 
-    Only the top ``k`` rows are joined to the records, broadcast: their size is
-    ``k``, whatever the graph.
+    The top ``k`` rows are checkpointed, then broadcast (their size is ``k``,
+    whatever the graph) into a semi-join with the page files, so only the files
+    of those pages are decoded and reduced to records.
     """
-    top = G.top_ranked(pagerank(spark, folder), k)
-    recs = records(spark, folder).select(F.col("page_id").alias("id"), "name")
+    top = G.top_ranked(pagerank(spark, folder), k).checkpoint()
+    wanted = F.broadcast(top.select(F.col("id").alias("page_id")))
+    files = numeric_files(page_files(spark, folder)).join(wanted, "page_id", "left_semi")
+    recs = X.build_records(files.drop("page_id")).select(F.col("page_id").alias("id"), "name")
     return (recs.join(F.broadcast(top), "id", "right")
             .select("position", "id", "rank", "name"))
 
