@@ -50,13 +50,37 @@ def edge_vertices(edges: DataFrame) -> DataFrame:
 
 
 def graph_from_adjacency(adjacency: DataFrame, key: str = "id", adj: str = "adj") -> tuple[DataFrame, DataFrame]:
-    """Vertices and edges from adjacency lists; targets without a row become vertices."""
+    """Vertices and edges from adjacency lists; targets without a row become vertices.
+
+    A key may have several rows; together they form its list.
+    """
     edges = adjacency.select(F.col(key).alias("src"), F.explode(F.col(adj)).alias("dst"))
     vertices = (adjacency.select(F.col(key).alias("id"))
                 .unionByName(edges.select(F.col("dst").alias("id"))).distinct())
     return vertices, edges
 
 
+def adjacency_rows(links: DataFrame, src: str = "src_id", dst: str = "dst_id",
+                   max_targets: int = 1_000_000) -> DataFrame:
+    """Text-keyed adjacency lists ``id, adj`` from link rows, in bounded rows.
+
+    Every source gets a row, with an empty list when none of its links has a
+    target; repeated targets stay once per link. A source's targets may be
+    spread over several rows of one list: each link is put in one of ``B =
+    ceil(links / max_targets)`` buckets by a hash of its source and a per-row
+    number, so no row holds many more than ``max_targets`` targets, even for a
+    source that holds most of the links or for many copies of one link. Rows
+    of the same key are read as one list by ``graph_from_adjacency``.
+    """
+    n = links.where(F.col(dst).isNotNull()).count()
+    buckets = max(1, math.ceil(n / max_targets))
+    bucket = F.pmod(F.xxhash64(F.col(src), F.monotonically_increasing_id()), F.lit(buckets))
+    return (links.select(F.col(src).cast("string").alias("id"), F.col(dst).cast("string").alias("dst"),
+                         bucket.alias("bucket"))
+            .groupBy("id", "bucket").agg(F.collect_list("dst").alias("adj"))
+            .select("id", "adj"))
+
+
 def adjacency(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, adj``: every vertex with the sorted list of its targets (empty, never null)."""
     lists = edges.groupBy(F.col("src").alias("id")).agg(F.array_sort(F.collect_list("dst")).alias("adj"))

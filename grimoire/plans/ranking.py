@@ -87,11 +87,12 @@ def pagerank_trace(spark: SparkSession, folder: str, iterations: int = G.ROUNDS,
 
 
 def pagerank_adjacency(spark: SparkSession, folder: str, iterations: int = G.ROUNDS) -> DataFrame:
-    """PageRank from adjacency lists with text keys, built from the link rows."""
-    lk = links(spark, folder)
-    adj = (lk.groupBy(F.col("src_id").cast("string").alias("id"))
-           .agg(F.collect_list(F.col("dst_id").cast("string")).alias("adj")))
-    vertices, edges = G.graph_from_adjacency(adj)
+    """PageRank from text-keyed adjacency lists, built from the link rows.
+
+    Every source is a key whose list holds the text of each link's target;
+    targets that are never a key become vertices with empty lists.
+    """
+    vertices, edges = G.graph_from_adjacency(G.adjacency_rows(links(spark, folder)))
     return G.pagerank(vertices, edges, iterations=iterations)
 
 

@@ -183,3 +183,26 @@ def test_top_ranked_orders_by_rank_then_id(spark):
     df = spark.createDataFrame([(3, 1.0), (1, 2.0), (2, 1.0), (4, 0.5)], "id bigint, rank double")
     got = [(r["position"], r["id"]) for r in G.top_ranked(df, 3).collect()]
     assert sorted(got) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_adjacency_rows_split_big_lists_without_changing_ranks(spark):
+    from collections import Counter
+
+    links = ([(1, d) for d in range(2, 40)] + [(2, 3)] * 25       # a hub source and many copies of one link
+             + [(3, 1), (4, None), (5, 5), (6, 1)])               # a source without targets, a self-link
+    df = spark.createDataFrame(links, "src_id bigint, dst_id bigint")
+    rows = G.adjacency_rows(df, max_targets=10).collect()
+    lists = {}
+    for r in rows:
+        lists.setdefault(r["id"], Counter()).update(r["adj"])
+    want = {}
+    for s, d in links:
+        c = want.setdefault(str(s), Counter())
+        if d is not None:
+            c[str(d)] += 1
+    assert lists == want
+    assert max(sum(1 for r in rows if r["id"] == k) for k in ("1", "2")) > 1
+    v, e = G.graph_from_adjacency(G.adjacency_rows(df, max_targets=10))
+    by_rows = ranks_of(G.pagerank(v, e))
+    by_edges = ranks_of(G.pagerank(G.link_vertices(df), G.link_edges(df)))
+    assert by_rows == pytest.approx({str(k): x for k, x in by_edges.items()}, abs=1e-12)
