@@ -66,6 +66,27 @@ def test_decode_replaces_maximal_invalid_subparts(spark):
         assert got[i] == c.decode("utf-8", "replace")
 
 
+def test_decode_agrees_with_python_on_random_bytes(spark):
+    import random
+
+    # Made-up byte strings: valid, truncated, overlong, surrogate and stray sequences mixed.
+    pieces = [b"a", b"\xff", b"\xc3\xa9", b"\xe2\x82", b"\xe2\x82\xac", b"\xf0\x9f\x98", b"\xf0\x9f\x98\x80",
+              b"\xed\xa0\x80", b"\xc0\xaf", b"\x80", b"\xf4\x90\x80\x80", b"\xe0\x80\x80", b"\r\n",
+              b"\xf8\x88\x80\x80\x80", b"\xe0\xa0", b"\xf1\x80\x80", b"\xef\xbf\xbd", b"Level"]
+    rnd = random.Random(7)
+    cases = [b"".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 8)))
+             + bytes(rnd.randint(0, 255) for _ in range(rnd.randint(0, 4))) for _ in range(3000)]
+    df = spark.createDataFrame(list(enumerate(cases)), "i int, b binary")
+    got = dict(df.select("i", decode_utf8("b")).collect())
+    bad = [c for i, c in enumerate(cases) if got[i] != c.decode("utf-8", "replace")]
+    assert bad == []
+    # An ASCII marker occurs in the raw bytes exactly when it occurs in the repaired text.
+    raw = df.select("i", F.col("b").cast("string").contains("Level").alias("raw"),
+                    decode_utf8("b").contains("Level").alias("text"))
+    assert raw.where("raw <> text").count() == 0
+    assert raw.where("raw").count() > 0
+
+
 def test_utc_date_ignores_session_zone(spark):
     ts = dt.datetime(2026, 3, 1, 23, 30, tzinfo=dt.timezone.utc)
     before = spark.conf.get("spark.sql.session.timeZone")
