@@ -104,6 +104,22 @@ def in_degree(edges: DataFrame) -> DataFrame:
     return pairs.groupBy("dst").agg(F.sum("n").alias("in_degree"), F.count(F.lit(1)).alias("sources"))
 
 
+def anchor_texts(links: DataFrame) -> DataFrame:
+    """``dst, anchor, links, sources``: per target and link text, links and distinct linking pages.
+
+    The text is the anchor with leading and trailing spaces removed, kept
+    whole; links without a target, a text or with only spaces are left out.
+    Counted by two partial aggregations (per target, text and source, then per
+    target and text), so a hub target is combined on the map side.
+    """
+    text = F.trim(F.col("anchor"))
+    pairs = (links.where(F.col("dst_id").isNotNull())
+             .select(F.col("dst_id").alias("dst"), text.alias("anchor"), F.col("src_id").alias("src"))
+             .where(F.col("anchor") != ""))
+    per_source = pairs.groupBy("dst", "anchor", "src").agg(F.count(F.lit(1)).alias("n"))
+    return per_source.groupBy("dst", "anchor").agg(F.sum("n").alias("links"), F.count(F.lit(1)).alias("sources"))
+
+
 def init_ranks(vertices: DataFrame, value: float = INITIAL_RANK) -> DataFrame:
     """``id, rank``: every vertex at ``value``."""
     return vertices.select("id", F.lit(float(value)).alias("rank"))

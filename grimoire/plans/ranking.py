@@ -179,3 +179,19 @@ def approx_distinct_sources(spark: SparkSession, folder: str) -> DataFrame:
     """
     return G.in_degree(link_edges(spark, folder)).select(
         "dst", F.col("in_degree").alias("links"), "sources")
+
+
+def anchor_text_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Per linked-to page and link text: links, linking pages, the page's spell name and a match flag.
+
+    The words other pages use for a page are a search key for it, and a link
+    whose text names a different spell than its target is a mislabelled link.
+    ``target_name`` is the spell name of the target's record (null for a blank
+    page or a page without a file); ``name_match`` compares it with the text.
+    """
+    texts = G.anchor_texts(links(spark, folder))
+    recs = records(spark, folder, keep_flag=True).select(
+        F.col("page_id").alias("dst"), F.when(~F.col("is_blank"), F.col("name")).alias("target_name"))
+    return (texts.join(recs, "dst", "left")
+            .select("dst", "anchor", "links", "sources", "target_name",
+                    (F.col("anchor") == F.col("target_name")).alias("name_match")))

@@ -110,3 +110,13 @@ QUALIFY position <= 20"""
 DISTINCT_SOURCES_SQL = f"""
 WITH {GRAPH_CTE}
 SELECT dst, count(*)::BIGINT AS links, count(DISTINCT src)::BIGINT AS sources FROM edges GROUP BY dst"""
+
+ANCHOR_TEXT_INDEX_SQL = f"""
+WITH {RECORDS_CTE},
+texts AS (
+  SELECT dst_id AS dst, trim(anchor) AS anchor, count(*)::BIGINT AS links, count(DISTINCT src_id)::BIGINT AS sources
+  FROM page_links WHERE dst_id IS NOT NULL AND trim(anchor) <> ''
+  GROUP BY 1, 2)
+SELECT t.dst, t.anchor, t.links, t.sources, CASE WHEN NOT r.is_blank THEN r.name END AS target_name,
+       t.anchor = CASE WHEN NOT r.is_blank THEN r.name END AS name_match
+FROM texts t LEFT JOIN records r ON r.page_id = t.dst"""

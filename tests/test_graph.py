@@ -206,3 +206,13 @@ def test_adjacency_rows_split_big_lists_without_changing_ranks(spark):
     by_rows = ranks_of(G.pagerank(v, e))
     by_edges = ranks_of(G.pagerank(G.link_vertices(df), G.link_edges(df)))
     assert by_rows == pytest.approx({str(k): x for k, x in by_edges.items()}, abs=1e-12)
+
+
+def test_anchor_texts_trim_count_and_skip_empty(spark):
+    long_text = "Pale Ward " * 500
+    links = [(1, 2, " see also "), (1, 2, "see also"), (1, 2, "see also"), (3, 2, "see also"),
+             (3, 2, "   "), (3, 2, ""), (3, 2, None), (4, None, "Pale Ward"),   # blank, null and unresolved
+             (5, 2, long_text), (2, 2, "Pale Ward")]                           # a very long text, a self-link
+    df = spark.createDataFrame(links, "src_id bigint, dst_id bigint, anchor string")
+    got = sorted(tuple(r) for r in G.anchor_texts(df).collect())
+    assert got == sorted([(2, "see also", 4, 2), (2, long_text.strip(), 1, 1), (2, "Pale Ward", 1, 1)])

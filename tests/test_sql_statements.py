@@ -82,6 +82,7 @@ CASES = [
     (R.top_ranked_spells, RS.TOP_RANKED_SPELLS_SQL),
     (R.approx_top_link_targets, RS.TOP_LINK_TARGETS_SQL),
     (R.approx_distinct_sources, RS.DISTINCT_SOURCES_SQL),
+    (R.anchor_text_index, RS.ANCHOR_TEXT_INDEX_SQL),
     (ST.spell_records_stream, XS.SPELL_RECORDS_SQL),
     (ST.saved_search_alerts_stream, STS.SAVED_SEARCH_ALERTS_SQL),
     (ST.crawl_log_dedup_stream, STS.DISTINCT_FETCHES_SQL),
