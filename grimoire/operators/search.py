@@ -149,32 +149,42 @@ def saved_search_match(levels: Column, components: Column, is_blank: Column,
     return ~F.coalesce(is_blank, F.lit(False)) & comp_ok & levels_ok & class_ok
 
 
-def match_saved_searches(records: DataFrame, searches: DataFrame, broadcast_limit: int = 10_000,
-                         chunks: int | None = None) -> DataFrame:
+def match_saved_searches(records: DataFrame, searches: DataFrame, broadcast_limit: int = 10_000) -> DataFrame:
     """Every (saved search, record) pair that matches: ``search_id`` plus the record.
 
-    A search is a set of conditions, not a key, so the match is a theta join.
-    The search table is broadcast to every task of the records scan after its
-    row count is checked; when it holds more than ``broadcast_limit`` rows it is
-    split into chunks of at most that size, each broadcast in turn, so no task
-    ever holds more than ``broadcast_limit`` searches. ``records`` needs
-    ``is_blank``.
+    A search is a set of conditions, not a key, but most fix the components.
+    So the join is a broadcast hash join on a probe key: each record offers
+    two, its own components and "any components", and each search has one, its
+    components or "any". A record thus meets only the searches with its own
+    components or none, and the records are read once; the rest of the
+    conditions are checked on those pairs. The search table is broadcast after
+    its row count is checked; beyond ``broadcast_limit`` rows it is split into
+    chunks of at most about that size, each broadcast in turn over records
+    checkpointed once, so no task holds more than ``broadcast_limit`` searches.
+    ``records`` needs ``is_blank``.
     """
     s = searches.select(F.col("search_id"), F.col("class_name").alias("s_class"),
-                        F.col("components").alias("s_components"), F.col("levels").alias("s_levels"))
-    if chunks is None:
-        n = s.count()
-        chunks = max(1, -(-n // broadcast_limit))
+                        F.col("components").alias("s_components"), F.col("levels").alias("s_levels"),
+                        F.col("components").isNull().alias("_any"),
+                        F.coalesce(F.col("components"), F.lit("")).alias("_key"))
+    n = s.count()
+    chunks = max(1, -(-n // broadcast_limit))
+    if chunks > 1:
+        records = records.checkpoint()
+    keys = F.array(F.struct(F.lit(False).alias("any"), F.col("components").alias("key")),
+                   F.struct(F.lit(True).alias("any"), F.lit("").alias("key")))
+    probes = records.select("*", F.explode(keys).alias("_probe")).select(
+        "*", F.col("_probe.any").alias("_any"), F.col("_probe.key").alias("_key")).drop("_probe")
     cond = saved_search_match(F.col("levels"), F.col("components"), F.col("is_blank"),
                               F.col("s_class"), F.col("s_components"), F.col("s_levels"))
     parts = []
     for i in range(chunks):
         part = s if chunks == 1 else s.where(F.pmod(F.xxhash64("search_id"), F.lit(chunks)) == i)
-        parts.append(records.join(F.broadcast(part), cond, "inner"))
+        parts.append(probes.join(F.broadcast(part), ["_any", "_key"], "inner").where(cond))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.drop("s_class", "s_components", "s_levels")
+    return out.drop("_any", "_key", "s_class", "s_components", "s_levels")
 
 
 # One entry of a level list: a class name, spaces, then the level's digits.

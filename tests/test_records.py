@@ -167,3 +167,24 @@ def test_quarantine_keeps_good_files_flowing(spark, folder, tmp_path):
     good = E.quarantine_reason(files).where("reason IS NULL").drop("page_id", "reason")
     cols = ("page_id", "levels", "name", "components", "resistant", "source_path", "modified_at")
     assert rows(stored, *cols) == rows(E.build_records_table(good, str(tmp_path / "expected")), *cols)
+
+
+def test_saved_search_chunks_match_like_one_broadcast(spark):
+    from grimoire.operators.search import match_saved_searches
+
+    recs = [(1, " sorcerer/wizard 2, cleric 1", " V", False), (2, " sorcerer/wizard 10", " V, S", False),
+            (3, "Error", "Error", True), (4, None, None, False), (5, " wizard 3", "", False),
+            (6, " cleric 1, sorcerer/wizard 2", " V", False)]
+    searches = [(10, "sorcerer/wizard", " V", ["1", "2"]), (11, None, None, None), (12, "wizard", None, ["3"]),
+                (13, "sorcerer/wizard", None, []), (14, None, "", None), (15, "cleric", " V", None),
+                (16, None, " V, S", ["1"]), (17, "sorcerer/wizard", " V, S", ["1"])]
+    rdf = spark.createDataFrame(recs, "page_id bigint, levels string, components string, is_blank boolean")
+    sdf = spark.createDataFrame(searches, "search_id bigint, class_name string, components string, "
+                                          "levels array<string>")
+    want = sorted((s[0], r[0]) for s in searches for r in recs
+                  if bf.search_matches(dict(zip(("page_id", "levels", "components", "is_blank"), r)),
+                                       dict(zip(("search_id", "class_name", "components", "levels"), s))))
+    for limit in (10_000, 3, 1):
+        got = sorted((row["search_id"], row["page_id"])
+                     for row in match_saved_searches(rdf, sdf, broadcast_limit=limit).collect())
+        assert got == want, limit
