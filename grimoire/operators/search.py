@@ -160,7 +160,8 @@ def match_saved_searches(records: DataFrame, searches: DataFrame, broadcast_limi
     conditions are checked on those pairs. The search table is broadcast after
     its row count is checked; beyond ``broadcast_limit`` rows it is split into
     chunks of at most about that size, each broadcast in turn over records
-    checkpointed once, so no task holds more than ``broadcast_limit`` searches.
+    checkpointed once (a stream's records are read per chunk), so no task
+    holds more than ``broadcast_limit`` searches.
     ``records`` needs ``is_blank``.
     """
     s = searches.select(F.col("search_id"), F.col("class_name").alias("s_class"),
@@ -169,7 +170,7 @@ def match_saved_searches(records: DataFrame, searches: DataFrame, broadcast_limi
                         F.coalesce(F.col("components"), F.lit("")).alias("_key"))
     n = s.count()
     chunks = max(1, -(-n // broadcast_limit))
-    if chunks > 1:
+    if chunks > 1 and not records.isStreaming:
         records = records.checkpoint()
     keys = F.array(F.struct(F.lit(False).alias("any"), F.col("components").alias("key")),
                    F.struct(F.lit(True).alias("any"), F.lit("").alias("key")))

@@ -174,3 +174,28 @@ def test_keyed_table_compacts_and_ignores_replays(spark, tmp_path):
     table.commit(3, batch((4, "f")))
     assert rows(table.read(), "k", "v") == [(1, "e"), (2, "c"), (3, "d"), (4, "f")]
     assert len(os.listdir(tmp_path / "t" / "base")) == 2
+
+
+def test_alerts_stream_with_searches_in_chunks(spark, sf001, tmp_path):
+    from grimoire.operators.search import match_saved_searches
+
+    searches = load(spark, sf001, "saved_searches")
+    files = stream_files(spark, f"{sf001}/page_files.parquet", SCHEMAS["page_files"])
+    alerts = match_saved_searches(SR.X.file_records(files, keep_flag=True), searches, broadcast_limit=10)
+    out = str(tmp_path / "alerts")
+    query = (alerts.select(*SR.ALERT_COLUMNS).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = rows(spark.read.parquet(out), "search_id", "path")
+    want = rows(spark.read.parquet(str(run_batch_alerts(spark, sf001, tmp_path))), "search_id", "path")
+    assert got == want
+
+
+def run_batch_alerts(spark, folder, tmp_path):
+    from grimoire.operators.extract import file_records
+    from grimoire.operators.search import match_saved_searches
+
+    out = tmp_path / "batch_alerts"
+    recs = file_records(load(spark, folder, "page_files"), keep_flag=True)
+    match_saved_searches(recs, load(spark, folder, "saved_searches")).select(*SR.ALERT_COLUMNS).write.parquet(str(out))
+    return out
