@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pytest
+from pyspark.errors import AnalysisException
 
 from grimoire.functions.text import is_numeric_name
 from grimoire.operators import crawl as C
@@ -64,6 +66,8 @@ def test_record_table_declared_schema_and_views(spark, tmp_path):
                              "'x' AS extra")
     assert conform(wider, RECORD_SCHEMA).schema == RECORD_SCHEMA
     register_view(table, "records_under_test")
+    with pytest.raises(AnalysisException):
+        register_view(table, "records_under_test", replace=False)
     assert spark.sql("SELECT count(*) AS n FROM records_under_test WHERE components = ' V'").first()["n"] == 1
     out = write_results(table, str(tmp_path / "records"))
     assert sorted(read_table(spark, out, RECORD_SCHEMA).collect()) == sorted(table.collect())
