@@ -60,7 +60,10 @@ class KeyedTable:
         found: dict[int, str] = {}
         folder = f"{self.path}/{kind}"
         for name in fs.child_dirs(self.spark, folder):
-            batch = int(name.split("-", 1)[0])
+            number = name.split("-", 1)[0]
+            if not number.isdigit():
+                continue
+            batch = int(number)
             if batch not in found and fs.is_complete(self.spark, f"{folder}/{name}"):
                 found[batch] = f"{folder}/{name}"
         return found

@@ -168,6 +168,7 @@ def test_keyed_table_compacts_and_ignores_replays(spark, tmp_path):
     table.commit(1, batch((2, "c"), (3, "d")))
     assert os.listdir(tmp_path / "t" / "base")
     (tmp_path / "t" / "changes" / "000000000002-cut0ff00").mkdir()  # an attempt cut off mid-write
+    (tmp_path / "t" / "changes" / "_stray").mkdir()
     table.commit(2, batch((1, "e"), (4, None)))
     table.commit(2, batch((1, "replayed")))
     assert rows(table.read(), "k", "v") == [(1, "e"), (2, "c"), (3, "d"), (4, None)]
