@@ -113,3 +113,23 @@ def test_class_index_reads_every_entry(spark):
                    (2, 1, "sorcerer/wizard", 10), (2, 2, "druid", 4),
                    (3, 1, "wizard", 2), (3, 2, "sorcerer/wizard", 7), (3, 3, "sorcerer/wizard", 2),
                    (6, 1, "<i>hexblade</i>", 5), (7, 1, "loreseeker/sage", None)]
+
+
+def test_marker_expressions_agree_with_python_on_random_text(spark):
+    import random
+
+    import brute_force as bf
+
+    pieces = ["<B>Level</b>", "</p", "<", "sorcerer/wizard ", "sorcerer/wizard", "1", "10", " ", "é", "�", "x",
+              "<b>Level</b>", "Level"]
+    rnd = random.Random(11)
+    texts = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 7))) for _ in range(2000)] + [None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r for r in df.select(
+        "i", between("t", "<B>Level</b>", "</p").alias("b"), has_between("t", "<B>Level</b>", "<").alias("h"),
+        class_level("t", "sorcerer/wizard").alias("c")).collect()}
+    for i, t in enumerate(texts):
+        want_b = bf.between(t, "<B>Level</b>", "</p") if t is not None else None
+        want_h = t is not None and bf.between(t, "<B>Level</b>", "<") is not None
+        want_c = bf.class_level(t, "sorcerer/wizard") if t is not None else None
+        assert (got[i]["b"], got[i]["h"], got[i]["c"]) == (want_b, want_h, want_c), t
