@@ -188,3 +188,14 @@ def test_saved_search_chunks_match_like_one_broadcast(spark):
         got = sorted((row["search_id"], row["page_id"])
                      for row in match_saved_searches(rdf, sdf, broadcast_limit=limit).collect())
         assert got == want, limit
+
+
+def test_records_do_not_depend_on_partitioning(spark, folder):
+    from grimoire.operators.extract import build_records
+
+    files = E.page_files(spark, folder)
+    cols = ("page_id", "levels", "name", "components", "resistant", "source_path", "modified_at")
+    one = rows(build_records(files.coalesce(1)), *cols)
+    assert rows(build_records(files.repartition(7)), *cols) == one
+    assert rows(build_records(files.repartition(3, "length")), *cols) == one
+    assert len({r[0] for r in one}) == len(one)
