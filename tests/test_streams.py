@@ -200,3 +200,18 @@ def run_batch_alerts(spark, folder, tmp_path):
     recs = file_records(load(spark, folder, "page_files"), keep_flag=True)
     match_saved_searches(recs, load(spark, folder, "saved_searches")).select(*SR.ALERT_COLUMNS).write.parquet(str(out))
     return out
+
+
+def test_latest_status_stream_any_arrival_order(spark, sf001, tmp_path):
+    """Log lines arriving newest first, in small batches, leave the same status table."""
+    table = pq.read_table(f"{sf001}/crawl_log.parquet")
+    order = sorted(range(table.num_rows), key=lambda i: table["fetched_at"][i].as_py(), reverse=True)
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    for k, chunk in enumerate([order[i:i + 400] for i in range(0, len(order), 400)]):
+        pq.write_table(table.take(chunk), str(incoming / f"part-{k:04d}.parquet"))
+        time.sleep(0.01)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    SC.run_latest_status_stream(stream_files(spark, str(incoming), SCHEMAS["crawl_log"], 1), out, ckpt)
+    want = C.latest_status(C.dedup_fetches(load(spark, sf001, "crawl_log")))
+    assert rows(SC.status_table(spark, out).read(), *want.columns) == rows(want, *want.columns)
