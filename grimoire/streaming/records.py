@@ -20,11 +20,13 @@ def newest_file(rows: DataFrame) -> DataFrame:
     return best.select(*cols, BATCH)
 
 
-def records_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, RECORDS_TABLE_SCHEMA, ["page_id"], pick=newest_file)
+def records_table(spark: SparkSession, path: str, compact_every: int = 50) -> KeyedTable:
+    return KeyedTable(spark, path, RECORDS_TABLE_SCHEMA, ["page_id"], pick=newest_file,
+                      compact_every=compact_every)
 
 
-def run_records_stream(files: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def run_records_stream(files: DataFrame, table_path: str, checkpoint: str,
+                       compact_every: int = 50) -> StreamingQuery:
     """Extracts a record from every arriving file and upserts the records table.
 
     Extraction is stateless, per file. Each micro-batch stores the newest
@@ -34,7 +36,8 @@ def run_records_stream(files: DataFrame, table_path: str, checkpoint: str) -> St
     """
     spark = files.sparkSession
     recs = X.file_records(files)
-    writer = recs.writeStream.foreachBatch(upsert_into(records_table(spark, table_path), X.latest_records))
+    table = records_table(spark, table_path, compact_every)
+    writer = recs.writeStream.foreachBatch(upsert_into(table, X.latest_records))
     return run_available(writer, checkpoint)
 
 

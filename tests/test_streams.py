@@ -215,3 +215,13 @@ def test_latest_status_stream_any_arrival_order(spark, sf001, tmp_path):
     SC.run_latest_status_stream(stream_files(spark, str(incoming), SCHEMAS["crawl_log"], 1), out, ckpt)
     want = C.latest_status(C.dedup_fetches(load(spark, sf001, "crawl_log")))
     assert rows(SC.status_table(spark, out).read(), *want.columns) == rows(want, *want.columns)
+
+
+def test_records_stream_compacts_while_running(spark, sf001, tmp_path):
+    incoming = str(tmp_path / "incoming")
+    split_table(f"{sf001}/page_files.parquet", incoming, 7, 0, 7)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    SR.run_records_stream(stream_files(spark, incoming, SCHEMAS["page_files"], 1), out, ckpt, compact_every=2)
+    assert len(os.listdir(os.path.join(out, "base"))) == 3
+    want = E.spell_records_build(spark, sf001)
+    assert rows(SR.records_table(spark, out).read(), *want.columns) == rows(want, *want.columns)
