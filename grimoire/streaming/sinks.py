@@ -56,25 +56,40 @@ class KeyedTable:
         self.compact_every = compact_every
         self.stored = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
 
-    def _complete(self, kind: str) -> dict[int, str]:
-        found: dict[int, str] = {}
+    def _folders(self, kind: str) -> dict[int, list[str]]:
+        """Folders of ``kind`` per batch number, newest batch first (one listing, no marker checks)."""
+        found: dict[int, list[str]] = {}
         folder = f"{self.path}/{kind}"
         for name in fs.child_dirs(self.spark, folder):
             number = name.split("-", 1)[0]
-            if not number.isdigit():
-                continue
-            batch = int(number)
-            if batch not in found and fs.is_complete(self.spark, f"{folder}/{name}"):
-                found[batch] = f"{folder}/{name}"
-        return found
+            if number.isdigit():
+                found.setdefault(int(number), []).append(f"{folder}/{name}")
+        return dict(sorted(found.items(), reverse=True))
+
+    def _complete(self, folders: list[str]) -> str | None:
+        return next((f for f in folders if fs.is_complete(self.spark, f)), None)
 
     def _rows(self, upto: int | None = None) -> DataFrame | None:
-        """One row per key (with ``_batch``) as of batch ``upto``, or None when empty."""
-        bases = {b: p for b, p in self._complete("base").items() if upto is None or b <= upto}
-        start = max(bases) if bases else -1
-        paths = [bases[start]] if bases else []
-        paths += [p for b, p in sorted(self._complete("changes").items())
-                  if b > start and (upto is None or b <= upto)]
+        """One row per key (with ``_batch``) as of batch ``upto``, or None when empty.
+
+        Only the newest complete base and the change folders after it are
+        checked for completeness, so a read costs at most ``compact_every``
+        marker checks however long the stream has run.
+        """
+        start, paths = -1, []
+        for batch, folders in self._folders("base").items():
+            base = self._complete(folders) if upto is None or batch <= upto else None
+            if base:
+                start, paths = batch, [base]
+                break
+        changes = []
+        for batch, folders in self._folders("changes").items():
+            if batch <= start:
+                break
+            done = self._complete(folders) if upto is None or batch <= upto else None
+            if done:
+                changes.append(done)
+        paths += sorted(changes)
         if not paths:
             return None
         rows = self.spark.read.schema(self.stored).parquet(*paths)
@@ -82,11 +97,11 @@ class KeyedTable:
 
     def commit(self, batch_id: int, changes: DataFrame) -> None:
         """Writes the changed rows of micro-batch ``batch_id`` once, then compacts when due."""
-        if batch_id not in self._complete("changes"):
+        if not self._complete(self._folders("changes").get(batch_id, [])):
             (changes.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
              .write.parquet(f"{self.path}/changes/{batch_id:012d}-{uuid.uuid4().hex[:8]}"))
         due = (batch_id + 1) % self.compact_every == 0
-        if due and batch_id not in self._complete("base"):
+        if due and not self._complete(self._folders("base").get(batch_id, [])):
             self._rows(batch_id).write.parquet(f"{self.path}/base/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     def read(self) -> DataFrame:
