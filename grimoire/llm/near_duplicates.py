@@ -23,6 +23,8 @@ BANDS, ROWS = 24, 4
 FINE_BANDS, FINE_ROWS = 192, 12
 #: Two sets of similarity 0.8 differ in a tenth of the coordinates' last bits, and in more than this many never in practice (five standard deviations).
 FINE_DIFFERENCES = 302
+#: Shingles that more documents than this share belong to a family of copies.
+FAMILY = 20
 
 _SET_BITS = np.uint64(52)
 _SET_MASK = np.uint64((1 << 52) - 1)
@@ -203,7 +205,7 @@ def _fine_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last_bits = np.packbits((signed.reshape(-1, len(rows)).T & np.uint64(1)).astype(np.uint8, order="C"), axis=1).view(np.int64)
             per_row = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * last_bits.shape[1])
             bits = pa.ListArray.from_arrays(per_row, pa.array(last_bits.ravel()))
-            names = ["doc_id", "component", "size", "shared"]
+            names = [name for name in batch.schema.names if name != "shingles"]
             yield pa.RecordBatch.from_arrays([*(rows.column(name) for name in names), bands, bits], [*names, "bands", "bits"])
 
 
@@ -212,9 +214,11 @@ def _across_components(members: DataFrame, groups: DataFrame, sets: DataFrame) -
 
     Large families of edited copies, each a little below the threshold to most
     others, would make all their pairs here. Two exact bounds and a second banding
-    prevent most of that. A shingle that no other document of these buckets has cannot be
-    shared, so a document with too many of them has no partner, and a pair's
-    similarity is bounded by the rest. The second banding asks for twelve equal
+    prevent that. A shingle that no other document of these buckets has cannot be
+    shared, so a document with too many of them has no partner. In a document made
+    mostly of shingles that a whole family has, the few others are kept: what two
+    such documents share of these, and the smaller of their family parts, is the
+    most they have in common. The second banding asks for twelve equal
     coordinates, has so many bands that it misses a link of similarity 0.8 once in
     a million, and rarely joins a pair below 0.6. The last bits of all its
     coordinates then tell a pair's similarity to within a few hundredths.
@@ -225,22 +229,28 @@ def _across_components(members: DataFrame, groups: DataFrame, sets: DataFrame) -
     open_docs = placed.join(mixed.select("band").checkpoint(), "band", "left_semi").select("doc_id", "component").distinct()
     open_sets = sets.join(open_docs, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
 
-    lone = open_sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    lone = lone.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1").groupBy("doc_id").agg(F.count("*").alias("lone"))
+    exploded = open_sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    counts = exploded.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    counts = counts.where(f"n = 1 or n > {FAMILY}").checkpoint()
+    lone = counts.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("lone"))
+    family = exploded.join(counts.where("n > 1").select("shingle"), "shingle").groupBy("doc_id").agg(F.collect_set("shingle").alias("family"))
     size = F.size("shingles")
-    rated = open_sets.join(lone, "doc_id", "left").withColumns({"size": size, "shared": size - F.coalesce("lone", F.lit(0))})
-    rated = rated.where(100 * F.col("shared") >= SIMILARITY * F.col("size"))
-    rated = rated.select("doc_id", "component", F.col("size").cast("long"), F.col("shared").cast("long"), "shingles")
-    fine = rated.mapInArrow(
-        _fine_bands, "doc_id long, component long, size long, shared long, bands array<long>, bits array<long>"
-    ).checkpoint()
+    rated = open_sets.join(lone, "doc_id", "left").join(family, "doc_id", "left")
+    rated = rated.withColumns({"size": size, "shared": size - F.coalesce("lone", F.lit(0)), "common": F.size("family")})
+    rated = rated.where(100 * F.col("shared") >= SIMILARITY * F.col("size")).select(
+        "doc_id", "component", "size", "shared", "common",
+        F.when(2 * F.col("common") > F.col("size"), F.array_except("shingles", "family")).alias("own"), "shingles",
+    )
+    longs = F.array().cast("array<bigint>")
+    fine = rated.mapInArrow(_fine_bands, rated.drop("shingles").withColumns({"bands": longs, "bits": longs}).schema).checkpoint()
     banded = fine.select("doc_id", "component", F.explode("bands").alias("band"))
 
     mixed = banded.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     banded = banded.join(mixed.select("band", "least").checkpoint(), "band").drop("component")
     banded = banded.join(fine.drop("bands"), "doc_id").checkpoint()
     left, right = banded.where("component != least").alias("l"), banded.alias("r")
-    most = F.least("l.shared", "r.shared")
+    most = F.least("l.common", "r.common") + F.size(F.array_intersect("l.own", "r.own"))
+    most = F.when(F.isnotnull("l.own") & F.isnotnull("r.own"), most).otherwise(F.least("l.shared", "r.shared"))
     different = F.zip_with("l.bits", "r.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     pairs = left.join(
         right,
