@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grimoire.llm import contamination, mixing, near_duplicates, repeated_passages, token_counts, toxicity
+from grimoire.llm import (
+    contamination, mixing, near_duplicates, quality_rules, quality_scores, repeated_passages, statistics, token_counts, toxicity,
+)
 from grimoire.llm.textarrays import SPACES_PATTERN, word_array
 from grimoire.session import shared_dir
 
@@ -44,6 +46,27 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"), "source")
 
 
+def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts behind the verdict."""
+    judged = quality_rules.judge_documents(_table(spark, tables, "documents").select("doc_id", "lang", "text"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "class_distance", "word_distance")
+
+
+def quality_estimates(spark: SparkSession, tables: str) -> DataFrame:
+    """The chance that a reader would call each document good, learnt from four fifths of the labels.
+
+    The other fifth, ``held_out``, is there to measure the scores.
+    """
+    shared_dir(spark)
+    described = statistics.describe_documents(_table(spark, tables, "documents").select("doc_id", "text")).checkpoint()
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, tables, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_scores.score_quality(described, quality_scores.train_quality(described, labels))
+    predicted = F.when(F.col("score") >= 0.3, 1).otherwise(0)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def toxicity_labels(tables_labels: DataFrame) -> DataFrame:
     """The labels as the toxicity chain's categories."""
     return tables_labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")

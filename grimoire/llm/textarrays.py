@@ -133,12 +133,22 @@ class Block:
         return starts, span_hashes(hashes, starts, starts + size)
 
 
-def blocks(column: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> Iterator[tuple[int, int, Block]]:
-    """Cut a string column into blocks of whole texts: first row, row after the last, block."""
+def _bytes_and_bounds(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     column = pc.fill_null(column, "").cast(pa.large_string())
     bounds = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     raw = column.buffers()[2]
-    data = np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.zeros(0, dtype=np.uint8)
+    return np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.zeros(0, dtype=np.uint8), bounds
+
+
+def block_of(column: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> Block:
+    """One block of all texts of a short column."""
+    data, bounds = _bytes_and_bounds(column)
+    return Block(data[bounds[0] : bounds[-1]], bounds - bounds[0], word_bytes)
+
+
+def blocks(column: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> Iterator[tuple[int, int, Block]]:
+    """Cut a string column into blocks of whole texts: first row, row after the last, block."""
+    data, bounds = _bytes_and_bounds(column)
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, side="right")) - 1)
