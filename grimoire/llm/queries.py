@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grimoire.llm import (
-    contamination, mixing, near_duplicates, quality_rules, quality_scores, repeated_passages, statistics, token_counts, toxicity,
+    contamination, main_text, mixing, near_duplicates, quality_rules, quality_scores, repeated_passages, statistics, token_counts, toxicity,
 )
 from grimoire.llm.textarrays import SPACES_PATTERN, word_array
 from grimoire.session import shared_dir
@@ -46,6 +46,13 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"), "source")
 
 
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, tables, "pages").select("page_id", "url", "html")
+    texts = main_text.extract_main_text(pages, main_text.train_extractor(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts behind the verdict."""
     judged = quality_rules.judge_documents(_table(spark, tables, "documents").select("doc_id", "lang", "text"))
