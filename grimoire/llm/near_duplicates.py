@@ -21,8 +21,9 @@ SIMILARITY = 80
 BANDS, ROWS = 24, 4
 #: The selective banding between components misses such a pair once in a million.
 FINE_BANDS, FINE_ROWS = 192, 12
-#: Two sets of similarity 0.8 differ in a tenth of the coordinates' last bits, and in more than this many never in practice (five standard deviations).
-FINE_DIFFERENCES = 302
+#: Of the last bits of so many coordinates, two sets of similarity 0.8 differ in a tenth, and in more than
+#: FINE_DIFFERENCES never in practice (five standard deviations).
+FINE_BITS, FINE_DIFFERENCES = 512, 85
 #: Shingles that more documents than this share belong to a family of copies.
 FAMILY = 20
 
@@ -202,7 +203,7 @@ def _fine_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 values = mix(values ^ signed[:, row])
             offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * FINE_BANDS)
             bands = pa.ListArray.from_arrays(offsets, pa.array(values.T.ravel().view(np.int64)))
-            last_bits = np.packbits((signed.reshape(-1, len(rows)).T & np.uint64(1)).astype(np.uint8, order="C"), axis=1).view(np.int64)
+            last_bits = np.packbits((signed.reshape(-1, len(rows))[:FINE_BITS].T & np.uint64(1)).astype(np.uint8, order="C"), axis=1).view(np.int64)
             per_row = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * last_bits.shape[1])
             bits = pa.ListArray.from_arrays(per_row, pa.array(last_bits.ravel()))
             names = [name for name in batch.schema.names if name != "shingles"]
@@ -220,8 +221,8 @@ def _across_components(members: DataFrame, groups: DataFrame, sets: DataFrame) -
     such documents share of these, and the smaller of their family parts, is the
     most they have in common. The second banding asks for twelve equal
     coordinates, has so many bands that it misses a link of similarity 0.8 once in
-    a million, and rarely joins a pair below 0.6. The last bits of all its
-    coordinates then tell a pair's similarity to within a few hundredths.
+    a million, and rarely joins a pair below 0.6. The last bits of some
+    coordinates then rule out most pairs that are less similar.
     """
     placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")).checkpoint()
@@ -235,11 +236,12 @@ def _across_components(members: DataFrame, groups: DataFrame, sets: DataFrame) -
     lone = counts.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("lone"))
     family = exploded.join(counts.where("n > 1").select("shingle"), "shingle").groupBy("doc_id").agg(F.collect_set("shingle").alias("family"))
     size = F.size("shingles")
+    own = F.transform(F.array_except("shingles", "family"), lambda shingle: (shingle % (1 << 31)).cast("int"))
     rated = open_sets.join(lone, "doc_id", "left").join(family, "doc_id", "left")
     rated = rated.withColumns({"size": size, "shared": size - F.coalesce("lone", F.lit(0)), "common": F.size("family")})
     rated = rated.where(100 * F.col("shared") >= SIMILARITY * F.col("size")).select(
         "doc_id", "component", "size", "shared", "common",
-        F.when(2 * F.col("common") > F.col("size"), F.array_except("shingles", "family")).alias("own"), "shingles",
+        F.when(2 * F.col("common") > F.col("size"), own).alias("own"), "shingles",
     )
     longs = F.array().cast("array<bigint>")
     fine = rated.mapInArrow(_fine_bands, rated.drop("shingles").withColumns({"bands": longs, "bits": longs}).schema).checkpoint()
@@ -247,7 +249,7 @@ def _across_components(members: DataFrame, groups: DataFrame, sets: DataFrame) -
 
     mixed = banded.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     banded = banded.join(mixed.select("band", "least").checkpoint(), "band").drop("component")
-    banded = banded.join(fine.drop("bands"), "doc_id").checkpoint()
+    banded = banded.join(fine.drop("bands"), "doc_id")
     left, right = banded.where("component != least").alias("l"), banded.alias("r")
     most = F.least("l.common", "r.common") + F.size(F.array_intersect("l.own", "r.own"))
     most = F.when(F.isnotnull("l.own") & F.isnotnull("r.own"), most).otherwise(F.least("l.shared", "r.shared"))
