@@ -89,12 +89,14 @@ def mix_sources(docs: DataFrame, size: Column, weights: DataFrame, share: float
     of size, from a start that the seed sets. A few single documents are then
     exchanged where that brings a small source nearer to its target. Reruns agree.
     A null source is a source of its own; sources without a weight or with only
-    empty documents give nothing. Rows with equal id, source and size are taken alike.
+    empty documents give nothing. Rows with equal id and source are taken alike,
+    and a null or negative size counts as 0.
     """
     shared_dir(docs.sparkSession)
     source = _source_key(F.col("source").cast("string"))
+    size = F.greatest(F.coalesce(size.cast("long"), F.lit(0)), F.lit(0))
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", source).alias("key"))
-    rows = docs.select(F.xxhash64("doc_id", source).alias("key"), source.alias("source"), size.cast("long").alias("size"))
+    rows = docs.select(F.xxhash64("doc_id", source).alias("key"), source.alias("source"), size.alias("size"))
     rows = rows.groupBy("key", "source").agg(F.sum("size").alias("size"), F.max("size").alias("each")).checkpoint()
     weighed = weights.select(_source_key(F.col("source").cast("string")).alias("source"), "weight")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size")).join(weighed, "source", "left")
