@@ -19,11 +19,13 @@ buckets so no task holds all their edges.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grimoire.session import shared_dir
 from grimoire.sources import fs
 
 # The damping factor, round count and starting rank of the ranking.
@@ -65,19 +67,17 @@ def adjacency_rows(links: DataFrame, src: str = "src_id", dst: str = "dst_id",
     """Text-keyed adjacency lists ``id, adj`` from link rows, in bounded rows.
 
     Every source gets a row, with an empty list when none of its links has a
-    target; repeated targets stay once per link. A source's targets may be
-    spread over several rows of one list: each link is put in one of ``B =
-    ceil(links / max_targets)`` buckets by a hash of its source and a per-row
-    number, so no row holds many more than ``max_targets`` targets, even for a
-    source that holds most of the links or for many copies of one link. Rows
-    of the same key are read as one list by ``graph_from_adjacency``.
+    target; repeated targets stay once per link. Only a source with more than
+    ``max_targets`` links has several rows, each with about that many targets,
+    which ``graph_from_adjacency`` reads as one list. There are at most
+    links / ``max_targets`` such sources, so their table is small.
     """
-    n = links.where(F.col(dst).isNotNull()).count()
-    buckets = max(1, math.ceil(n / max_targets))
-    bucket = F.pmod(F.xxhash64(F.col(src), F.monotonically_increasing_id()), F.lit(buckets))
-    return (links.select(F.col(src).cast("string").alias("id"), F.col(dst).cast("string").alias("dst"),
-                         bucket.alias("bucket"))
-            .groupBy("id", "bucket").agg(F.collect_list("dst").alias("adj"))
+    large = links.groupBy(F.col(src).alias("large")).agg(F.count(dst).alias("n")).where(F.col("n") > max_targets)
+    large = large.select("large", F.ceil(F.col("n") / max_targets).alias("parts"))
+    placed = links.withColumn("number", F.monotonically_increasing_id()).join(F.broadcast(large), F.col(src) == F.col("large"), "left")
+    part = F.pmod(F.xxhash64("number"), F.coalesce("parts", F.lit(1)))
+    return (placed.select(F.col(src).cast("string").alias("id"), F.col(dst).cast("string").alias("dst"), part.alias("part"))
+            .groupBy("id", "part").agg(F.collect_list("dst").alias("adj"))
             .select("id", "adj"))
 
 
@@ -126,10 +126,16 @@ def init_ranks(vertices: DataFrame, value: float = INITIAL_RANK) -> DataFrame:
 
 
 def contributions(edges: DataFrame, ranks: DataFrame, d: float = DAMPING) -> DataFrame:
-    """``id, amount``: one message per edge, ``d * rank(src) / out_degree(src)`` sent to ``dst``."""
+    """``id, amount``: one message per edge, ``d * rank(src) / out_degree(src)`` sent to ``dst``.
+
+    The shares, one row per source, are checkpointed: the join with the edges
+    then has a plain shuffle on both sides, and adaptive execution can split
+    the edges of a source that has a huge part of them.
+    """
+    shared_dir(edges.sparkSession)
     deg = out_degree(edges)
     share = ranks.join(deg, ranks["id"] == deg["src"]).select(
-        F.col("src"), (F.lit(d) * (F.col("rank") / F.col("out_degree"))).alias("amount"))
+        F.col("src"), (F.lit(d) * (F.col("rank") / F.col("out_degree"))).alias("amount")).checkpoint()
     return edges.join(share, "src").select(F.col("dst").alias("id"), "amount")
 
 
@@ -306,39 +312,37 @@ def pagerank(vertices: DataFrame, edges: DataFrame, iterations: int = ROUNDS, d:
 
 def pagerank_trace(vertices: DataFrame, edges: DataFrame, path: str, iterations: int = ROUNDS,
                    d: float = DAMPING, initial: float = INITIAL_RANK) -> DataFrame:
-    """Writes every round's ranks under ``path/iteration=k`` and returns ``iteration, id, rank``.
+    """Writes every round's ranks to a folder of its own under ``path`` and returns ``iteration, id, rank``.
 
     Each round is read back from its written folder before the next starts,
-    which cuts the lineage. A run stopped part way resumes after the last
-    complete round found under ``path``.
+    which cuts the lineage. A run stopped part way, even within a write,
+    resumes after the last complete round found under ``path``.
     """
     spark = vertices.sparkSession
-    done = [int(n.split("=", 1)[1]) for n in fs.child_dirs(spark, path) if n.startswith("iteration=")]
-    done = [k for k in sorted(done) if fs.is_complete(spark, f"{path}/iteration={k}")]
-    last = 0
-    for k in done:
-        if k == last + 1:
-            last = k
+    rounds: dict[int, str] = {}
+    for name in fs.child_dirs(spark, path):
+        number = name.split("-", 1)[0]
+        if number.isdigit() and fs.is_complete(spark, f"{path}/{name}"):
+            rounds[int(number)] = f"{path}/{name}"
+    last = next(k for k in range(len(rounds) + 1) if k + 1 not in rounds)
     vertices = vertices.select("id").persist(StorageLevel.MEMORY_AND_DISK)
     prepared = None
     try:
         with fixed_plan(spark):
             prepared = PreparedEdges(edges, vertices)
             if last:
-                ranks = spark.read.parquet(f"{path}/iteration={last}")
+                ranks = spark.read.parquet(rounds[last]).select("id", "rank")
             else:
                 ranks = init_ranks(vertices, initial)
             for k in range(last + 1, iterations + 1):
-                out = f"{path}/iteration={k}"
-                rank_round(prepared, vertices, ranks, d).write.parquet(out)
-                ranks = spark.read.parquet(out)
+                rounds[k] = f"{path}/{k:03d}-{uuid.uuid4().hex[:8]}"
+                rank_round(prepared, vertices, ranks, d).withColumn("iteration", F.lit(k)).write.parquet(rounds[k])
+                ranks = spark.read.parquet(rounds[k]).select("id", "rank")
     finally:
         if prepared is not None:
             prepared.release()
         vertices.unpersist()
-    trace = spark.read.parquet(path)
-    return trace.select(F.col("iteration").cast("int").alias("iteration"), "id", "rank").where(
-        F.col("iteration") <= iterations)
+    return spark.read.parquet(*(rounds[k] for k in range(1, iterations + 1))).select("iteration", "id", "rank")
 
 
 def rank_changes(trace: DataFrame, initial: float = INITIAL_RANK, tolerance: float = 1e-9) -> DataFrame:

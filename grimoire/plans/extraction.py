@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from grimoire.functions.text import decode_utf8, has_between, remove_line_breaks, utc_date
 from grimoire.operators import extract as X
 from grimoire.plans.tables import load
-from grimoire.session import new_work_dir
+from grimoire.session import new_work_dir, shared_dir
 from grimoire.sources import files as S
 from grimoire.sources.tables import RECORD_SCHEMA, RECORDS_TABLE_SCHEMA, read_table, write_results
+from grimoire.streaming.records import records_table as stored_records
+from grimoire.streaming.sinks import KeyedTable
 
 
 def page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,29 +105,17 @@ def spell_records_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def records_table_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores the records in Parquet with the declared record schema, twice
-    over the same folder, and reads them back."""
+    """Stores the records in Parquet with the declared record schema and reads them back."""
     target = new_work_dir(spark, "records_table")
     recs = records(spark, folder).select(*RECORD_SCHEMA.fieldNames()).to(RECORD_SCHEMA)
-    for _ in range(2):
-        write_results(recs, target, mode="overwrite")
+    write_results(recs, target, mode="errorifexists")
     return read_table(spark, target, RECORD_SCHEMA)
 
 
-def merge_records(existing: DataFrame, incoming_files: DataFrame) -> DataFrame:
-    """Upserts the records of newly arrived files into an existing records table.
-
-    Per page id the record from the newest file wins, across table and batch;
-    merging the same batch twice changes nothing. Both sides are reduced per
-    page id with a partial aggregation, so no side is ever joined whole.
-    """
-    return X.merge_latest(existing, X.latest_records(X.file_records(incoming_files)))
-
-
 def arrival_date(path_col: str = "path"):
-    """The arrival date encoded in the ``YYYY/MM/DD`` folders of a page file path."""
+    """The arrival date encoded in the ``YYYY/MM/DD`` folders of a page file path; null without a valid one."""
     found = F.regexp_extract(F.col(path_col), r"/(\d{4})/(\d{2})/(\d{2})/[^/]*/[^/]*$", 0)
-    return F.to_date(F.substring(found, 2, 10), "yyyy/MM/dd")
+    return F.try_to_date(F.substring(found, 2, 10), "yyyy/MM/dd")
 
 
 def spell_records_merge(spark: SparkSession, folder: str,
@@ -133,20 +123,24 @@ def spell_records_merge(spark: SparkSession, folder: str,
     """Incremental load: the records table as of ``cutoff``, then the newer arrivals merged in.
 
     Files whose arrival folder is before ``cutoff`` build the stored table; all
-    later files are merged into it in place, twice, to show the merge is
-    idempotent. The stored table's versions live under one folder: a merge
-    writes a new version and never rewrites the one it reads.
+    others, those without a valid arrival date included, are merged into it.
+    A merge stores only the records that are newer than the table's, and
+    reading the table keeps the record of each page's newest file.
     """
     files = page_files(spark, folder)
-    before = arrival_date("path") < F.lit(cutoff)
-    base = new_work_dir(spark, "records_merge")
-    table = build_records_table(files.where(F.coalesce(before, F.lit(False))), f"{base}/v0")
-    batch = files.where(~F.coalesce(before, F.lit(False)))
-    for version in (1, 2):
-        merged = merge_records(table, batch)
-        write_results(merged, f"{base}/v{version}", mode="errorifexists")
-        table = read_table(spark, f"{base}/v{version}", RECORDS_TABLE_SCHEMA)
-    return table
+    early = F.coalesce(arrival_date("path") < F.lit(cutoff), F.lit(False))
+    table = stored_records(spark, new_work_dir(spark, "records_merge"))
+    table.commit(0, X.latest_records(X.file_records(files.where(early))))
+    merge_records(table, 1, files.where(~early))
+    return table.read()
+
+
+def merge_records(table: KeyedTable, number: int, files: DataFrame) -> None:
+    """Merge number ``number`` into a stored records table: writes the records that change it, once."""
+    newest = X.latest_records(X.file_records(files))
+    known = table.read().select("page_id", F.struct("modified_at", "source_path").alias("known"))
+    newer = F.col("known").isNull() | (F.struct("modified_at", "source_path") > F.col("known"))
+    table.commit(number, newest.join(known, "page_id", "left").where(newer).drop("known"))
 
 
 # The reasons a page file cannot give a proper record, in the order checked.
@@ -269,9 +263,11 @@ def duplicate_page_content(spark: SparkSession, folder: str) -> DataFrame:
     """Page ids whose newest files hold identical, non-empty bytes.
 
     The newest file per page id is picked by a partial aggregation; pages are
-    then grouped by content digest. A digest shared by a huge share of pages is
-    split by adaptive skew-join handling when the groups are joined back.
+    then grouped by content digest. The groups are checkpointed before they are
+    joined back, so both sides of the join are plain shuffles and adaptive
+    execution can split a digest that a huge share of pages has.
     """
+    shared_dir(spark)
     files = S.numeric_files(page_files(spark, folder))
     latest = (files.groupBy("page_id")
               .agg(F.max(F.struct("modified_at", "path", "length", content_hash().alias("h"))).alias("b"))
@@ -279,7 +275,7 @@ def duplicate_page_content(spark: SparkSession, folder: str) -> DataFrame:
               .where(F.col("length") > 0))
     groups = (latest.groupBy("h").agg(F.min("page_id").alias("group_id"),
                                       F.count(F.lit(1)).alias("group_size"))
-              .where(F.col("group_size") >= 2))
+              .where(F.col("group_size") >= 2)).checkpoint()
     return latest.join(groups, "h").select("page_id", "group_id", "group_size")
 
 

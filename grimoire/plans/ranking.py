@@ -9,7 +9,7 @@ from grimoire.operators import extract as X
 from grimoire.operators import graph as G
 from grimoire.plans.extraction import page_files, records
 from grimoire.plans.tables import load
-from grimoire.session import new_work_dir
+from grimoire.session import new_work_dir, shared_dir
 from grimoire.sources.files import numeric_files
 from grimoire.sources.tables import write_results
 
@@ -164,7 +164,7 @@ def approx_top_link_targets(spark: SparkSession, folder: str, k: int = 20) -> Da
     which is less than building and merging a frequency sketch, and the bound
     on the count error is then zero.
     """
-    counts = G.in_degree(link_edges(spark, folder)).select("dst", F.col("in_degree").alias("links"))
+    counts = link_edges(spark, folder).groupBy("dst").agg(F.count(F.lit(1)).alias("links"))
     top = counts.orderBy(F.col("links").desc(), F.col("dst").asc()).limit(k)
     w = Window.orderBy(F.col("links").desc(), F.col("dst").asc())
     return top.select(F.row_number().over(w).cast("int").alias("position"), "dst", "links")
@@ -189,9 +189,10 @@ def anchor_text_index(spark: SparkSession, folder: str) -> DataFrame:
     ``target_name`` is the spell name of the target's record (null for a blank
     page or a page without a file); ``name_match`` compares it with the text.
     """
+    shared_dir(spark)
     texts = G.anchor_texts(links(spark, folder))
     recs = records(spark, folder, keep_flag=True).select(
-        F.col("page_id").alias("dst"), F.when(~F.col("is_blank"), F.col("name")).alias("target_name"))
+        F.col("page_id").alias("dst"), F.when(~F.col("is_blank"), F.col("name")).alias("target_name")).checkpoint()
     return (texts.join(recs, "dst", "left")
             .select("dst", "anchor", "links", "sources", "target_name",
                     (F.col("anchor") == F.col("target_name")).alias("name_match")))

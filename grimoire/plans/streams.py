@@ -34,15 +34,17 @@ def saved_search_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
 def crawl_log_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The fetch log with redelivered lines dropped."""
     base = new_work_dir(spark, "fetches")
-    SC.run_dedup_stream(stream(spark, folder, "crawl_log"), f"{base}/fetches", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/fetches")
+    log = stream(spark, folder, "crawl_log")
+    SC.run_dedup_stream(log, f"{base}/fetches", f"{base}/checkpoint")
+    return SC.FetchTable(spark, f"{base}/fetches", log.schema).read()
 
 
 def crawl_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Fetches whose log line came more than an hour late."""
     base = new_work_dir(spark, "late_fetches")
-    SC.run_late_stream(stream(spark, folder, "crawl_log"), f"{base}/late", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/late")
+    log = stream(spark, folder, "crawl_log")
+    SC.run_late_stream(log, f"{base}/late", f"{base}/checkpoint")
+    return SC.FetchTable(spark, f"{base}/late", SC.late_fetches(log).schema).read()
 
 
 def crawl_latest_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from grimoire.functions.text import utc_date
 from grimoire.operators import crawl as C
-from grimoire.streaming.sinks import KeyedTable, run_available, upsert_into
+from grimoire.sources import fs
+from grimoire.streaming.sinks import BATCH, KeyedTable, run_available
 
 LATEST_STATUS_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -29,81 +34,119 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-def dedup_stream(log: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Drops redelivered log lines from a stream.
+FETCH_DAY = "fetch_day"
 
-    By default every fetch id seen is kept in the state store (RocksDB keeps it
-    on disk), which is exact for any redelivery delay. With ``horizon`` (for
-    example ``"48 hours"``) the state is bounded instead: a fetch id is
-    forgotten once the log time has moved ``horizon`` past its line, and lines
-    older than that are dropped.
-    """
-    if horizon is None:
-        return log.dropDuplicates(["fetch_id"])
-    return log.withWatermark("logged_at", horizon).dropDuplicatesWithinWatermark(["fetch_id"])
 
+class FetchTable:
+    """Every fetch once: a folder per micro-batch, partitioned by the day of the fetch.
+
+    A redelivered log line repeats the whole row, so its copy can only lie in
+    the partition of the same day. A micro-batch is compared with the days it
+    touches, however late its lines arrive, and no fetch id stays in streaming
+    state. A replayed micro-batch finds its folder complete and returns it.
+    """
 
-def run_dedup_stream(log: DataFrame, out_path: str, checkpoint: str, horizon: str | None = None) -> StreamingQuery:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+
+    def _complete(self) -> dict[int, str]:
+        found = {}
+        for name in fs.child_dirs(self.spark, self.path):
+            number = name.removeprefix("batch=").split("-", 1)[0]
+            if number.isdigit() and fs.is_complete(self.spark, f"{self.path}/{name}"):
+                found[int(number)] = f"{self.path}/{name}"
+        return found
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        stored = T.StructType([*self.schema.fields, T.StructField(FETCH_DAY, T.DateType())])
+        if not folders:
+            return self.spark.createDataFrame([], stored)
+        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
+
+    def read(self) -> DataFrame:
+        return self._rows(list(self._complete().values())).select(*self.schema.fieldNames())
+
+    def add(self, batch_id: int, lines: DataFrame) -> DataFrame:
+        """Store the fetches of a micro-batch that no earlier one brought, and return them."""
+        folders = self._complete()
+        if batch_id not in folders:
+            once = lines.select(*self.schema.fieldNames()).dropDuplicates(["fetch_id"]).withColumn(FETCH_DAY, utc_date("fetched_at"))
+            days = [row[0] for row in lines.select(utc_date("fetched_at")).distinct().collect()]
+            known = self._rows([folder for batch, folder in folders.items() if batch < batch_id])
+            known = known.where(F.col(FETCH_DAY).isin(days)).select(FETCH_DAY, "fetch_id")
+            folders[batch_id] = f"{self.path}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+            once.join(known, [FETCH_DAY, "fetch_id"], "left_anti").write.partitionBy(FETCH_DAY).parquet(folders[batch_id])
+        return self._rows([folders[batch_id]])
+
+
+def run_dedup_stream(log: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Appends each fetch attempt once to a Parquet table."""
-    writer = (dedup_stream(log, horizon).writeStream.format("parquet")
-              .option("path", out_path).outputMode("append"))
-    return run_available(writer, checkpoint)
+    table = FetchTable(log.sparkSession, out_path, log.schema)
+    return run_available(log.writeStream.foreachBatch(lambda lines, batch: table.add(batch, lines)), checkpoint)
+
+
+def late_fetches(log: DataFrame, delay_s: int = 3600) -> DataFrame:
+    """Log lines of fetches that were logged more than ``delay_s`` after they happened."""
+    return log.where(C.is_late(delay_s)).select(
+        "fetch_id", "page_id", "fetched_at", "logged_at", C.delay_seconds().alias("delay_seconds"))
 
 
 def run_late_stream(log: DataFrame, out_path: str, checkpoint: str, delay_s: int = 3600) -> StreamingQuery:
-    """Side table of late fetches: logged more than ``delay_s`` after they happened.
+    """Side table of late fetches, each once."""
+    return run_dedup_stream(late_fetches(log, delay_s), out_path, checkpoint)
 
-    The filter runs first, so the deduplication state holds late fetches only.
-    """
-    late = log.where(C.is_late(delay_s)).select("fetch_id", "page_id", "fetched_at", "logged_at")
-    out = late.dropDuplicates(["fetch_id"]).select(
-        "fetch_id", "page_id", "fetched_at", "logged_at", C.delay_seconds().alias("delay_seconds"))
-    writer = out.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return run_available(writer, checkpoint)
+
+def _summed(keys: list[str], latest: list[str], counts: list[str]):
+    """A pick for keyed tables whose batches add to earlier ones: sums of ``counts``, the greatest ``latest``."""
+    def pick(rows: DataFrame) -> DataFrame:
+        newest = [F.max(F.struct(*latest)).alias("newest")] if latest else []
+        rows = rows.groupBy(*keys).agg(*newest, *(F.sum(name).alias(name) for name in counts), F.max(BATCH).alias(BATCH))
+        return rows.select(*keys, *(F.col(f"newest.{name}").alias(name) for name in latest), *counts, BATCH)
+    return pick
 
 
 def status_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, LATEST_STATUS_SCHEMA, ["page_id"])
+    pick = _summed(["page_id"], ["fetched_at", "fetch_id", "status"], ["attempts", "failures"])
+    return KeyedTable(spark, path, LATEST_STATUS_SCHEMA, ["page_id"], pick)
+
+
+def _run_counted(log: DataFrame, count, table: KeyedTable, fetches: str, checkpoint: str) -> StreamingQuery:
+    """Adds ``count`` of every micro-batch's new fetches to ``table``."""
+    seen = FetchTable(log.sparkSession, fetches, log.schema)
+
+    def handle(lines: DataFrame, batch: int) -> None:
+        table.commit(batch, count(seen.add(batch, lines)))
+
+    return run_available(log.writeStream.foreachBatch(handle), checkpoint)
 
 
 def run_latest_status_stream(log: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Keeps per page the outcome of its newest fetch and its attempt counts.
 
-    Fetches are deduplicated, then aggregated per page in the state store; each
-    micro-batch emits the pages it changed, which replace their stored rows.
-    The newest fetch is a ``max`` over ``(fetched_at, fetch_id)``, so arrival
-    order does not matter.
+    Each micro-batch stores the sums of its new fetches per page; reading adds
+    them up and takes the greatest ``(fetched_at, fetch_id)``, so neither arrival
+    order nor the split into batches matters.
     """
-    spark = log.sparkSession
-    per_page = (dedup_stream(log).groupBy("page_id").agg(*C.status_aggregates())
-                .select(*C.status_columns()))
-    writer = (per_page.writeStream.outputMode("update")
-              .foreachBatch(upsert_into(status_table(spark, table_path))))
-    return run_available(writer, checkpoint)
+    table = status_table(log.sparkSession, table_path)
+    return _run_counted(log, C.latest_status, table, f"{table_path}/fetches", checkpoint)
 
 
 def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, HOURLY_SCHEMA, ["window_end"])
+    counts = ["attempts", "ok", "not_found", "failed", "bytes"]
+    return KeyedTable(spark, path, HOURLY_SCHEMA, ["window_start", "window_end"], _summed(["window_start", "window_end"], [], counts))
 
 
 def run_hourly_stream(log: DataFrame, table_path: str, checkpoint: str, allowance_hours: int = 2,
                       hours: int = 1) -> StreamingQuery:
     """Hourly fetch counts, accepting log lines up to ``allowance_hours`` after a window ends.
 
-    Whether a line counts is decided by its own times (logged before its
-    window's end plus the allowance), so the table does not depend on how the
-    log is split into micro-batches. The watermark on the window end trails
-    the newest window by the allowance plus one window, which bounds the state
-    (windows and fetch ids are evicted behind it) while never dropping a line
-    that counts, as long as the log arrives in the order it was written.
+    Whether a line counts is decided by its own times, never by when it
+    arrives, and each micro-batch adds the counts of its new fetches. So the
+    table is the same for any arrival order, batch split, restart or replay.
     """
-    spark = log.sparkSession
-    delay = f"{(allowance_hours + hours) * 3600} seconds"
-    counted = (log.withColumn("window_end", C.window_end("fetched_at", hours))
-               .where(C.in_allowance(allowance_hours))
-               .withWatermark("window_end", delay)
-               .dropDuplicatesWithinWatermark(["fetch_id"]))
-    per_window = counted.groupBy("window_end").agg(*C.window_aggregates()).select(*C.window_columns(hours))
-    writer = (per_window.writeStream.outputMode("update")
-              .foreachBatch(upsert_into(hourly_table(spark, table_path))))
-    return run_available(writer, checkpoint)
+    accepted = log.withColumn("window_end", C.window_end("fetched_at", hours)).where(C.in_allowance(allowance_hours))
+
+    def count(fetches: DataFrame) -> DataFrame:
+        return fetches.groupBy("window_end").agg(*C.window_aggregates()).select(*C.window_columns(hours))
+
+    return _run_counted(accepted, count, hourly_table(log.sparkSession, table_path), f"{table_path}/fetches", checkpoint)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import os
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,3 +217,37 @@ def test_anchor_texts_trim_count_and_skip_empty(spark):
     df = spark.createDataFrame(links, "src_id bigint, dst_id bigint, anchor string")
     got = sorted(tuple(r) for r in G.anchor_texts(df).collect())
     assert got == sorted([(2, "see also", 4, 2), (2, long_text.strip(), 1, 1), (2, "Pale Ward", 1, 1)])
+
+
+def test_adjacency_rows_keep_small_sources_whole(spark):
+    links = [(1, d) for d in range(100)] + [(s, d) for s in range(2, 40) for d in range(3)]
+    rows = G.adjacency_rows(spark.createDataFrame(links, "src_id bigint, dst_id bigint"), max_targets=10).collect()
+    assert sum(r["id"] == "1" for r in rows) > 1
+    assert sorted(int(r["id"]) for r in rows if r["id"] != "1") == list(range(2, 40))
+
+
+def test_trace_resumes_after_a_write_that_was_cut_off(spark, tmp_path):
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 3)], "src bigint, dst bigint")
+    path = str(tmp_path / "trace")
+    G.pagerank_trace(G.edge_vertices(edges), edges, path, iterations=2)
+    os.makedirs(f"{path}/003-cut/_temporary/0")
+    rounds = G.pagerank_trace(G.edge_vertices(edges), edges, path, iterations=5).collect()
+    assert sorted(r["iteration"] for r in rounds) == sorted([1, 2, 3, 4, 5] * 3)
+
+
+def test_hub_source_is_split_in_the_contributions_join(spark):
+    """Four fifths of all edges leave one source; no task may read them all."""
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        edges = spark.range(0, 100_000, numPartitions=8).selectExpr("if(id % 5 = 0, id, 7) as src", "id as dst")
+        sent = G.contributions(edges, G.init_ranks(G.edge_vertices(edges)))
+        assert sent.count() == 100_000
+        sent.collect()
+        assert "skew=true" in sent._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in old.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -199,3 +199,9 @@ def test_records_do_not_depend_on_partitioning(spark, folder):
     assert rows(build_records(files.repartition(7)), *cols) == one
     assert rows(build_records(files.repartition(3, "length")), *cols) == one
     assert len({r[0] for r in one}) == len(one)
+
+
+def test_merge_accepts_paths_without_a_valid_date(spark):
+    paths = ["file:/data/2026/02/31/f1/5", "file:/data/undated/6", "file:/data/2026/03/01/f1/7", "a/2026/05/01/f/8"]
+    dates = spark.createDataFrame([(p,) for p in paths], "path string").select(E.arrival_date().alias("d")).collect()
+    assert [str(r.d) for r in dates] == ["None", "None", "2026-03-01", "2026-05-01"]

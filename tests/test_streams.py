@@ -225,3 +225,20 @@ def test_records_stream_compacts_while_running(spark, sf001, tmp_path):
     assert len(os.listdir(os.path.join(out, "base"))) == 3
     want = E.spell_records_build(spark, sf001)
     assert rows(SR.records_table(spark, out).read(), *want.columns) == rows(want, *want.columns)
+
+
+def test_fetch_log_newest_first(spark, sf001, tmp_path):
+    """Files arriving newest first, with a stop between them, give the batch results."""
+    incoming = str(tmp_path / "incoming")
+    for jobs in (range(4, 1, -1), range(1, -1, -1)):
+        for at in jobs:
+            split_table(f"{sf001}/crawl_log.parquet", incoming, 5, at, at + 1)
+            log = stream_files(spark, incoming, SCHEMAS["crawl_log"], files_per_batch=1)
+            SC.run_hourly_stream(log, str(tmp_path / "hourly"), str(tmp_path / "c1"))
+            SC.run_dedup_stream(log, str(tmp_path / "fetches"), str(tmp_path / "c2"))
+    want = C.hourly_windows(load(spark, sf001, "crawl_log"))
+    assert rows(SC.hourly_table(spark, str(tmp_path / "hourly")).read(), *want.columns) == rows(want, *want.columns)
+    fetches = SC.FetchTable(spark, str(tmp_path / "fetches"), SCHEMAS["crawl_log"])
+    assert rows(fetches.read(), "fetch_id", "fetched_at") == rows(C.dedup_fetches(load(spark, sf001, "crawl_log")), "fetch_id", "fetched_at")
+    before = fetches.read().count()
+    assert fetches.add(0, load(spark, sf001, "crawl_log")).count() < before == fetches.read().count()
