@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grimoire.llm.textarrays import LETTER_BYTES, Block, blocks
-from grimoire.session import shared_dir
 
 #: A model learns from at most this many labelled documents, chosen by hash.
 TRAINING_DOCUMENTS = 10_000
