@@ -6,10 +6,11 @@ stream jobs reuse the same column expressions, so batch and stream agree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grimoire.functions.text import utc_date
+from grimoire.operators.runs import time_bucket, with_running_count
 
 HOUR_MICROS = 3_600_000_000
 
@@ -137,3 +138,72 @@ def agent_daily_status(fetches: DataFrame) -> DataFrame:
                  F.count(F.when(is_failure(status, False), 1)).alias("failures"),
                  F.avg("elapsed_ms").alias("mean_elapsed_ms"),
                  F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes")))
+
+
+def outages(fetches: DataFrame, min_fetches: int = 2, bucket_seconds: int = 600) -> DataFrame:
+    """Times when the site was down: runs of at least ``min_fetches`` neighbouring failed fetches of any pages.
+
+    ``fetches`` holds one row per attempt, ordered by ``fetched_at, fetch_id``. A
+    timeout or a status of 500 and above is a failure; any other status shows
+    that the site answered. All failures between two answers have the same
+    number of answers before them, and so has the answer that ends them, so one
+    aggregation by that number gives the runs. No task sorts more than the
+    fetches of ``bucket_seconds``.
+    """
+    answered = ~(F.col("status").isNull() | (F.col("status") >= 500))
+    rows = fetches.select("fetch_id", "page_id", "fetched_at", answered.alias("answered"),
+                          time_bucket("fetched_at", bucket_seconds).alias("bucket"))
+    counted = with_running_count(rows, "answered", ["fetched_at", "fetch_id"], "bucket")
+    run = F.col("running") - F.col("answered").cast("long")
+    failed = ~F.col("answered")
+    per_page = counted.groupBy(run.alias("run"), F.when(failed, F.col("page_id")).alias("page_id")).agg(
+        F.min(F.when(failed, F.struct("fetched_at", "fetch_id"))).alias("first"),
+        F.max(F.when(failed, F.col("fetched_at"))).alias("last"),
+        F.min(F.when(~failed, F.col("fetched_at"))).alias("ended_at"),
+        F.count_if(failed).alias("fetches"))
+    return (per_page.groupBy("run")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last_failed_at"),
+                 F.min("ended_at").alias("ended_at"), F.sum("fetches").alias("fetches"),
+                 F.count("page_id").alias("pages"))
+            .where(F.col("fetches") >= min_fetches)
+            .select(F.col("first.fetch_id").alias("first_fetch_id"), F.col("first.fetched_at").alias("started_at"),
+                    "last_failed_at", "ended_at", "fetches", "pages"))
+
+
+def retry_outcomes(fetches: DataFrame, within_hours: int = 24) -> DataFrame:
+    """Per crawler version: failed fetches, how many a later success recovered, and successes that did so.
+
+    A failed fetch (timeout, 429, 500 and above) is recovered by the page's
+    earliest later fetch with status 200, by any version, at most
+    ``within_hours`` after it; ties go to the smallest fetch id. A page's
+    fetches are split into spans of that length. The first success of a span is
+    also put at the end of the span before, so each span finds its recoveries
+    alone and a page that is fetched all the time is not one task's work.
+    """
+    span = within_hours * 3600
+    times = F.unix_micros("fetched_at").alias("at")
+    success = F.when(F.col("status") == 200, F.struct("at", "fetch_id", "agent")).alias("success")
+    rows = (fetches.select("*", times, time_bucket("fetched_at", span).alias("span"))
+            .select("page_id", "span", "at", "agent", is_failure(F.col("status"), False).alias("failed"), success))
+    rows = rows.where(F.col("failed") | F.col("success").isNotNull())
+    firsts = rows.groupBy("page_id", "span").agg(F.min("success").alias("success")).where("success is not null")
+    firsts = firsts.select("page_id", (F.col("span") - 1).alias("span"), F.col("success.at").alias("at"),
+                           F.col("success.agent").alias("agent"), F.lit(False).alias("failed"), "success")
+    later = (Window.partitionBy("page_id", "span").orderBy(F.col("at").desc())
+             .rangeBetween(Window.unboundedPreceding, -1))
+    found = rows.unionByName(firsts).withColumn("next", F.min("success").over(later)).where("failed")
+    in_time = F.col("next.at") - F.col("at") <= F.lit(span * 1_000_000)
+    rescuer = F.when(in_time, F.struct(F.col("next.agent").alias("agent")))
+    found = found.select("agent", rescuer.alias("rescuer"))
+
+    def counts(agent: str, failures: Column, recovered: Column, rescues: Column) -> list[Column]:
+        return [F.col(agent).alias("agent"), failures.cast("long").alias("failures"),
+                recovered.cast("long").alias("recovered"), rescues.cast("long").alias("rescues")]
+
+    none, one = F.lit(0), F.lit(1)
+    parts = (fetches.select("agent").distinct().select(counts("agent", none, none, none))
+             .unionByName(found.select(counts("agent", one, F.col("rescuer").isNotNull(), none)))
+             .unionByName(found.where("rescuer is not null").select(counts("rescuer.agent", none, none, one))))
+    sums = parts.groupBy("agent").agg(*(F.sum(name).alias(name) for name in ("failures", "recovered", "rescues")))
+    share = F.when(F.col("failures") > 0, F.col("recovered") / F.col("failures"))
+    return sums.select("agent", "failures", "recovered", share.alias("recovered_share"), "rescues")

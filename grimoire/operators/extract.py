@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grimoire.functions.text import between, decode_utf8, remove_line_breaks
+from grimoire.operators.runs import time_bucket, with_previous, with_running_count
 from grimoire.sources.files import numeric_files
 
 
@@ -160,3 +161,54 @@ def merge_latest(existing: DataFrame, incoming: DataFrame, fields=SPELL_FIELDS)
     both = (existing.select(*cols).unionByName(incoming.select(*cols))
             .withColumnRenamed("source_path", "path"))
     return latest_records(both, fields).select(*cols)
+
+
+# Any labelled field: a label in bold, then its value up to the next tag or the end.
+LABELLED_FIELD = r"<[bB]>([^<]*)</b>([^<]*)"
+
+
+def page_fields(files: DataFrame) -> DataFrame:
+    """``page_id, position, label, value``: every labelled field of each page's newest file.
+
+    Labels are found by their form alone, so new ones appear by themselves.
+    Both texts stay as they are. Blank pages give no rows.
+    """
+    pages = numeric_files(files).select("page_id", "modified_at", "path",
+                                        remove_line_breaks(decode_utf8("content")).alias("html"))
+    labels, values = (F.regexp_extract_all("html", F.lit(LABELLED_FIELD), group) for group in (1, 2))
+    found = pages.select("page_id", "modified_at", "path", blank_flag(F.col("html")).alias("is_blank"),
+                         F.arrays_zip(labels.alias("label"), values.alias("value")).alias("fields"))
+    newest = latest_records(found, fields=(), extra=("is_blank", "fields")).where(~F.col("is_blank"))
+    return (newest.select("page_id", F.posexplode("fields").alias("at", "field"))
+            .select("page_id", (F.col("at") + 1).alias("position"), "field.label", "field.value"))
+
+
+def record_history(records: DataFrame, fields=SPELL_FIELDS, bucket_seconds: int = 86_400) -> DataFrame:
+    """Every version of each page's record with the time span in which it held.
+
+    ``records`` has one record per file with its ``path`` and ``modified_at``; it
+    is read several times, so it should be stored. Neighbouring files with equal
+    fields (null equals null) form one version, numbered from 1. ``valid_to`` is
+    the next version's ``valid_from``, null for the last; ``files`` counts the
+    version's files. No task sorts more of a page's files than those of
+    ``bucket_seconds``.
+    """
+    names = [f.name for f in fields]
+    order = ["modified_at", "path"]
+    rows = records.select("page_id", *order, F.struct(*names).alias("record"),
+                          time_bucket("modified_at", bucket_seconds).alias("bucket"))
+    rows = with_previous(rows, "record", order, "bucket", ["page_id"])
+    rows = rows.withColumn("is_new", ~F.col("record").eqNullSafe(F.col("previous"))).drop("previous")
+    rows = with_running_count(rows.checkpoint(), "is_new", order, "bucket", ["page_id"])
+    # A version's first file also ends the version before, so one aggregation gives both times.
+    version = F.col("running").cast("int")
+    roles = F.array(F.struct(version.alias("version"), F.lit(False).alias("ends")),
+                    F.struct(F.when(F.col("is_new"), version - 1).alias("version"), F.lit(True).alias("ends")))
+    placed = rows.select("page_id", *order, "record", F.explode(roles).alias("role")).where("role.version > 0")
+    ends = F.col("role.ends")
+    versions = placed.groupBy("page_id", F.col("role.version").alias("version")).agg(
+        F.min(F.when(~ends, F.struct(*order, "record"))).alias("first"),
+        F.min(F.when(ends, F.col("modified_at"))).alias("valid_to"),
+        F.count_if(~ends).alias("files"))
+    return versions.select("page_id", "version", *[F.col(f"first.record.{name}").alias(name) for name in names],
+                           F.col("first.modified_at").alias("valid_from"), "valid_to", "files")

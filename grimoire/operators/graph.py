@@ -19,6 +19,7 @@ buckets so no task holds all their edges.
 from __future__ import annotations
 
 import math
+import threading
 import uuid
 
 from pyspark import StorageLevel
@@ -227,22 +228,31 @@ class PreparedEdges:
                 F.col("id").alias("src"), *salt, F.col("id").alias("dst"), F.lit(0.0).alias("w"),
                 F.lit(1.0).alias("t")))
         self.pairs = weighted.repartition(self.partitions, *self.keys).persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept = [pairs, deg] + ([hot] if self.hot_count else [])
+        self.pairs.count()
+        for df in (pairs, deg):
+            df.unpersist()
+        self._kept = [hot] if self.hot_count else []
 
-    def contributions(self, ranks: DataFrame, d: float) -> DataFrame:
-        """``id, amount`` messages of one round from ``ranks``.
+    def with_ranks(self, ranks: DataFrame) -> DataFrame:
+        """The pairs with their sources' ``rank``.
 
         The ranks are the hash side of a shuffled hash join: a task holds the
         ranks of its own sources and streams its pairs, never sorting them.
-        When the layout holds the vertices, each vertex's self-row (``t = 1``)
-        carries its teleport share ``1 - d``, so the round needs no union.
         """
         if self.salts is not None:
             keyed = ranks.join(self.salts, "id", "left").select(
                 F.col("id").alias("src"), F.coalesce(F.col("salt"), F.lit(0)).alias("salt"), "rank")
         else:
             keyed = ranks.select(F.col("id").alias("src"), "rank")
-        return self.pairs.join(keyed.hint("shuffle_hash"), self.keys).select(
+        return self.pairs.join(keyed.hint("shuffle_hash"), self.keys)
+
+    def contributions(self, ranks: DataFrame, d: float) -> DataFrame:
+        """``id, amount`` messages of one round from ``ranks``.
+
+        When the layout holds the vertices, each vertex's self-row (``t = 1``)
+        carries its teleport share ``1 - d``, so the round needs no union.
+        """
+        return self.with_ranks(ranks).select(
             F.col("dst").alias("id"),
             (F.lit(d) * F.col("rank") * F.col("w") + F.lit(1.0 - d) * F.col("t")).alias("amount"))
 
@@ -258,19 +268,31 @@ class fixed_plan:
 
     The round loop is planned for co-partitioning: adaptive coalescing would
     change the partition count of the rank table and force a shuffle of it in
-    every round, and skew is already handled by the salt buckets.
+    every round, and skew is already handled by the salt buckets. Where blocks
+    of several threads overlap, the last one to end restores the setting.
     """
 
+    _lock = threading.Lock()
+    _blocks: dict[str, tuple[int, str]] = {}  # per session: blocks running, setting before the first
+
     def __init__(self, spark):
         self.spark = spark
+        self.session = spark._jsparkSession.sessionUUID()
 
     def __enter__(self):
-        self.before = self.spark.conf.get("spark.sql.adaptive.enabled")
-        self.spark.conf.set("spark.sql.adaptive.enabled", "false")
+        with self._lock:
+            running, before = self._blocks.get(self.session, (0, self.spark.conf.get("spark.sql.adaptive.enabled")))
+            self._blocks[self.session] = running + 1, before
+            self.spark.conf.set("spark.sql.adaptive.enabled", "false")
         return self
 
     def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.adaptive.enabled", self.before)
+        with self._lock:
+            running, before = self._blocks.pop(self.session)
+            if running > 1:
+                self._blocks[self.session] = running - 1, before
+            else:
+                self.spark.conf.set("spark.sql.adaptive.enabled", before)
         return False
 
 
@@ -368,3 +390,26 @@ def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
     top = ranks.orderBy(F.col("rank").desc(), F.col("id").asc()).limit(k)
     w = Window.orderBy(F.col("rank").desc(), F.col("id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("position"), "id", "rank")
+
+
+def link_depth(vertices: DataFrame, edges: DataFrame, start: int) -> DataFrame:
+    """``id, depth``: the fewest edges from ``start`` to each vertex, null where no path leads.
+
+    Each round passes depths one edge further over the layout that PageRank
+    uses, hub sources split, with one shuffle. Its self-rows keep the depths found
+    before. The search ends with the first round that reaches no further vertex.
+    """
+    shared_dir(edges.sparkSession)
+    with fixed_plan(edges.sparkSession):
+        prepared = PreparedEdges(edges, vertices)
+        try:
+            depths = vertices.select("id", F.when(F.col("id") == start, 0).alias("rank"))
+            before, reached = -1, 0
+            while reached != before:
+                steps = F.when(F.col("t") == 1, 0).otherwise(1)
+                depths = prepared.with_ranks(depths).groupBy(F.col("dst").alias("id")).agg(
+                    F.min(F.col("rank") + steps).alias("rank")).checkpoint()
+                before, reached = reached, depths.agg(F.count("rank")).first()[0]
+        finally:
+            prepared.release()
+    return depths.withColumnRenamed("rank", "depth")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grimoire.functions.text import class_level
@@ -149,43 +149,44 @@ def saved_search_match(levels: Column, components: Column, is_blank: Column,
     return ~F.coalesce(is_blank, F.lit(False)) & comp_ok & levels_ok & class_ok
 
 
-def match_saved_searches(records: DataFrame, searches: DataFrame, broadcast_limit: int = 10_000) -> DataFrame:
+def match_saved_searches(records: DataFrame, searches: DataFrame, salts: int = 32) -> DataFrame:
     """Every (saved search, record) pair that matches: ``search_id`` plus the record.
 
-    A search is a set of conditions, not a key, but most fix the components.
-    So the join is a broadcast hash join on a probe key: each record offers
-    two, its own components and "any components", and each search has one, its
-    components or "any". A record thus meets only the searches with its own
-    components or none, and the records are read once; the rest of the
-    conditions are checked on those pairs. The search table is broadcast after
-    its row count is checked; beyond ``broadcast_limit`` rows it is split into
-    chunks of at most about that size, each broadcast in turn over records
-    checkpointed once (a stream's records are read per chunk), so no task
-    holds more than ``broadcast_limit`` searches.
+    A search is a set of conditions, not a key, but most fix the components. So
+    the join is on a probe key: each record offers two, its own components and
+    "any components", and each search has one, its components or "any". A record
+    thus meets only the searches with its own components or none; the rest of
+    the conditions are checked on those pairs. Spark broadcasts a small search
+    table. A large one is shuffled, and since many records share a key, each
+    key is spread over ``salts`` parts that all hold its searches.
     ``records`` needs ``is_blank``.
     """
     s = searches.select(F.col("search_id"), F.col("class_name").alias("s_class"),
                         F.col("components").alias("s_components"), F.col("levels").alias("s_levels"),
                         F.col("components").isNull().alias("_any"),
-                        F.coalesce(F.col("components"), F.lit("")).alias("_key"))
-    n = s.count()
-    chunks = max(1, -(-n // broadcast_limit))
-    if chunks > 1 and not records.isStreaming:
-        records = records.checkpoint()
+                        F.coalesce(F.col("components"), F.lit("")).alias("_key"),
+                        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
     keys = F.array(F.struct(F.lit(False).alias("any"), F.col("components").alias("key")),
                    F.struct(F.lit(True).alias("any"), F.lit("").alias("key")))
-    probes = records.select("*", F.explode(keys).alias("_probe")).select(
+    salt = F.pmod(F.xxhash64("page_id"), F.lit(salts)).cast("int")
+    probes = records.select("*", salt.alias("_salt"), F.explode(keys).alias("_probe")).select(
         "*", F.col("_probe.any").alias("_any"), F.col("_probe.key").alias("_key")).drop("_probe")
     cond = saved_search_match(F.col("levels"), F.col("components"), F.col("is_blank"),
                               F.col("s_class"), F.col("s_components"), F.col("s_levels"))
-    parts = []
-    for i in range(chunks):
-        part = s if chunks == 1 else s.where(F.pmod(F.xxhash64("search_id"), F.lit(chunks)) == i)
-        parts.append(probes.join(F.broadcast(part), ["_any", "_key"], "inner").where(cond))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop("_any", "_key", "s_class", "s_components", "s_levels")
+    found = probes.join(s, ["_any", "_key", "_salt"]).where(cond)
+    return found.drop("_any", "_key", "_salt", "s_class", "s_components", "s_levels")
+
+
+def top_matches(matches: DataFrame, ranks: DataFrame, k: int = 10) -> DataFrame:
+    """Each search's ``k`` best pages by rank: ``search_id, position, page_id, name, rank``.
+
+    Ties go to the smaller page id and pages without a rank come last. Every
+    task keeps at most ``k`` rows of a search before they are shuffled.
+    """
+    ranked = matches.join(ranks.select(F.col("id").alias("page_id"), "rank"), "page_id", "left")
+    order = Window.partitionBy("search_id").orderBy(F.col("rank").desc_nulls_last(), "page_id")
+    return (ranked.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+            .select("search_id", "position", "page_id", "name", "rank"))
 
 
 # One entry of a level list: a class name, spaces, then the level's digits.
@@ -206,3 +207,16 @@ def class_index(records: DataFrame, levels: str = "levels", key: str = "page_id"
     return (entries.select(key, (F.col("pos") + 1).cast("int").alias("position"), cls.alias("class"),
                            F.regexp_extract(entry, CLASS_ENTRY, 2).try_cast("int").alias("level"))
             .where(F.col("class") != ""))
+
+
+def class_level_search(records: DataFrame, cls: str = ARCANE_CLASS, lowest: int = 1, highest: int = 4) -> DataFrame:
+    """Spells that ``cls`` learns at the given levels: ``page_id, name, level``.
+
+    Every entry of the level list is read as a whole class name and a whole
+    number; ``level`` is the lowest one in the range. No shuffle.
+    """
+    entries = F.transform(F.split("levels", ","), lambda entry: F.trim(entry))
+    own = F.filter(entries, lambda entry: F.regexp_extract(entry, CLASS_ENTRY, 1) == cls)
+    levels = F.transform(own, lambda entry: F.regexp_extract(entry, CLASS_ENTRY, 2).try_cast("int"))
+    level = F.array_min(F.filter(levels, lambda n: n.between(lowest, highest)))
+    return records.select("page_id", "name", level.alias("level")).where(F.col("level").isNotNull())

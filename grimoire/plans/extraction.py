@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from grimoire.functions.text import decode_utf8, has_between, remove_line_breaks, utc_date
 from grimoire.operators import extract as X
+from grimoire.operators import words as W
 from grimoire.plans.tables import load
 from grimoire.session import new_work_dir, shared_dir
 from grimoire.sources import files as S
@@ -291,3 +292,32 @@ def page_size_quantiles(spark: SparkSession, folder: str,
             .select(F.col("z.p").alias("p"), F.col("z.bytes").cast("bigint").alias("bytes"),
                     F.col("files").cast("bigint").alias("files")))
 
+
+def spell_record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch job: every version of each page's record with its time span, stored.
+
+    The rows without ``valid_to`` are the current records; a time between
+    ``valid_from`` and ``valid_to`` asks for a past state.
+    """
+    shared_dir(spark)
+    per_file = X.file_records(page_files(spark, folder)).checkpoint()
+    out = write_results(X.record_history(per_file), new_work_dir(spark, "record_history"))
+    return spark.read.parquet(out)
+
+
+def page_fields_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch job: every labelled field of each spell page, stored one row per field."""
+    out = write_results(X.page_fields(page_files(spark, folder)), new_work_dir(spark, "page_fields"))
+    return spark.read.parquet(out)
+
+
+def description_word_index(spark: SparkSession, folder: str, marker: str = W.DESCRIPTION_START) -> DataFrame:
+    """Batch job: the word index of all spell descriptions, stored in order of words.
+
+    Each file holds a range of words in order, so a search for one word skips
+    all others by the files' own statistics.
+    """
+    shared_dir(spark)
+    index = W.word_index(W.page_words(page_files(spark, folder), marker).checkpoint()).checkpoint()
+    ordered = index.repartitionByRange("word", "page_id").sortWithinPartitions("word", "page_id")
+    return spark.read.parquet(write_results(ordered, new_work_dir(spark, "word_index")))

@@ -191,3 +191,37 @@ grouped AS (
          count(*) OVER (PARTITION BY content) AS group_size
   FROM latest WHERE octet_length(content) > 0)
 SELECT page_id, group_id, group_size::BIGINT AS group_size FROM grouped WHERE group_size >= 2"""
+
+SPELL_RECORD_HISTORY_SQL = f"""
+WITH {RECORDS_CTE},
+flagged AS (
+  SELECT *, lag(page_id) OVER w IS NULL OR (levels, name, components, resistant) IS DISTINCT FROM
+         lag((levels, name, components, resistant)) OVER w AS is_new
+  FROM file_records WINDOW w AS (PARTITION BY page_id ORDER BY modified_at, path)),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE is_new) OVER (PARTITION BY page_id ORDER BY modified_at, path
+                                                ROWS UNBOUNDED PRECEDING) AS version FROM flagged),
+starts AS (SELECT *, lead(modified_at) OVER (PARTITION BY page_id ORDER BY version) AS valid_to FROM numbered WHERE is_new)
+SELECT page_id, version::INTEGER AS version, levels, name, components, resistant, modified_at AS valid_from, valid_to,
+       (SELECT count(*) FROM numbered n WHERE n.page_id = s.page_id AND n.version = s.version)::BIGINT AS files
+FROM starts s"""
+
+PAGE_FIELDS_SQL = f"""
+WITH {PAGE_TEXT_CTE},
+newest AS (SELECT page_id, arg_max(html, (modified_at, path)) AS html FROM joined GROUP BY page_id),
+found AS (SELECT page_id, unnest(regexp_extract_all(html, '<[bB]>[^<]*</b>[^<]*')) AS field,
+                 generate_subscripts(regexp_extract_all(html, '<[bB]>[^<]*</b>[^<]*'), 1) AS position
+          FROM newest WHERE NOT ({_BLANK}))
+SELECT page_id, position::INTEGER AS position, regexp_extract(field, '^<[bB]>([^<]*)</b>', 1) AS label,
+       regexp_extract(field, '</b>([^<]*)$', 1) AS value
+FROM found"""
+
+DESCRIPTION_WORD_INDEX_SQL = f"""
+WITH {PAGE_TEXT_CTE},
+newest AS (SELECT page_id, translate(arg_max(html, (modified_at, path)), chr(13) || chr(10), '  ') AS html
+           FROM decoded GROUP BY page_id),
+descriptions AS (SELECT page_id, unnest(regexp_extract_all(html, '(?s)<div class=''desc''>(.*?)</div>', 1)) AS text FROM newest),
+words AS (SELECT page_id, lower(unnest(regexp_extract_all(regexp_replace(text, '<[^>]*>', ' ', 'g'),
+                                                          '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+'))) AS word FROM descriptions)
+SELECT word, page_id, count(*)::BIGINT AS occurrences, (count(*) OVER (PARTITION BY word))::BIGINT AS pages
+FROM words GROUP BY word, page_id"""

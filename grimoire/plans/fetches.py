@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grimoire.operators import crawl as C
 from grimoire.plans.tables import load
+from grimoire.session import new_work_dir, shared_dir
+from grimoire.sources.tables import write_results
 
 
 def fetch_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +28,19 @@ def crawl_status_by_agent(spark: SparkSession, folder: str) -> DataFrame:
     """
     cols = ("fetch_id", "agent", "status", "elapsed_ms", "bytes", "fetched_at")
     return C.agent_daily_status(C.dedup_fetches(fetch_log(spark, folder).select(*cols)))
+
+
+def site_outages(spark: SparkSession, folder: str, min_fetches: int = 2) -> DataFrame:
+    """Batch job: when the crawled site was down, one stored row per run of failed fetches."""
+    shared_dir(spark)
+    columns = ("fetch_id", "page_id", "status", "fetched_at")
+    fetches = C.dedup_fetches(fetch_log(spark, folder).select(*columns)).checkpoint()
+    out = write_results(C.outages(fetches, min_fetches), new_work_dir(spark, "site_outages"))
+    return spark.read.parquet(out)
+
+
+def fetch_retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawler version: failed fetches, those recovered within a day, and recoveries it made."""
+    shared_dir(spark)
+    columns = ("fetch_id", "page_id", "status", "fetched_at", "agent")
+    return C.retry_outcomes(C.dedup_fetches(fetch_log(spark, folder).select(*columns)).checkpoint())

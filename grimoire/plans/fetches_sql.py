@@ -14,3 +14,33 @@ SELECT agent, CAST(timezone('UTC', fetched_at) AS DATE) AS day,
        coalesce(sum(bytes), 0)::BIGINT AS bytes
 FROM fetches
 GROUP BY 1, 2"""
+
+
+SITE_OUTAGES_SQL = """
+WITH fetches AS (SELECT DISTINCT fetch_id, page_id, fetched_at, coalesce(status < 500, false) AS answered FROM crawl_log),
+counted AS (
+  SELECT *, count(*) FILTER (WHERE answered) OVER (ORDER BY fetched_at, fetch_id ROWS UNBOUNDED PRECEDING) AS answers
+  FROM fetches)
+SELECT arg_min(fetch_id, (fetched_at, fetch_id)) AS first_fetch_id, min(fetched_at) AS started_at,
+       max(fetched_at) AS last_failed_at,
+       (SELECT min(a.fetched_at) FROM counted a WHERE a.answered AND a.answers = c.answers + 1) AS ended_at,
+       count(*)::BIGINT AS fetches, count(DISTINCT page_id)::BIGINT AS pages
+FROM counted c WHERE NOT answered
+GROUP BY answers HAVING count(*) >= 2"""
+
+FETCH_RETRY_OUTCOMES_SQL = """
+WITH fetches AS (SELECT DISTINCT fetch_id, page_id, fetched_at, status, agent FROM crawl_log),
+failed AS (SELECT * FROM fetches WHERE status IS NULL OR status = 429 OR status >= 500),
+rescued AS (
+  SELECT f.fetch_id, any_value(f.agent) AS agent, arg_min(s.agent, (s.fetched_at, s.fetch_id)) AS rescuer
+  FROM failed f JOIN fetches s ON s.page_id = f.page_id AND s.status = 200
+   AND s.fetched_at > f.fetched_at AND s.fetched_at <= f.fetched_at + INTERVAL 24 HOURS
+  GROUP BY f.fetch_id),
+agents AS (
+  SELECT a.agent, (SELECT count(*) FROM failed f WHERE f.agent = a.agent) AS failures,
+         (SELECT count(*) FROM rescued r WHERE r.agent = a.agent) AS recovered,
+         (SELECT count(*) FROM rescued r WHERE r.rescuer = a.agent) AS rescues
+  FROM (SELECT DISTINCT agent FROM crawl_log) a)
+SELECT agent, failures::BIGINT AS failures, recovered::BIGINT AS recovered,
+       CASE WHEN failures > 0 THEN recovered::DOUBLE / failures END AS recovered_share, rescues::BIGINT AS rescues
+FROM agents"""

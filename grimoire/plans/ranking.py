@@ -196,3 +196,8 @@ def anchor_text_index(spark: SparkSession, folder: str) -> DataFrame:
     return (texts.join(recs, "dst", "left")
             .select("dst", "anchor", "links", "sources", "target_name",
                     (F.col("anchor") == F.col("target_name")).alias("name_match")))
+
+
+def link_depth(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
+    """Fewest clicks from the page ``start`` to every page; null for pages no path leads to."""
+    return G.link_depth(*graph(spark, folder), start)

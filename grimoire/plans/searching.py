@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from grimoire.functions.text import class_level as level_of
 from grimoire.operators import search as Q
 from grimoire.plans.extraction import build_records_table, page_files, records
+from grimoire.plans.ranking import pagerank
 from grimoire.plans.tables import load
-from grimoire.session import new_work_dir
-from grimoire.sources.tables import write_results
+from grimoire.session import new_work_dir, shared_dir
+from grimoire.sources.tables import read_table, write_results
 
 RECORD_COLUMNS = list(Q.RECORD_COLUMNS)
 
@@ -117,11 +118,26 @@ def search_matches(spark: SparkSession, folder: str) -> DataFrame:
     return Q.match_saved_searches(recs, saved_searches(spark, folder)).select("search_id", "page_id", "name")
 
 
+def write_per_search(results: DataFrame, path: str) -> DataFrame:
+    """Stores ``results`` with a folder per search and reads them back.
+
+    A search with very many results is written by several tasks.
+    """
+    ordered = results.repartitionByRange("search_id", "page_id")
+    write_results(ordered, path, partition_by=["search_id"])
+    return read_table(results.sparkSession, path, results.schema).select(results.columns)
+
+
 def saved_search_run(spark: SparkSession, folder: str) -> DataFrame:
     """Batch job: every saved search over the current records, matches written per search."""
-    out = new_work_dir(spark, "saved_search_run")
-    write_results(search_matches(spark, folder), out, partition_by=None)
-    return spark.read.parquet(out)
+    shared_dir(spark)
+    return write_per_search(search_matches(spark, folder).checkpoint(), new_work_dir(spark, "saved_search_run"))
+
+
+def saved_search_top_pages(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Batch job: each saved search's ``k`` best matching pages by PageRank, written per search."""
+    top = Q.top_matches(search_matches(spark, folder), pagerank(spark, folder), k).checkpoint()
+    return write_per_search(top, new_work_dir(spark, "saved_search_top_pages"))
 
 
 def search_match_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,3 +178,9 @@ def class_index(spark: SparkSession, folder: str) -> DataFrame:
     ``level`` replaces a substring scan of the raw list.
     """
     return Q.class_index(records(spark, folder))
+
+
+def class_level_search(spark: SparkSession, folder: str, cls: str = Q.ARCANE_CLASS,
+                       lowest: int = 1, highest: int = 4) -> DataFrame:
+    """Spells that ``cls`` learns at levels ``lowest`` to ``highest``, read as whole numbers."""
+    return Q.class_level_search(records(spark, folder), cls, lowest, highest)

@@ -8,6 +8,7 @@ whose first sorcerer/wizard level is 1 to 4.
 from __future__ import annotations
 
 from grimoire.plans.extraction_sql import RECORDS_CTE, class_level
+from grimoire.plans.ranking_sql import PAGERANK_SQL
 
 _ARCANE_LEVEL = class_level("levels", "'sorcerer/wizard'")
 _RECORD_COLUMNS = "page_id, levels, name, components, resistant"
@@ -94,3 +95,17 @@ SELECT page_id, position::INTEGER AS position,
        TRY_CAST(regexp_extract(entry, '(?s)^(.*[^ ]) +([0-9]+)\z', 2) AS INTEGER) AS level
 FROM entries
 WHERE regexp_extract(entry, '(?s)^(.*[^ ]) +([0-9]+)\z', 1) <> ''"""
+
+CLASS_LEVEL_SEARCH_SQL = f"""
+SELECT r.page_id, r.name, min(i.level)::INTEGER AS level
+FROM ({CLASS_INDEX_SQL}) i JOIN (WITH {RECORDS_CTE} SELECT page_id, name FROM records) r ON r.page_id = i.page_id
+WHERE i.class = 'sorcerer/wizard' AND i.level BETWEEN 1 AND 4
+GROUP BY r.page_id, r.name"""
+
+SAVED_SEARCH_TOP_PAGES_SQL = f"""
+WITH matches AS ({SAVED_SEARCH_MATCHES_SQL}), ranks AS ({PAGERANK_SQL}),
+placed AS (
+  SELECT m.search_id, m.page_id, m.name, r.rank,
+         row_number() OVER (PARTITION BY m.search_id ORDER BY r.rank DESC NULLS LAST, m.page_id) AS position
+  FROM matches m LEFT JOIN ranks r ON r.id = m.page_id)
+SELECT search_id, position::INTEGER AS position, page_id, name, rank FROM placed WHERE position <= 10"""

@@ -169,7 +169,7 @@ def test_quarantine_keeps_good_files_flowing(spark, folder, tmp_path):
     assert rows(stored, *cols) == rows(E.build_records_table(good, str(tmp_path / "expected")), *cols)
 
 
-def test_saved_search_chunks_match_like_one_broadcast(spark):
+def test_saved_searches_match_alike_broadcast_or_shuffled(spark):
     from grimoire.operators.search import match_saved_searches
 
     recs = [(1, " sorcerer/wizard 2, cleric 1", " V", False), (2, " sorcerer/wizard 10", " V, S", False),
@@ -184,10 +184,15 @@ def test_saved_search_chunks_match_like_one_broadcast(spark):
     want = sorted((s[0], r[0]) for s in searches for r in recs
                   if bf.search_matches(dict(zip(("page_id", "levels", "components", "is_blank"), r)),
                                        dict(zip(("search_id", "class_name", "components", "levels"), s))))
-    for limit in (10_000, 3, 1):
-        got = sorted((row["search_id"], row["page_id"])
-                     for row in match_saved_searches(rdf, sdf, broadcast_limit=limit).collect())
-        assert got == want, limit
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for threshold, salts in ((before, 32), ("-1", 32), ("-1", 3), ("-1", 1)):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            got = sorted((row["search_id"], row["page_id"])
+                         for row in match_saved_searches(rdf, sdf, salts=salts).collect())
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        assert got == want, (threshold, salts)
 
 
 def test_records_do_not_depend_on_partitioning(spark, folder):

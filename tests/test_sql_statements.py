@@ -61,6 +61,13 @@ CASES = [
     (S.search_match_counts, SS.SAVED_SEARCH_MATCH_COUNTS_SQL),
     (S.duplicate_spell_names, SS.DUPLICATE_SPELL_NAMES_SQL),
     (S.class_index, SS.CLASS_INDEX_SQL),
+    (S.class_level_search, SS.CLASS_LEVEL_SEARCH_SQL),
+    (S.saved_search_top_pages, SS.SAVED_SEARCH_TOP_PAGES_SQL),
+    (E.spell_record_history, XS.SPELL_RECORD_HISTORY_SQL),
+    (E.page_fields_build, XS.PAGE_FIELDS_SQL),
+    (E.description_word_index, XS.DESCRIPTION_WORD_INDEX_SQL),
+    (FE.site_outages, FES.SITE_OUTAGES_SQL),
+    (FE.fetch_retry_outcomes, FES.FETCH_RETRY_OUTCOMES_SQL),
     (FE.crawl_status_by_agent, FES.CRAWL_STATUS_BY_AGENT_SQL),
     (R.link_edges, RS.LINK_EDGES_SQL),
     (R.link_adjacency, RS.LINK_ADJACENCY_SQL),

@@ -177,12 +177,12 @@ def test_keyed_table_compacts_and_ignores_replays(spark, tmp_path):
     assert len(os.listdir(tmp_path / "t" / "base")) == 2
 
 
-def test_alerts_stream_with_searches_in_chunks(spark, sf001, tmp_path):
+def test_alerts_stream_with_shuffled_searches(spark, sf001, tmp_path):
     from grimoire.operators.search import match_saved_searches
 
     searches = load(spark, sf001, "saved_searches")
     files = stream_files(spark, f"{sf001}/page_files.parquet", SCHEMAS["page_files"])
-    alerts = match_saved_searches(SR.X.file_records(files, keep_flag=True), searches, broadcast_limit=10)
+    alerts = match_saved_searches(SR.X.file_records(files, keep_flag=True), searches.hint("shuffle_hash"), salts=3)
     out = str(tmp_path / "alerts")
     query = (alerts.select(*SR.ALERT_COLUMNS).writeStream.format("parquet").option("path", out)
              .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
