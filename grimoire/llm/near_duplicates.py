@@ -49,8 +49,8 @@ def shingle_sets(block: Block, words: int) -> tuple[np.ndarray, np.ndarray]:
     keys = (owners.astype(np.uint64) << _SET_BITS) | (found >> np.uint64(12))
     keys.sort()
     keys = keys[np.diff(keys, prepend=keys[:1] ^ np.uint64(1)) != 0]
-    bounds = np.searchsorted(keys, np.arange(len(block) + 1, dtype=np.uint64) << _SET_BITS)
-    return keys & _SET_MASK, bounds
+    bounds = np.searchsorted(keys, np.arange(len(block), dtype=np.uint64) << _SET_BITS)
+    return keys & _SET_MASK, np.append(bounds, len(keys))
 
 
 def _permute(values: np.ndarray, first: int, second: int) -> np.ndarray:

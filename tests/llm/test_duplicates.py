@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import sys
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
@@ -13,6 +15,7 @@ from made_up import documents, frame, words_of
 
 from grimoire.llm import near_duplicates, repeated_passages
 from grimoire.llm.components import connected_components
+from grimoire.llm.textarrays import BLOCK_TEXTS, block_of
 
 
 def _groups(rows, size):
@@ -60,6 +63,17 @@ def test_family_of_edited_copies(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == _groups(rows, 4)
 
 
+def test_copies_at_the_border_of_a_full_block(spark):
+    """Short texts fill a block by their number; its last document has its shingles and copies like any other."""
+    rows = [(at, " ".join(f"w{at}x{word}" for word in range(6))) for at in range(5_000)]
+    last = near_duplicates.shingle_sets(block_of(pa.array([text for _, text in rows[:BLOCK_TEXTS]])), 4)[1]
+    assert np.diff(last).tolist() == [3] * BLOCK_TEXTS
+    copies = {4_500: BLOCK_TEXTS - 1, 4_501: BLOCK_TEXTS}
+    rows = [(at, rows[copies.get(at, at)][1]) for at, _ in rows]
+    found = near_duplicates.near_duplicate_groups(frame(spark, rows).coalesce(1), 4)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {at: (3, copies.get(at, at)) for at, _ in rows}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     near_duplicates.shared_dir(spark)
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
