@@ -27,6 +27,13 @@ SILENT = {"script", "style", "noscript", "template", "title", "textarea", "svg",
 RAW = {"script", "style", "title", "textarea", "iframe", "noscript"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
+#: What a head can hold; anything else ends a head that was left open.
+HEAD_ITEMS = {"base", "basefont", "bgsound", "link", "meta", "noframes", "template"}
+#: Drawings and formulas, the elements that end them when they were left open, and the parts of them that can hold such elements.
+DRAWINGS = {"svg", "math"}
+ENDS_DRAWINGS = set("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 hr i img li listing menu meta nobr ol p pre ruby s "
+                    "small span strong strike sub sup table tt u ul var".split())
+DRAWING_TEXTS = {"foreignobject", "desc", "annotation-xml", "mi", "mo", "mn", "ms", "mtext"}
 LIST_ITEMS = {"li", "dt", "dd", "tr", "td", "th", "option"}
 
 #: What attribute tokens say about a node.
@@ -60,7 +67,7 @@ class Page:
         self.nodes: list[list] = [[-1, "html", (0,) * len(TOKENS), 0, 0, 0, 0]]
         self.pieces: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("html", 0)]
-        self.links = 0
+        self.links = self.silent = 0
         at = 0
         while found := _TAG.search(source, at):
             self._text(source[at : found.start()])
@@ -69,7 +76,7 @@ class Page:
             if not name:
                 continue
             name = name.lower()
-            if close:
+            if close or name == "select" and any(other == name for other, _ in self.open):  # a second select only ends the first
                 self._close(name)
             elif name in RAW:
                 end = re.compile(rf"</{name}\b[^>]*>", re.I).search(source, at)
@@ -79,7 +86,9 @@ class Page:
         self._text(source[at:])
 
     def _text(self, text: str) -> None:
-        if not text or any(name in SILENT for name, _ in self.open[-3:]):
+        if self.open[-1][0] == "head" and text.strip(" \t\n\f\r"):
+            self._close("head")
+        if not text or self.silent:
             return
         text = html.unescape(text)
         node = self.nodes[self.open[-1][1]]
@@ -89,7 +98,22 @@ class Page:
         node[5] += text.count(".") + text.count("?") + text.count("!")
         self.pieces.append((self.open[-1][1], text))
 
+    def _end_silent(self, name: str) -> None:
+        """Close silent elements that were left open and cannot hold the element ``name``."""
+        if self.open[-1][0] == "head" and name not in HEAD_ITEMS:
+            self._close("head")
+        if name == "button":
+            self._close(name)
+        if name in ENDS_DRAWINGS:
+            for other, _ in self.open[::-1]:
+                if other in DRAWING_TEXTS:
+                    break
+                if other in DRAWINGS:
+                    self._close(other)
+
     def _open(self, name: str, attributes: str) -> None:
+        if self.silent:
+            self._end_silent(name)
         inline = name in INLINE
         if not inline:
             self.pieces.append((-1, " "))
@@ -98,9 +122,10 @@ class Page:
                 around = max((at for at, other in enumerate(names) if other not in INLINE and other != ended), default=0)
                 if ended in names[around:]:
                     self._close(ended)
-        if name in VOID:
+        if name in VOID or name in DRAWINGS and attributes.endswith("/"):
             return
         self.links += name == "a"
+        self.silent += name in SILENT
         if not inline or attributes.strip() and name != "a":
             counts = [0] * len(TOKENS)
             for value in _NAMES.findall(attributes):
@@ -119,6 +144,7 @@ class Page:
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == name:
                 self.links -= sum(other == "a" for other, _ in self.open[at:])
+                self.silent -= sum(other in SILENT for other, _ in self.open[at:])
                 del self.open[at:]
                 return
             if name in INLINE and self.open[at][0] not in INLINE:

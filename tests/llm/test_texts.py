@@ -81,6 +81,21 @@ def test_main_text_of_made_up_pages(spark, trees):
     assert found[3] == found[4] == found[6] == ""
 
 
+@pytest.mark.parametrize("source, expected", [
+    ("<p>a</p><template><div><section><div><p>no</p></div></section></div></template><p>b", "a b"),
+    ("<svg><g><g><g><text><tspan>no</tspan></text></g></g></g></svg><button><div><div><b><i>no</i></b></div></div></button><p>b", "b"),
+    ("<html><head><meta charset=utf-8><title>no</title><body><p>a</p><div><div><p>b", "a b"),
+    ("<html><head><link href=x><p>a</p><p>b", "a b"),
+    ("<head><template><p>no</p></template><style>no</style> words <b>here</b>", "words here"),
+    ("<html><head><title>no</title></head><body>a<p>b", "a b"),
+    ("<svg class=icon /><p>a</p><svg><path d=x><p>b</p><svg><foreignObject><div><p>no</p></div></foreignObject></svg>c", "a b c"),
+    ("<button>no<button>no</button><p>a</p><select><option>no<select><p>b", "a b"),
+])
+def test_silent_elements_of_any_depth(source, expected):
+    page = main_text.Page(source)
+    assert page.text(np.ones(len(page.nodes), dtype=bool)) == expected
+
+
 def test_nothing_inside_a_dropped_node_is_kept(trees):
     dice = random.Random(8)
     right = 0
