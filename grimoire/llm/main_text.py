@@ -250,16 +250,33 @@ def _layout(texts: list[str], dice: random.Random) -> str:
     return f"<body data-main>{f'<div class=page data-main>{body}</div>' if dice.random() < 0.3 else body}</body>"
 
 
+def _sample_texts(pages: DataFrame) -> list[str]:
+    """All text of SAMPLE_PAGES different pages, drawn by hash; pages without text are left out."""
+    source = F.col("html").cast("string")
+    hashed = pages.select(F.xxhash64(source).alias("draw"), source.alias("html")).where("html != ''")
+    drawn = [row.draw for row in hashed.select("draw").distinct().orderBy("draw").limit(SAMPLE_PAGES).collect()]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for at, draw in enumerate(batch.column("draw").to_pylist()):
+                if draw not in seen:
+                    seen.add(draw)
+                    page = Page(batch.column("html")[at].as_py())
+                    text = page.text(np.ones(len(page.nodes), dtype=bool))
+                    yield pa.RecordBatch.from_pydict({"draw": pa.array([draw], pa.int64()), "text": pa.array([text], pa.string())})
+
+    texts = hashed.where(F.col("draw").isin(drawn)).mapInArrow(read, "draw long, text string").where("text != ''")
+    return [row.text for row in texts.dropDuplicates(["draw"]).orderBy("draw").collect()]
+
+
 def train_extractor(pages: DataFrame, seed: int = 0) -> BoostedTrees:
     """Learn which nodes hold an article, from made-up layouts around the texts of SAMPLE_PAGES pages.
 
     Web pages come without labels. The layouts have them by construction and vary
     what real pages vary: element names, attributes, order, nesting and length.
     """
-    html_of = F.col("html").cast("string")
-    sample = pages.select(F.substr(html_of, F.lit(1), F.lit(20_000)).alias("html")).where("html != ''")
-    rows = sample.orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES).toArrow().column("html").to_pylist()
-    texts = [text for text in (page.text(np.ones(len(page.nodes), dtype=bool)) for page in map(Page, rows)) if text] or ["Some words, then more."]
+    texts = _sample_texts(pages) or ["Some words, then more."]
     dice = random.Random(seed)
     features, labels = [], []
     for _ in range(LAYOUTS):

@@ -66,6 +66,15 @@ def trees(spark):
     return main_text.train_extractor(spark.createDataFrame(pages, "page_id long, html string"))
 
 
+def test_training_reads_whole_pages(spark, monkeypatch):
+    pages = [(i, f"<style>{'p {} ' * 8_000}</style><p>words of page {i % 3}</p>") for i in range(6)] + [(6, None), (7, ""), (8, "<br>")]
+    seen, layout = [], main_text._layout
+    monkeypatch.setattr(main_text, "LAYOUTS", 20)
+    monkeypatch.setattr(main_text, "_layout", lambda texts, dice: seen.append(texts) or layout(texts, dice))
+    main_text.train_extractor(spark.createDataFrame(pages, "page_id long, html string"))
+    assert sorted(seen[0]) == [f"words of page {i}" for i in range(3)]
+
+
 def test_main_text_of_made_up_pages(spark, trees):
     sentence = "The keeper of the house went out, and nobody saw them again for a long time."
     pages = [
