@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grimoire.llm.statistics import CLASSES, COMMON_WORDS, WORDS, describe_documents
+from grimoire.llm.statistics import CLASSES, COUNTS, describe_block, letter_words, repeated_words
+from grimoire.llm.textarrays import Block, per_block
 from grimoire.session import shared_dir
 
 #: Shorter documents fail in any case.
@@ -21,6 +22,9 @@ CLASS_DISTANCE, CLASS_WORDS = 0.25, 50
 #: The same for frequent words, whose shares need longer texts to settle.
 WORD_DISTANCE, WORD_WORDS = 0.35, 100
 
+#: So many of its most frequent words stand for a language, which needs so many documents for a reference.
+FREQUENT_WORDS, LEAST_DOCUMENTS = 20, 20
+
 
 def jensen_shannon(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Distance of each row's distribution to another one; rows without counts are at distance 1."""
@@ -35,27 +39,86 @@ def jensen_shannon(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.where(totals[:, 0] > 0, distance, 1.0)
 
 
-def language_references(described: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Mean shares of character classes and frequent words in every language of COMMON_WORDS.
+def _count_words(rows: pa.RecordBatch, block: Block) -> dict:
+    """Per language, the sum of each word's shares of the documents that pass the base rules; for the null word, their number."""
+    repeated = block.sums(repeated_words(block, block.word_hashes()), block.word_bounds)
+    usable = ~_base_failed(block.word_counts, repeated)
+    names = rows.column("lang").dictionary_encode()
+    languages = names.indices.to_numpy()
+    words = letter_words(rows.column("text"))
+    hashes, owners = words.word_hashes(), words.word_owners()
+    found = {"lang": [], "word": [], "share": []}
+    for at, name in enumerate(names.dictionary.to_pylist()):
+        chosen = usable & (languages == at)
+        inside = chosen[owners]
+        different, which = np.unique(hashes[inside], return_inverse=True)
+        shares = np.bincount(which, 1 / block.word_counts[owners[inside]], minlength=len(different))
+        found["lang"].append(pa.array([name] * (len(different) + 1), pa.string()))
+        found["word"].append(pa.concat_arrays([pa.array([None], pa.int64()), pa.array(different.view(np.int64))]))
+        found["share"].append(pa.array(np.append(chosen.sum(), shares).astype(float)))
+    return {name: pa.concat_arrays(parts) for name, parts in found.items()}
+
+
+def frequent_words(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the FREQUENT_WORDS of every language in ``docs(lang, text)``, in order, and their mean shares.
 
     Every document counts alike, but for those that fail the base rules. A
-    language without documents has no reference.
+    language with fewer than LEAST_DOCUMENTS has none.
     """
-    usable = described.where(~_base_failed() & F.col("lang").isin(*COMMON_WORDS))
+    shares = docs.mapInArrow(per_block("text", _count_words), "lang string, word long, share double")
+    shares = shares.groupBy("lang", "word").agg(F.sum("share").alias("share"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.isnotnull("word"), F.desc("share"), "word"))
+    rows = shares.withColumn("place", place).where(F.col("place") <= FREQUENT_WORDS + 1).collect()
+    counts = {row.lang: row.share for row in rows if row.word is None}
+    found = {}
+    for lang in sorted(lang for lang, count in counts.items() if count >= LEAST_DOCUMENTS):
+        words = [(row.word, row.share / counts[lang]) for row in rows if row.lang == lang and row.word is not None]
+        hashes = np.array([word for word, _ in words], dtype=np.int64).view(np.uint64)
+        order = np.argsort(hashes)
+        found[lang] = hashes[order], np.array([share for _, share in words], dtype=float)[order]
+    return found
+
+
+def word_distances(texts: pa.Array, n_words: np.ndarray, references: dict[str, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Distance of each text's frequent words to those of the nearest language; 0 without any language."""
+    words = letter_words(texts)
+    hashes, owners = words.word_hashes(), words.word_owners()
+    known = [reference for reference in references.values() if len(reference[0])]
+    if not known:
+        return np.zeros(len(texts))
+    every = np.unique(np.concatenate([names for names, _ in known]))
+    hit = every[np.minimum(np.searchsorted(every, hashes), len(every) - 1)] == hashes
+    hashes, owners = hashes[hit], owners[hit]
+    nearest = np.full(len(texts), np.inf)
+    for names, shares in known:
+        at = np.minimum(np.searchsorted(names, hashes), len(names) - 1)
+        same = names[at] == hashes
+        counts = np.bincount(owners[same] * len(names) + at[same], minlength=len(texts) * len(names)).reshape(len(texts), -1)
+        reference = _with_rest(shares[None], np.ones(1))[0]
+        nearest = np.minimum(nearest, jensen_shannon(_with_rest(counts, n_words).astype(float), reference))
+    return nearest
+
+
+def class_references(described: DataFrame, languages: list[str]) -> list[np.ndarray]:
+    """Mean shares of character classes in each of the languages, from the documents that pass the base rules."""
     letters = F.aggregate("classes", F.lit(0).cast("long"), lambda total, n: total + n)
     shares = [F.avg(F.col("classes")[at] / letters) for at in range(len(CLASSES))]
-    shares += [F.avg(F.col("common")[at] / F.col("n_words")) for at in range(len(WORDS))]
-    means = [np.array(row[1:], dtype=float) for row in usable.groupBy("lang").agg(*shares).collect()]
-    return [(row[: len(CLASSES)], _with_rest(row[None, len(CLASSES) :], np.ones(1))[0]) for row in means]
+    usable = described.where(~F.col("base_failed") & _language().isin(languages))
+    return [np.array(row[1:], dtype=float) for row in usable.groupBy(_language()).agg(*shares).collect()]
+
+
+def _language(column: str = "lang"):
+    """A document's language; those without one are a group of their own."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def _with_rest(common: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """Add what is not a frequent word. Words that two languages share may make the sum exceed it."""
+    """Add what is not a frequent word. Words without blanks between them may make the sum exceed it."""
     return np.column_stack([common, np.maximum(total - common.sum(axis=1), 0)])
 
 
-def _base_failed():
-    return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+def _base_failed(n_words, n_repeat_words):
+    return (n_words < LEAST_WORDS) | (100 * n_repeat_words > MOST_REPEATED * n_words)
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -63,30 +126,40 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
     Returns the other columns, the counts of ``describe_documents``,
     ``base_failed``, the distances ``class_distance`` and ``word_distance`` to the
-    nearest language's reference, and ``kept``. References come from all documents
-    of a language; the judged document's own ``lang`` is not trusted. Texts below a
-    distance's length guard are not judged by it, and without any reference only
-    the base rules hold. A null text has no words and fails.
+    nearest language's reference, and ``kept``. Every value of ``lang`` with
+    LEAST_DOCUMENTS that pass the base rules has a reference, made from all of
+    them. Documents of other languages are judged by the base rules alone, since
+    nothing says what their language looks like. Texts below a distance's length
+    guard are not judged by it. A null text has no words and fails.
     """
     shared_dir(docs.sparkSession)
-    described = describe_documents(docs).withColumn("base_failed", _base_failed()).checkpoint()
-    references = language_references(described)
+    texts = F.col("text").cast("string").alias("text")
+    references = frequent_words(docs.select(_language().alias("lang"), texts))
+
+    def describe(rows: pa.RecordBatch, block: Block) -> dict:
+        distances = word_distances(rows.column("text"), block.word_counts, references)
+        return describe_block(rows, block) | {"word_distance": pa.array(distances)}
+
+    rows = docs.select(F.struct(*(name for name in docs.columns if name != "text")).alias("row"), texts)
+    counts = [F.lit(0).cast("long").alias(name) for name in COUNTS]
+    schema = rows.select("row", *counts, F.array().cast("array<bigint>").alias("classes"), F.lit(0.0).alias("word_distance")).schema
+    described = rows.mapInArrow(per_block("text", describe), schema).select("row.*", *COUNTS, "classes", "word_distance")
+    described = described.withColumn("base_failed", _base_failed(F.col("n_words"), F.col("n_repeat_words"))).checkpoint()
+    letters = class_references(described, list(references))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            classes, common = (
-                batch.column(name).flatten().to_numpy().reshape(len(batch), -1).astype(float) for name in ("classes", "common")
+            classes = batch.column("classes").flatten().to_numpy().reshape(len(batch), -1).astype(float)
+            distances = np.min([jensen_shannon(classes, reference) for reference in letters], axis=0) if letters else np.zeros(len(batch))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), pa.array(distances), batch.column("word_distance")], ["row", "class_distance", "word_distance"]
             )
-            common = _with_rest(common, batch.column("n_words").to_numpy())
-            distances = np.zeros((2, len(batch)))
-            if references and len(batch):
-                distances[0] = np.min([jensen_shannon(classes, letters) for letters, _ in references], axis=0)
-                distances[1] = np.min([jensen_shannon(common, words) for _, words in references], axis=0)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, distances)], ["row", "class_distance", "word_distance"])
-
-    rows = described.select(F.struct(*(c for c in described.columns if c not in ("classes", "common"))).alias("row"), "n_words", "classes", "common")
-    distant = rows.mapInArrow(measure, rows.select("row", F.lit(0.0).alias("class_distance"), F.lit(0.0).alias("word_distance")).schema)
+
+    row = F.struct(*(c for c in described.columns if c not in ("classes", "word_distance"))).alias("row")
+    rows = described.select(row, "classes", "word_distance")
+    distant = rows.mapInArrow(measure, rows.select("row", F.lit(0.0).alias("class_distance"), "word_distance").schema)
     words = F.col("row.n_words")
     strange = (words >= CLASS_WORDS) & (F.col("class_distance") > CLASS_DISTANCE)
     strange |= (words >= WORD_WORDS) & (F.col("word_distance") > WORD_DISTANCE)
+    strange &= _language("row.lang").isin(list(references))
     return distant.select("row.*", "class_distance", "word_distance", (~F.col("row.base_failed") & ~strange).alias("kept"))

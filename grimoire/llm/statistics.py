@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grimoire.llm.textarrays import LETTER_BYTES, Block, block_of, byte_set, mix, per_block, span_hashes
 
-#: Frequent words of the languages that references are made for.
+#: Frequent words of some languages; their share tells prose from lists and menus.
 COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als".split(),
     "en": "the of and to in a is that it was for on are as with his they at be this".split(),
@@ -38,7 +38,7 @@ _LENGTHS[128:192] = 0
 _CLASS_TABLES = [byte_set(members) for members in CLASSES.values()]
 
 
-def _repeated_words(block: Block, hashes: np.ndarray) -> np.ndarray:
+def repeated_words(block: Block, hashes: np.ndarray) -> np.ndarray:
     """True for words inside a window that the same text has at least twice."""
     starts, found = block.windows(hashes, REPEAT_WINDOW)
     keys = mix(found ^ mix(block.word_owners()[starts].astype(np.uint64)))
@@ -65,11 +65,16 @@ def _lines(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return lines, lines - np.bincount(owners[first], minlength=len(block))
 
 
+def letter_words(texts: pa.Array) -> Block:
+    """Some texts' words of letters and digits, in lower case."""
+    return block_of(pc.utf8_lower(pc.fill_null(texts, "")), LETTER_BYTES)
+
+
 def _common_words(texts: pa.Array) -> np.ndarray:
     """Per text, how often each of WORDS occurs in it, in any case."""
     names = block_of(pa.array(WORDS), LETTER_BYTES).word_hashes()
     order = np.argsort(names)
-    joined = block_of(pc.utf8_lower(pc.fill_null(texts, "")), LETTER_BYTES)
+    joined = letter_words(texts)
     hashes = joined.word_hashes()
     at = np.minimum(np.searchsorted(names[order], hashes), len(names) - 1)
     hit = names[order][at] == hashes
@@ -77,7 +82,13 @@ def _common_words(texts: pa.Array) -> np.ndarray:
     return np.bincount(cells, minlength=len(texts) * len(WORDS)).reshape(len(texts), len(WORDS))
 
 
-def _describe(rows: pa.RecordBatch, block: Block) -> dict:
+def _lists(values: np.ndarray) -> pa.Array:
+    bounds = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.ravel().astype(np.int64)))
+
+
+def describe_block(rows: pa.RecordBatch, block: Block) -> dict:
+    """The columns ``row``, COUNTS and ``classes`` of a block's texts."""
     hashes = block.word_hashes()
     codes = np.zeros(len(block.data) + 1, dtype=np.int64)
     np.cumsum(_LENGTHS[block.data], out=codes[1:])
@@ -89,23 +100,21 @@ def _describe(rows: pa.RecordBatch, block: Block) -> dict:
         "word_chars": block.sums(codes[block.ends] - codes[block.starts], block.word_bounds),
         "n_symbols": classes[:, list(CLASSES).index("symbol")],
         "n_dup_lines": repeated_lines,
-        "n_repeat_words": block.sums(_repeated_words(block, hashes), block.word_bounds),
+        "n_repeat_words": block.sums(repeated_words(block, hashes), block.word_bounds),
         "n_lines": lines,
         "n_different": np.bincount(block.word_owners()[different], minlength=len(block)),
     }
-
-    def lists(values: np.ndarray) -> pa.Array:
-        bounds = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.ravel().astype(np.int64)))
-
     return {
         "row": rows.column("row"),
         **{name: pa.array(counts[name].astype(np.int64)) for name in COUNTS},
-        "classes": lists(classes),
-        "common": lists(_common_words(rows.column("text"))),
+        "classes": _lists(classes),
     }
 
 
+def _describe(rows: pa.RecordBatch, block: Block) -> dict:
+    return describe_block(rows, block) | {"common": _lists(_common_words(rows.column("text")))}
+
+
 def describe_documents(docs: DataFrame) -> DataFrame:
     """Measure every whole text of ``docs``: its other columns, then COUNTS, ``classes`` and ``common``.
 

@@ -123,6 +123,24 @@ def test_statistics_and_rules(spark):
     assert {r.doc_id for r in judged.where("kept").collect()} == set(range(30))
 
 
+def test_clean_documents_of_every_language_stay(spark):
+    """Made-up sentences: frequent words of a language between invented ones in its script."""
+    dice = random.Random(3)
+    scripts = {
+        "en": ("the of and to in a is that it was", "abcdefghijklmnopqrstuvwxyz"), "ru": ("и в не на я что он с это как", "абвгдежзиклмнопрстуфхцчшыэюя"),
+        "el": ("και το να του η της με που την από", "αβγδεζηθικλμνξοπρστυφχψω"), "ka": ("და რომ ეს არ მე", "აბგდევზთიკლმნოპრსტუფქ"),
+        None: ("и в не на я что он с это как", "абвгдежзиклмнопрстуфхцчшыэюя"),
+    }
+
+    def text(common, letters):
+        return " ".join(dice.choice(common.split()) if at % 2 else "".join(dice.choices(letters, k=7)) for at in range(160)) + "."
+
+    rows = [(100 * at + i, lang, text(*script)) for at, (lang, script) in enumerate(scripts.items()) for i in range(3 if lang == "ka" else 30)]
+    junk = [(900 + i, lang, " ".join(f"#{dice.randrange(10**6)}$|" for _ in range(160))) for i, lang in enumerate(["en", "ru", "el", None])]
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows + junk, "doc_id long, lang string, text string"))
+    assert {r.doc_id for r in judged.where("kept").collect()} == {doc_id for doc_id, _, _ in rows}
+
+
 def test_isotonic_pools_neighbours():
     assert quality_scores.isotonic([0.1, 0.5, 0.3, 0.9], [1, 1, 3, 1]).tolist() == pytest.approx([0.1, 0.35, 0.35, 0.9])
 
