@@ -176,17 +176,32 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFr
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """Keep one row of each group of similar texts, the one with the smallest id.
 
-    Rows without an id or without words belong to no group and stay. Of rows that
-    repeat an id, one stays.
+    Rows without an id or without words belong to no group and stay. Rows that share
+    an id but not their text are different documents; of rows with the same id and
+    text, one stays.
     """
+    shared_dir(docs.sparkSession)
+    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _drop_by_id_and_text(docs, words)
     groups = near_duplicate_groups(docs, words).select("doc_id", "component_id").checkpoint()
-    later = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(later.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    later = groups.where("doc_id != component_id").select("doc_id")
+    return docs.join(later.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+
+
+def _drop_by_id_and_text(docs: DataFrame, words: int) -> DataFrame:
+    """``drop_near_duplicates`` for tables in which several rows share an id."""
+    key = F.when(F.isnotnull("doc_id"), F.xxhash64("doc_id", "text")).alias("key")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key)
+    copies = docs.select(key, "doc_id").where("key is not null").groupBy("key").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")).checkpoint()
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), words)
+    groups = groups.select(F.col("doc_id").alias("key"), F.col("component_id").alias("component")).distinct()
+    members = copies.join(groups, "key").checkpoint()
+    first = members.groupBy("component").agg(F.min(F.struct("id", "key")).alias("first")).select("first.key")
+    later = members.join(first, "key", "left_anti").select("key")
+    kept = rows.join(later.hint("shuffle_hash"), "key", "left_anti")
+    repeated = copies.where("n > 1").select("key")
+    once = kept.join(repeated, "key", "left_semi").groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return kept.join(repeated, "key", "left_anti").select("row.*").unionByName(once.select("row.*"))
 
 
 def _fine_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

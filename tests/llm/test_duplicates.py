@@ -50,6 +50,14 @@ def test_one_document_of_each_group_stays(spark):
     assert once.columns == frame(spark, rows).columns
 
 
+def test_different_texts_with_one_id_stay(spark):
+    texts = {name: " ".join(f"{name}{at}" for at in range(30)) for name in "abcd"}
+    rows = [(9, texts["a"]), (9, texts["b"]), (9, ""), (9, texts["b"]), (3, texts["a"]), (3, texts["c"]), (3, None), (5, texts["d"]), (None, texts["a"])]
+    kept = near_duplicates.drop_near_duplicates(frame(spark, rows)).collect()
+    expected = [(9, texts["b"]), (9, ""), (3, texts["a"]), (3, texts["c"]), (3, None), (5, texts["d"]), (None, texts["a"])]
+    assert sorted(((r.doc_id, r.text) for r in kept), key=repr) == sorted(expected, key=repr)
+
+
 def test_family_of_edited_copies(spark):
     """Copies of one text with a few own edits each: links between them are found, whichever is smallest."""
     base = [f"b{i}" for i in range(150)]
