@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grimoire.llm import (
-    contamination, main_text, mixing, near_duplicates, quality_rules, quality_scores, repeated_passages, statistics, token_counts, toxicity,
+    contamination, importance, languages, main_text, mixing, near_duplicates, quality_rules, quality_scores, repeated_passages, statistics,
+    token_counts, toxicity, vector_clusters,
 )
 from grimoire.llm.textarrays import SPACES_PATTERN, word_array
 from grimoire.session import shared_dir
@@ -24,13 +25,20 @@ def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def _vocabulary_file(name: str) -> str:
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"pass the path of a rank file, or set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
 def document_tokens(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
     """Greedy longest-match tokens of every document, to plan a training run's length.
 
     ``vocabulary`` is the path of a rank file; the default is the 50,000-token
     file in the folder that the environment variable TOKENIZER_DIR names.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = vocabulary or _vocabulary_file("byte_bpe_50k.tiktoken")
     with open(path, encoding="ascii") as ranks:
         tokens = token_counts.read_ranks(ranks)
     return token_counts.count_tokens(_table(spark, tables, "documents").select("doc_id", "text"), tokens).select("doc_id", "n_tokens")
@@ -115,3 +123,30 @@ def repeated_words(spark: SparkSession, tables: str) -> DataFrame:
     cut = repeated_passages.cut_repeated_passages(_table(spark, tables, "documents").select("doc_id", "text"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), SPACES_PATTERN, " "))
     return cut.select("doc_id", "repeats.n_words", "repeats.n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
+    """The language of every document, learnt from two thirds of those with a known one.
+
+    The others, ``held_out``, are there to measure the predictions. ``vocabulary``
+    is the path of a rank file; the default is the 50,000-token file for many
+    languages in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    shared_dir(spark)
+    with open(vocabulary or _vocabulary_file("byte_bpe_multi_50k.tiktoken"), encoding="ascii") as ranks:
+        pieces = languages.letter_pieces(ranks)
+    docs = _table(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = languages.identify_languages(docs, languages.train_languages(docs.where(~held_out), pieces))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The tenth of all documents to draw so that their words resemble the benchmark's, and how all others scored."""
+    ranks = importance.importance_ranks(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every embedding, by three rounds over 16 centroids."""
+    return vector_clusters.cluster_vectors(_table(spark, tables, "embeddings"))
