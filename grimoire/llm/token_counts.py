@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from grimoire.llm.textarrays import Block, per_block, span_hashes
 
-_POP_BITS = 8
-
 
 def read_ranks(lines: Iterable[str]) -> list[bytes]:
     """The tokens of a rank file: a base64 token and its rank on each line."""
@@ -25,13 +23,14 @@ def read_ranks(lines: Iterable[str]) -> list[bytes]:
 class TokenAutomaton:
     """A trie of the vocabulary whose every step is one table look-up.
 
-    ``steps[state, byte]`` holds the next state and how many tokens the step
-    completes, ``left[state]`` how many are still open when a word ends there.
-    State 0 is the start; the last state means that no token fits.
+    ``steps[state, byte]`` holds the next state and, in its lowest ``bits``, how many
+    tokens the step completes; ``left[state]`` says how many are still open when a
+    word ends there. State 0 is the start; the last state means that no token fits.
     """
 
     steps: np.ndarray
     left: np.ndarray
+    bits: int
 
     @classmethod
     def build(cls, vocabulary: Iterable[bytes]) -> TokenAutomaton:
@@ -41,10 +40,14 @@ class TokenAutomaton:
         byte, the longest token among them is popped, then the next, until the
         rest leads to a node that has one. Links and counts are known in advance,
         so no byte is read twice. Leaves are whole tokens and are popped at once.
+        A step pops at most one token for each byte of the longest token, which
+        sets the number of bits for that count.
         """
         children: list[dict[int, int]] = [{}]
         tokens = {0: False}
+        longest = 0
         for token in vocabulary:
+            longest = max(longest, len(token))
             node = 0
             for byte in token:
                 if byte not in children[node]:
@@ -66,8 +69,8 @@ class TokenAutomaton:
 
         inner = [node for node in order if children[node] or node == 0]
         state = {node: at for at, node in enumerate(inner)}
-        none = len(inner)
-        steps = np.full((none + 1, 256), none << _POP_BITS, dtype=np.int32)
+        none, bits = len(inner), (longest + 1).bit_length()
+        steps = np.full((none + 1, 256), none << bits, dtype=np.int32 if (none + 1) << bits < 1 << 31 else np.int64)
         left = np.zeros(none + 1, dtype=np.int32)
         left[none] = -1
         for node in inner:
@@ -77,13 +80,13 @@ class TokenAutomaton:
             if link is not None and link not in state:
                 popped, link = popped + 1, 0
             if link is not None:
-                steps[at] = np.where(steps[state[link]] >> _POP_BITS == none, none << _POP_BITS, steps[state[link]] + popped)
+                steps[at] = np.where(steps[state[link]] >> bits == none, none << bits, steps[state[link]] + popped)
                 left[at] = -1 if left[state[link]] < 0 else left[state[link]] + popped
             elif node:
                 left[at] = -1
             for byte, child in children[node].items():
-                steps[at, byte] = state[child] << _POP_BITS if child in state else 1
-        return cls(steps, left)
+                steps[at, byte] = state[child] << bits if child in state else 1
+        return cls(steps, left, bits)
 
     def count(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Tokens of each span of bytes, all spans one byte ahead at a time; 1 for a span that no tokens make up."""
@@ -93,8 +96,8 @@ class TokenAutomaton:
         states, counts = np.zeros(len(begin), dtype=np.int32), np.zeros(len(begin), dtype=np.int64)
         for at, active in enumerate(longer):
             step = self.steps[states[:active], data[begin[:active] + at]]
-            states[:active] = step >> _POP_BITS
-            counts[:active] += step & ((1 << _POP_BITS) - 1)
+            states[:active] = step >> self.bits
+            counts[:active] += step & ((1 << self.bits) - 1)
         left = self.left[states]
         made = np.empty(len(begin), dtype=np.int64)
         made[order] = np.where(left < 0, 1, counts + left)

@@ -52,6 +52,16 @@ def test_automaton_equals_greedy_matching(seed):
     assert counts.tolist() == [greedy(word) for word in words]
 
 
+@pytest.mark.parametrize("size", [100, 254, 255, 256, 300, 600, 70_000])
+def test_long_tokens_pop_many_at_once(size):
+    """After ``size`` a's only a b completes the long token; anything else leaves single a's."""
+    automaton = token_counts.TokenAutomaton.build([b"a", b"c", b"a" * size + b"b"])
+    words = [b"a" * size + b"c", b"a" * size + b"b", b"a" * (size + 2) + b"b", b"a" * size]
+    ends = np.cumsum([len(word) for word in words])
+    counts = automaton.count(np.frombuffer(b"".join(words), np.uint8), np.append(0, ends[:-1]), ends)
+    assert counts.tolist() == [size + 1, 1, 3, size]
+
+
 def test_token_counts_of_documents(spark):
     rows = documents(n=10)
     single = token_counts.count_tokens(frame(spark, rows), [bytes([b]) for b in range(256)])
