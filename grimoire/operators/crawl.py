@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grimoire.functions.text import utc_date
-from grimoire.operators.runs import time_bucket, with_running_count
+from grimoire.operators.runs import as_of, time_bucket, with_running_count
 
 HOUR_MICROS = 3_600_000_000
 
@@ -207,3 +207,40 @@ def retry_outcomes(fetches: DataFrame, within_hours: int = 24) -> DataFrame:
     sums = parts.groupBy("agent").agg(*(F.sum(name).alias(name) for name in ("failures", "recovered", "rescues")))
     share = F.when(F.col("failures") > 0, F.col("recovered") / F.col("failures"))
     return sums.select("agent", "failures", "recovered", share.alias("recovered_share"), "rescues")
+
+
+def fetched_versions(fetches: DataFrame, files: DataFrame) -> DataFrame:
+    """For each fetch, its page's newest file at that time: ``fetch_id, page_id, fetched_at, path, modified_at``.
+
+    ``files`` holds ``page_id, modified_at, path``. A fetch from before the first
+    file has a null ``path`` and ``modified_at``.
+    """
+    known = as_of(fetches.select("fetch_id", "page_id", "fetched_at"), "fetched_at", files, "modified_at", ["page_id"])
+    return known.select("fetch_id", "page_id", "fetched_at", "version.path", "version.modified_at")
+
+
+def saved_in_outages(files: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``files(path, modified_at)`` written between an outage's start and its end, with that outage.
+
+    Outages never overlap, so only the last one that began before a file was
+    written can hold it, however long it lasts. One without an end holds all later files.
+    """
+    last = as_of(files.select("path", "modified_at"), "modified_at", found.select("started_at", "first_fetch_id", "ended_at"), "started_at")
+    inside = F.col("version").isNotNull() & (F.col("version.ended_at").isNull() | (F.col("modified_at") < F.col("version.ended_at")))
+    return last.where(inside).select("path", "modified_at", "version.first_fetch_id", "version.started_at")
+
+
+def status_cube(fetches: DataFrame) -> DataFrame:
+    """Fetches and distinct pages by ``agent``, ``status`` and ``day``, with all subtotals and the total.
+
+    ``all_agents``, ``all_statuses`` and ``all_days`` tell a subtotal from a group of
+    real nulls, such as the timeouts. Fetches are first counted per page, so each
+    grouping counts its pages as rows and no task holds a set of pages.
+    """
+    names = ["agent", "status", "day"]
+    counted = fetches.groupBy("agent", "status", utc_date("fetched_at").alias("day"), "page_id").agg(F.count("*").alias("fetches"))
+    sets = [[name for at, name in enumerate(names) if choice >> at & 1] for choice in range(8)]
+    flags = [F.grouping(name).cast("boolean").alias(flag) for name, flag in zip(names, ("all_agents", "all_statuses", "all_days"), strict=True)]
+    per_page = counted.groupingSets([["page_id", *chosen] for chosen in sets], "page_id", *names).agg(*flags, F.sum("fetches").alias("fetches"))
+    keys = [*names, "all_agents", "all_statuses", "all_days"]
+    return per_page.groupBy(*keys).agg(F.sum("fetches").alias("fetches"), F.count("*").alias("pages"))

@@ -1,4 +1,4 @@
-"""Order-dependent results for keys of any size: previous values and running counts.
+"""Order-dependent results for keys of any size: previous values, running counts and as-of joins.
 
 A plain window sorts all rows of a key in one task. Here a key's rows are split
 into time buckets; each bucket is sorted alone, and one small row per key and
@@ -47,3 +47,22 @@ def with_running_count(rows: DataFrame, flag: str, order: Sequence[str], bucket:
     return (rows.withColumn("inside", inside)
             .join(totals.select(*places, before.alias("before")), places)
             .withColumn("running", F.col("before") + F.col("inside")).drop("inside", "before"))
+
+
+def as_of(rows: DataFrame, ts: str, versions: DataFrame, since: str, keys: Sequence[str] = (), bucket_seconds: int = 86_400) -> DataFrame:
+    """Add ``version`` to ``rows``: the last of ``versions`` with the same ``keys`` whose ``since`` is not after ``ts``.
+
+    ``version`` is a struct of all other columns of ``versions``, led by ``since``;
+    equal times go to the greatest struct. It is null where there is none. Rows and
+    versions are sorted together, a key's time buckets each alone.
+    """
+    rest = [name for name in versions.columns if name not in (*keys, since)]
+    known = versions.select(*keys, F.col(since).alias("_at"), F.struct(since, *rest).alias("_known"))
+    asked = rows.select(*keys, F.col(ts).alias("_at"), F.struct(*rows.columns).alias("_row"))
+    both = known.unionByName(asked, allowMissingColumns=True).withColumn("_bucket", time_bucket("_at", bucket_seconds))
+    places = [*keys, "_bucket"]
+    last = both.groupBy(*places).agg(F.max("_known").alias("_last"))
+    carried = F.max("_last").over(Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    inside = F.max("_known").over(Window.partitionBy(*places).orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    found = both.withColumn("_inside", inside).where("_row is not null").join(last.select(*places, carried.alias("_carried")), places)
+    return found.select("_row.*", F.coalesce("_inside", "_carried").alias("version"))

@@ -1,10 +1,10 @@
-"""The word index of page descriptions: which words stand on which pages, and how often."""
+"""The word index of page descriptions, and searches by free words over it."""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grimoire.functions.text import decode_utf8
@@ -46,3 +46,31 @@ def word_index(counts: DataFrame) -> DataFrame:
     """
     pages = counts.groupBy("word").agg(F.count(F.lit(1)).alias("pages")).checkpoint()
     return counts.join(pages, "word").select("word", "page_id", "occurrences", "pages")
+
+
+def text_words(text: Column) -> Column:
+    """The different words of any text, split and lower-cased like those of descriptions."""
+    return F.array_distinct(F.transform(F.array_remove(F.split(text, _BETWEEN_WORDS), ""), lambda word: F.lower(word)))
+
+
+def best_pages(counts: DataFrame, texts: DataFrame, k: int = 10, saturation: float = 1.2, length_share: float = 0.75) -> DataFrame:
+    """The ``k`` best pages for each of ``texts(text)``: ``text, position, page_id, score``.
+
+    ``counts`` are the stored rows of ``page_words``. A page scores for every word
+    that it shares with the text: more for a word that few pages have, and less for
+    each further occurrence, the sooner the longer the page is (Okapi BM25 with the
+    usual constants). Only the texts' words are looked up; each task then keeps
+    the best pages of a text before any are brought together.
+    """
+    lengths = counts.groupBy("page_id").agg(F.sum("occurrences").alias("length")).checkpoint()
+    pages, mean = lengths.agg(F.count("*"), F.avg("length")).first()
+    asked = texts.select("text").distinct().select("text", F.explode(text_words(F.col("text"))).alias("word"))
+    found = counts.join(asked.select("word").distinct(), "word", "left_semi").checkpoint()
+    having = found.groupBy("word").agg(F.count("*").alias("having"))
+    rarity = F.log(1 + (pages - F.col("having") + 0.5) / (F.col("having") + 0.5))
+    weighed = asked.join(having, "word").select("text", "word", rarity.alias("rarity"))
+    damping = saturation * (1 - length_share + length_share * F.col("length") / F.lit(mean))
+    gain = F.col("rarity") * (saturation + 1) * F.col("occurrences") / (F.col("occurrences") + damping)
+    scores = found.join(lengths, "page_id").join(weighed, "word").groupBy("text", "page_id").agg(F.sum(gain).alias("score"))
+    place = F.row_number().over(Window.partitionBy("text").orderBy(F.col("score").desc(), "page_id"))
+    return scores.withColumn("position", place).where(F.col("position") <= k).select("text", "position", "page_id", "score")

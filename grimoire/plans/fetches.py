@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grimoire.operators import crawl as C
+from grimoire.plans.extraction import page_files
 from grimoire.plans.tables import load
 from grimoire.session import new_work_dir, shared_dir
+from grimoire.sources.files import numeric_files
 from grimoire.sources.tables import write_results
 
 
@@ -30,17 +32,35 @@ def crawl_status_by_agent(spark: SparkSession, folder: str) -> DataFrame:
     return C.agent_daily_status(C.dedup_fetches(fetch_log(spark, folder).select(*cols)))
 
 
+def _fetches(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The given columns of each fetch once, stored."""
+    shared_dir(spark)
+    return C.dedup_fetches(fetch_log(spark, folder).select("fetch_id", *columns)).checkpoint()
+
+
 def site_outages(spark: SparkSession, folder: str, min_fetches: int = 2) -> DataFrame:
     """Batch job: when the crawled site was down, one stored row per run of failed fetches."""
-    shared_dir(spark)
-    columns = ("fetch_id", "page_id", "status", "fetched_at")
-    fetches = C.dedup_fetches(fetch_log(spark, folder).select(*columns)).checkpoint()
+    fetches = _fetches(spark, folder, "page_id", "status", "fetched_at")
     out = write_results(C.outages(fetches, min_fetches), new_work_dir(spark, "site_outages"))
     return spark.read.parquet(out)
 
 
 def fetch_retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per crawler version: failed fetches, those recovered within a day, and recoveries it made."""
-    shared_dir(spark)
-    columns = ("fetch_id", "page_id", "status", "fetched_at", "agent")
-    return C.retry_outcomes(C.dedup_fetches(fetch_log(spark, folder).select(*columns)).checkpoint())
+    return C.retry_outcomes(_fetches(spark, folder, "page_id", "status", "fetched_at", "agent"))
+
+
+def fetched_page_version(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fetch, the saved version of its page that was newest then: how old the stored copy was."""
+    files = numeric_files(page_files(spark, folder).select("path", "modified_at"))
+    return C.fetched_versions(_fetches(spark, folder, "page_id", "fetched_at"), files)
+
+
+def files_saved_in_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Page files written while the site was down, which may hold an error page instead of a spell."""
+    return C.saved_in_outages(page_files(spark, folder), site_outages(spark, folder))
+
+
+def crawl_status_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetches and pages by crawler version, status and day with all subtotals, for a dashboard."""
+    return C.status_cube(_fetches(spark, folder, "page_id", "status", "fetched_at", "agent"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from grimoire.plans.extraction_sql import PAGE_TEXT_CTE
+
 CRAWL_STATUS_BY_AGENT_SQL = """
 WITH fetches AS (SELECT DISTINCT fetch_id, agent, status, elapsed_ms, bytes, fetched_at FROM crawl_log)
 SELECT agent, CAST(timezone('UTC', fetched_at) AS DATE) AS day,
@@ -44,3 +46,22 @@ agents AS (
 SELECT agent, failures::BIGINT AS failures, recovered::BIGINT AS recovered,
        CASE WHEN failures > 0 THEN recovered::DOUBLE / failures END AS recovered_share, rescues::BIGINT AS rescues
 FROM agents"""
+
+FETCHED_VERSIONS_SQL = f"""
+WITH {PAGE_TEXT_CTE},
+fetches AS (SELECT DISTINCT fetch_id, page_id, fetched_at FROM crawl_log)
+SELECT c.fetch_id, any_value(c.page_id) AS page_id, any_value(c.fetched_at) AS fetched_at,
+       arg_max(f.path, (f.modified_at, f.path)) AS path, max(f.modified_at) AS modified_at
+FROM fetches c LEFT JOIN (SELECT page_id, modified_at, path FROM files) f ON f.page_id = c.page_id AND f.modified_at <= c.fetched_at
+GROUP BY c.fetch_id"""
+
+FILES_IN_OUTAGES_SQL = f"""
+SELECT f.path, f.modified_at, o.first_fetch_id, o.started_at
+FROM page_files f JOIN ({SITE_OUTAGES_SQL}) o
+  ON f.modified_at >= o.started_at AND (o.ended_at IS NULL OR f.modified_at < o.ended_at)"""
+
+CRAWL_STATUS_CUBE_SQL = """
+WITH fetches AS (SELECT DISTINCT fetch_id, agent, status, timezone('UTC', fetched_at)::DATE AS day, page_id FROM crawl_log)
+SELECT agent, status, day, grouping(agent) = 1 AS all_agents, grouping(status) = 1 AS all_statuses, grouping(day) = 1 AS all_days,
+       count(*)::BIGINT AS fetches, count(DISTINCT page_id)::BIGINT AS pages
+FROM fetches GROUP BY CUBE (agent, status, day)"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grimoire.operators import extract as X
 from grimoire.operators import graph as G
+from grimoire.operators.spelling import near_names
 from grimoire.plans.extraction import page_files, records
 from grimoire.plans.tables import load
 from grimoire.session import new_work_dir, shared_dir
@@ -201,3 +202,12 @@ def anchor_text_index(spark: SparkSession, folder: str) -> DataFrame:
 def link_depth(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
     """Fewest clicks from the page ``start`` to every page; null for pages no path leads to."""
     return G.link_depth(*graph(spark, folder), start)
+
+
+def misspelled_link_texts(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
+    """Link texts that are almost a spell's name, with the names that may be meant and how many links have the text."""
+    shared_dir(spark)
+    texts = links(spark, folder).groupBy(F.trim("anchor").alias("text")).agg(F.count("*").alias("links")).where("text != ''").checkpoint()
+    recs = records(spark, folder, keep_flag=True).where("not is_blank")
+    names = recs.select(F.trim("name").alias("name")).distinct().checkpoint()
+    return near_names(texts.select("text"), names, max_edits).join(texts, "text").select("text", "name", "edits", "links")

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grimoire.functions.text import class_level as level_of
+from grimoire.operators import extract as X
 from grimoire.operators import search as Q
+from grimoire.operators import words as W
 from grimoire.plans.extraction import build_records_table, page_files, records
 from grimoire.plans.ranking import pagerank
 from grimoire.plans.tables import load
 from grimoire.session import new_work_dir, shared_dir
+from grimoire.sources.files import numeric_files
 from grimoire.sources.tables import read_table, write_results
 
 RECORD_COLUMNS = list(Q.RECORD_COLUMNS)
@@ -184,3 +187,22 @@ def class_level_search(spark: SparkSession, folder: str, cls: str = Q.ARCANE_CLA
                        lowest: int = 1, highest: int = 4) -> DataFrame:
     """Spells that ``cls`` learns at levels ``lowest`` to ``highest``, read as whole numbers."""
     return Q.class_level_search(records(spark, folder), cls, lowest, highest)
+
+
+#: What the description search asks for by default: a word, two words, and a text as people type it.
+EXAMPLE_TEXTS = ("han", "brillshaeth lov", "Maer, nystis theil")
+
+
+def description_search(spark: SparkSession, folder: str, texts: Sequence[str] = EXAMPLE_TEXTS, k: int = 10) -> DataFrame:
+    """The ``k`` best matching pages for each text, by the words of their descriptions, with their spell names.
+
+    Only the files of the pages found are reduced to records; there are at most
+    ``k`` of those for each text.
+    """
+    shared_dir(spark)
+    files = page_files(spark, folder)
+    asked = spark.createDataFrame([(text,) for text in texts], "text string")
+    best = W.best_pages(W.page_words(files).checkpoint(), asked, k).checkpoint()
+    wanted = numeric_files(files).join(best.select("page_id").distinct(), "page_id", "left_semi")
+    names = X.build_records(wanted.drop("page_id")).select("page_id", "name")
+    return best.join(names, "page_id").select("text", "position", "page_id", "name", "score")

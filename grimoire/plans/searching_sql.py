@@ -7,7 +7,7 @@ whose first sorcerer/wizard level is 1 to 4.
 
 from __future__ import annotations
 
-from grimoire.plans.extraction_sql import RECORDS_CTE, class_level
+from grimoire.plans.extraction_sql import DESCRIPTION_WORD_INDEX_SQL, RECORDS_CTE, SPELL_RECORDS_SQL, class_level
 from grimoire.plans.ranking_sql import PAGERANK_SQL
 
 _ARCANE_LEVEL = class_level("levels", "'sorcerer/wizard'")
@@ -109,3 +109,17 @@ placed AS (
          row_number() OVER (PARTITION BY m.search_id ORDER BY r.rank DESC NULLS LAST, m.page_id) AS position
   FROM matches m LEFT JOIN ranks r ON r.id = m.page_id)
 SELECT search_id, position::INTEGER AS position, page_id, name, rank FROM placed WHERE position <= 10"""
+
+DESCRIPTION_SEARCH_SQL = f"""
+WITH word_index AS ({DESCRIPTION_WORD_INDEX_SQL}),
+lengths AS (SELECT page_id, sum(occurrences)::DOUBLE AS length FROM word_index GROUP BY page_id),
+asked(text, word) AS (VALUES ('han', 'han'), ('brillshaeth lov', 'brillshaeth'), ('brillshaeth lov', 'lov'),
+                      ('Maer, nystis theil', 'maer'), ('Maer, nystis theil', 'nystis'), ('Maer, nystis theil', 'theil')),
+totals AS (SELECT count(*) AS n, avg(length) AS mean FROM lengths),
+scores AS (
+  SELECT a.text, i.page_id, sum(ln(1 + (t.n - i.pages + 0.5) / (i.pages + 0.5)) * 2.2 * i.occurrences
+                                / (i.occurrences + 1.2 * (0.25 + 0.75 * l.length / t.mean))) AS score
+  FROM asked a JOIN word_index i USING (word) JOIN lengths l USING (page_id), totals t GROUP BY a.text, i.page_id),
+placed AS (SELECT *, (row_number() OVER (PARTITION BY text ORDER BY score DESC, page_id))::INTEGER AS position FROM scores)
+SELECT p.text, p.position, p.page_id, r.name, p.score
+FROM placed p JOIN ({SPELL_RECORDS_SQL}) r USING (page_id) WHERE p.position <= 10"""

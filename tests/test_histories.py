@@ -14,6 +14,8 @@ from grimoire.operators import crawl as C
 from grimoire.operators import extract as X
 from grimoire.operators import graph as G
 from grimoire.operators import search as Q
+from grimoire.operators.runs import as_of
+from grimoire.operators.spelling import near_names
 from grimoire.operators.words import description_words
 
 START = dt.datetime(2026, 3, 1)
@@ -117,3 +119,48 @@ def test_description_words_split_at_tags_and_punctuation(spark):
     df = spark.createDataFrame([(html,), ("plain",), (None,), ("<div class='desc'>" + "-" * 50_000 + "a</div>",)], "html string")
     got = [r.words for r in df.select(description_words(df.html).alias("words")).collect()]
     assert got == [["fire", "ball", "étude", "3d6", "br", "fire", "x"], [], None, ["a"]]
+
+
+def test_as_of_finds_the_last_version_across_buckets(spark):
+    draw = random.Random(3)
+
+    def at():
+        return START + dt.timedelta(minutes=draw.randrange(4000))
+
+    versions = [(draw.choice([1, 1, 2]), at(), f"v{n}") for n in range(60)]
+    rows = [(n, draw.choice([1, 1, 2, 3]), at()) for n in range(300)] + [(900, 1, versions[0][1]), (901, 2, START - dt.timedelta(days=9))]
+    want = {n: max(((since, name) for other, since, name in versions if other == key and since <= when), default=None) for n, key, when in rows}
+    known = spark.createDataFrame(versions, "key int, since timestamp, name string")
+    asked = spark.createDataFrame(rows, "n int, key int, asked timestamp")
+    for seconds in (60, 7200, 10 ** 9):
+        got = as_of(asked, "asked", known, "since", ["key"], seconds).collect()
+        assert {r.n: tuple(r.version) if r.version else None for r in got} == want
+    assert as_of(asked, "asked", known.limit(0), "since").where("version is not null").isEmpty()
+
+
+def _edits(left: str, right: str) -> int:
+    row = list(range(len(right) + 1))
+    for i, a in enumerate(left, 1):
+        before, row[0] = row[0], i
+        for j, b in enumerate(right, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (a != b))
+    return row[-1]
+
+
+def test_near_names_equal_a_comparison_of_all_pairs(spark):
+    draw = random.Random(11)
+    names = {"".join(draw.choices("abcé𝒳 ", k=draw.randint(1, 12))) for _ in range(150)} | {"a", "ab", "Fireball", "Fire Ball"}
+    texts = {"".join(draw.choices("abcé𝒳 ", k=draw.randint(1, 14))) for _ in range(150)} | {"", "x" * 5000, "ifreball", "Fireball", "bc"}
+    for name in sorted(names)[:100]:
+        changed = list(name)
+        for _ in range(draw.randint(1, 3)):
+            changed[draw.randrange(len(changed)):draw.choice([0, 1]) or None] = draw.choice(["", "a", "é"])
+            changed = changed or ["a"]
+        texts.add("".join(changed))
+        spoiled = list(name)
+        spoiled[draw.randrange(len(spoiled))] = draw.choice(["", "c", "bb", "𝒳"])
+        texts.add("".join(spoiled))
+    frames = [spark.createDataFrame([(x,) for x in sorted(rows)] * 2 + [(None,)], f"{column} string") for rows, column in ((texts, "text"), (names, "name"))]
+    for most in (1, 2, 3):
+        want = {(t, n, _edits(t, n)) for t in texts - names - {""} for n in names if abs(len(t) - len(n)) <= most}
+        assert sorted(tuple(r) for r in near_names(*frames, most).collect()) == sorted(row for row in want if row[2] <= most)

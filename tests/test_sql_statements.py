@@ -68,6 +68,10 @@ CASES = [
     (E.description_word_index, XS.DESCRIPTION_WORD_INDEX_SQL),
     (FE.site_outages, FES.SITE_OUTAGES_SQL),
     (FE.fetch_retry_outcomes, FES.FETCH_RETRY_OUTCOMES_SQL),
+    (FE.fetched_page_version, FES.FETCHED_VERSIONS_SQL),
+    (FE.files_saved_in_outages, FES.FILES_IN_OUTAGES_SQL),
+    (FE.crawl_status_cube, FES.CRAWL_STATUS_CUBE_SQL),
+    (S.description_search, SS.DESCRIPTION_SEARCH_SQL),
     (FE.crawl_status_by_agent, FES.CRAWL_STATUS_BY_AGENT_SQL),
     (R.link_edges, RS.LINK_EDGES_SQL),
     (R.link_adjacency, RS.LINK_ADJACENCY_SQL),
