@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grimoire.operators import extract as X
 from grimoire.operators import graph as G
+from grimoire.operators import link_groups as L
 from grimoire.operators.spelling import near_names
 from grimoire.plans.extraction import page_files, records
 from grimoire.plans.tables import load
@@ -211,3 +212,13 @@ def misspelled_link_texts(spark: SparkSession, folder: str, max_edits: int = 2)
     recs = records(spark, folder, keep_flag=True).where("not is_blank")
     names = recs.select(F.trim("name").alias("name")).distinct().checkpoint()
     return near_names(texts.select("text"), names, max_edits).join(texts, "text").select("text", "name", "edits", "links")
+
+
+def mutual_link_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that can all reach one another by links, under the smallest page id of their group."""
+    return L.mutual_groups(*graph(spark, folder))
+
+
+def link_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each page sits in the densely linked core of the site."""
+    return L.core_numbers(*graph(spark, folder))
