@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from grimoire.llm.boosting import BoostedTrees
 
 #: Pages whose texts fill the training layouts, and how many of those are made.
-SAMPLE_PAGES, LAYOUTS = 200, 1_000
+SAMPLE_PAGES, LAYOUTS = 200, 1_500
 
 _ATTRIBUTES = r"""((?:[^'">]++|"[^"]*+"|'[^']*+')*+)"""
 _TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*){_ATTRIBUTES}>|<[/!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>", re.S)
@@ -48,7 +48,7 @@ TOKENS = {
     "content": "article content post entry story main body text page prose blog news document".split(),
 }
 TAGS = {"nav": 1, "header": 2, "footer": 2, "aside": 3, "form": 4, "fieldset": 4, "dialog": 4, "article": 5, "main": 6, "section": 7, "div": 8,
-        "ul": 9, "ol": 9, "dl": 9, "menu": 1, "table": 10, "p": 11, "blockquote": 11, "pre": 11, "body": 12, "html": 12}
+        "ul": 9, "ol": 9, "dl": 9, "menu": 1, "table": 10, "p": 11, "blockquote": 11, "pre": 11, "body": 12, "html": 12, "td": 13, "th": 13, "tr": 14, "tbody": 14}
 #: Tags that say what everything inside them is.
 FRAMES = {1, 2, 3, 4, 5, 6}
 _GROUP = {token: at for at, tokens in enumerate(TOKENS.values()) for token in tokens}
@@ -61,29 +61,39 @@ class Page:
     in links, ends of sentences and links; inline elements without attributes
     belong to the node around them. ``pieces`` are (node, text); node -1 marks the
     border of a block.
+
+    ``open`` are the elements not closed yet, and ``blocks`` the places of those
+    that are not inline, each with the inline ones open inside it. With a count of
+    all open names, every tag finds what it closes without a look at the others, so
+    reading takes time in proportion to the page, however deep it is nested.
     """
 
     def __init__(self, source: str):
         self.nodes: list[list] = [[-1, "html", (0,) * len(TOKENS), 0, 0, 0, 0]]
         self.pieces: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("html", 0)]
+        self.blocks: list[tuple[int, dict[str, int]]] = [(0, {})]
+        self.names = {"html": 1}
+        self.drawings: list[str] = []
         self.links = self.silent = 0
-        at = 0
-        while found := _TAG.search(source, at):
+        at, last = 0, source.rfind(">") + 1
+        while found := _TAG.search(source, at, last):
             self._text(source[at : found.start()])
             at = found.end()
             close, name, attributes = found[1] or found[4], found[2] or found[5], found[3] or found[6] or ""
             if not name:
+                if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                    at = len(source)
                 continue
             name = name.lower()
-            if close or name == "select" and any(other == name for other, _ in self.open):  # a second select only ends the first
+            if close or name == "select" and self.names.get(name):  # a second select only ends the first
                 self._close(name)
             elif name in RAW:
                 end = re.compile(rf"</{name}\b[^>]*>", re.I).search(source, at)
                 at = end.end() if end else len(source)
             else:
                 self._open(name, attributes)
-        self._text(source[at:])
+        self._text(source[at:].partition("<!--")[0])
 
     def _text(self, text: str) -> None:
         if self.open[-1][0] == "head" and text.strip(" \t\n\f\r"):
@@ -105,11 +115,8 @@ class Page:
         if name == "button":
             self._close(name)
         if name in ENDS_DRAWINGS:
-            for other, _ in self.open[::-1]:
-                if other in DRAWING_TEXTS:
-                    break
-                if other in DRAWINGS:
-                    self._close(other)
+            while self.drawings and self.drawings[-1] in DRAWINGS:
+                self._close(self.drawings[-1])
 
     def _open(self, name: str, attributes: str) -> None:
         if self.silent:
@@ -117,15 +124,21 @@ class Page:
         inline = name in INLINE
         if not inline:
             self.pieces.append((-1, " "))
-            names = [other for other, _ in self.open]
-            for ended in [name] if name in LIST_ITEMS else ["p"] if name != "br" else []:
-                around = max((at for at, other in enumerate(names) if other not in INLINE and other != ended), default=0)
-                if ended in names[around:]:
-                    self._close(ended)
+            around = self.open[self.blocks[-1][0]][0]
+            if around == (name if name in LIST_ITEMS else "p") and name != "br":
+                self._close(around)
         if name in VOID or name in DRAWINGS and attributes.endswith("/"):
             return
         self.links += name == "a"
         self.silent += name in SILENT
+        self.names[name] = self.names.get(name, 0) + 1
+        if inline:
+            inside = self.blocks[-1][1]
+            inside[name] = inside.get(name, 0) + 1
+        else:
+            self.blocks.append((len(self.open), {}))
+        if name in DRAWINGS or name in DRAWING_TEXTS:
+            self.drawings.append(name)
         if not inline or attributes.strip() and name != "a":
             counts = [0] * len(TOKENS)
             for value in _NAMES.findall(attributes):
@@ -139,16 +152,24 @@ class Page:
             self.open.append((name, self.open[-1][1]))
 
     def _close(self, name: str) -> None:
-        if name not in INLINE:
+        """Close the innermost such element and all inside it; an inline one only within the block around it."""
+        inline = name in INLINE
+        if not inline:
             self.pieces.append((-1, " "))
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == name:
-                self.links -= sum(other == "a" for other, _ in self.open[at:])
-                self.silent -= sum(other in SILENT for other, _ in self.open[at:])
-                del self.open[at:]
-                return
-            if name in INLINE and self.open[at][0] not in INLINE:
-                return
+        if not (self.blocks[-1][1] if inline else self.names).get(name) or name == "html":
+            return
+        ended = ""
+        while ended != name:
+            ended, _ = self.open.pop()
+            self.names[ended] -= 1
+            self.links -= ended == "a"
+            self.silent -= ended in SILENT
+            if ended in INLINE:
+                self.blocks[-1][1][ended] -= 1
+            else:
+                self.blocks.pop()
+            if self.drawings and ended == self.drawings[-1]:
+                self.drawings.pop()
 
     def features(self) -> np.ndarray:
         """Per node: tag, attribute tokens, the same of what is around it, depth, subtree densities, and its place among its siblings."""
@@ -171,8 +192,9 @@ class Page:
             around[at] = around[above]
             if tags[above] in FRAMES or tokens[above].any():
                 around[at] = tags[above], tokens[above, :-1].sum(), tokens[above, -1]
+        named_other, named_article = (tags > 0) & (tags <= 4) | tokens[:, :-1].any(axis=1), np.isin(tags, (5, 6)) | (tokens[:, -1] > 0)
         return np.column_stack([
-            tags, tokens, tags[up], around,
+            tags, tokens, named_other, named_article, tags[up], around,
             np.minimum(depth, 12), np.log1p(chars), linked / np.maximum(chars, 1), stops / np.maximum(chars, 1) * 100,
             links / nodes, np.log1p(chars / nodes), chars / max(chars[0], 1), chars / np.maximum(chars[up], 1),
             order / np.maximum(siblings[up], 1), np.minimum(siblings[up], 30), linked[up] / np.maximum(chars[up], 1),
@@ -232,22 +254,43 @@ def _layout(texts: list[str], dice: random.Random) -> str:
 
     def article() -> str:
         parts = [f"<h1 data-main>{say(2, 9)}</h1>"] if dice.random() < 0.8 else []
-        for _ in range(dice.choice([0, 1, 1, 2, 3, 5, 8, 14])):
-            text = say(1, 5) if dice.random() < 0.15 else say(8, 90)
+        paragraphs = dice.choice([0, 1, 1, 2, 3, 5, 8, 14]) if parts else dice.choice([1, 1, 2, 3, 5, 8])
+        for _ in range(paragraphs):
+            text = say(1, 5) if dice.random() < (0.15 if paragraphs > 1 else 0.4) else say(8, 90)
             parts.append(f"<p data-main><b>{text}<br>" if dice.random() < 0.2 else f"<p data-main>{text}</p>")
             if dice.random() < 0.08:
                 parts.append(f"<h2 data-main>{say(1, 6)}</h2>")
             if dice.random() < 0.06:
                 parts.append("<ul data-main>" + "".join(f"<li data-main>{say(2, 15)}</li>" for _ in range(dice.randint(2, 6))) + "</ul>")
+            if dice.random() < 0.06:
+                cells = "".join(f"<td data-main>{say(1, 4)}</td>" for _ in range(dice.randint(2, 4)))
+                parts.append(f"<table data-main>{f'<tr data-main>{cells}</tr>' * dice.randint(1, 5)}</table>")
             if dice.random() < 0.06:
                 parts.append(extra(*dice.choice(EXTRAS)))
         tag, name = dice.choice(ARTICLES)
+        if dice.random() < 0.2:
+            return "".join(parts)
         return f"<{tag}{f' class={chr(39)}{name}{chr(39)}' if name else ''} data-main>{''.join(parts)}</{tag}>"
 
-    before = [extra(*dice.choice(EXTRAS)) for _ in range(dice.randint(0, 4))]
-    after = [extra(*dice.choice(EXTRAS)) for _ in range(dice.randint(0, 4))]
-    body = "".join([*before, article(), *after])
-    return f"<body data-main>{f'<div class=page data-main>{body}</div>' if dice.random() < 0.3 else body}</body>"
+    def cell(inner: str, mark: str = "") -> str:
+        return f"<td{dice.choice(['', ' width=20%', ' valign=top'])}{mark}>{inner}</td>"
+
+    def in_table(before: list[str], main: str, after: list[str]) -> str:
+        """The page as rows of a table: what surrounds the article above, below and beside it."""
+        beside = [cell(before.pop()) if before and dice.random() < 0.5 else "", cell(after.pop(0)) if after and dice.random() < 0.5 else ""]
+        rows = [f"<tr>{cell(part)}</tr>" for part in before] + [f"<tr data-main>{beside[0]}{cell(main, ' data-main')}{beside[1]}</tr>"]
+        return f"<table data-main>{''.join(rows + [f'<tr>{cell(part)}</tr>' for part in after])}</table>"
+
+    extras = [(*dice.choice(EXTRAS), bool(at % 2)) for at in range(dice.choice([0, 1, 2, 3, 5, 8]))]
+    before, after = ([extra(*kind) for *kind, late in extras if late == side] for side in (False, True))
+    form = dice.random()
+    if form < 0.3:
+        body = in_table(before, article(), after)
+        if dice.random() < 0.3:
+            body = in_table([], body, [])
+    else:
+        body = "".join([*before, article(), *after])
+    return f"<body data-main>{f'<div class=page data-main>{body}</div>' if form > 0.8 else body}</body>"
 
 
 def _sample_texts(pages: DataFrame) -> list[str]:

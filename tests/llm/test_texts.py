@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import sys
+import time
 
 import numpy as np
 import pytest
@@ -108,6 +109,8 @@ def test_main_text_of_made_up_pages(spark, trees):
     ("<head><template><p>no</p></template><style>no</style> words <b>here</b>", "words here"),
     ("<html><head><title>no</title></head><body>a<p>b", "a b"),
     ("<svg class=icon /><p>a</p><svg><path d=x><p>b</p><svg><foreignObject><div><p>no</p></div></foreignObject></svg>c", "a b c"),
+    ("<p>a</p><!-- <p>no</p> > no", "a"),
+    ("<div><b>a</i></p></b> b</section></div> c <a href=x", "a b c <a href=x"),
     ("<button>no<button>no</button><p>a</p><select><option>no<select><p>b", "a b"),
 ])
 def test_silent_elements_of_any_depth(source, expected):
@@ -115,6 +118,32 @@ def test_silent_elements_of_any_depth(source, expected):
     assert page.text(np.ones(len(page.nodes), dtype=bool)) == expected
 
 
+SENTENCE = "The keeper of the house went out, and nobody saw them again for a long time."
+
+
+@pytest.mark.parametrize("source, expected", [
+    (f"<table><tr><td><p>{SENTENCE}</p></td></tr></table>", SENTENCE),
+    (f"<table><tr><td colspan=2><a href=/>Home</a> <a href=/n>News</a></td></tr><tr><td class=menu><a href=/a>One</a><br><a href=/b>Two</a></td>"
+     f"<td><h1>A title</h1><p>{SENTENCE}</p><p>{SENTENCE}</p></td></tr><tr><td colspan=2 class=footer>Imprint</td></tr></table>", f"A title {SENTENCE} {SENTENCE}"),
+    ("<body><p>Closed today.</p><footer>Imprint</footer></body>", "Closed today."),
+    ("<body><div class=content><p>Closed today.</p></div><div class=footer>Imprint</div></body>", "Closed today."),
+    (f"<article><p>{SENTENCE}</p><table><tr><th>Year</th></tr><tr><td>2001</td></tr></table><p>{SENTENCE}</p></article>", f"{SENTENCE} Year 2001 {SENTENCE}"),
+])
+def test_tables_and_short_articles(trees, source, expected):
+    page = main_text.Page(source)
+    assert page.text(page.decode(trees.log_odds(page.features()))) == expected
+
+
+@pytest.mark.parametrize("part", ["<div><span>", "<div><b>x</i></p>", "<svg><g><p>", "<li><i><a href=x>"])
+def test_reading_time_grows_with_the_page_not_its_depth(part):
+    def seconds(times):
+        begin = time.perf_counter()
+        main_text.Page(part * times)
+        return time.perf_counter() - begin
+
+    assert seconds(50_000) < 40 * seconds(5_000) + 1
+
+
 def test_nothing_inside_a_dropped_node_is_kept(trees):
     dice = random.Random(8)
     right = 0
