@@ -244,3 +244,26 @@ def status_cube(fetches: DataFrame) -> DataFrame:
     per_page = counted.groupingSets([["page_id", *chosen] for chosen in sets], "page_id", *names).agg(*flags, F.sum("fetches").alias("fetches"))
     keys = [*names, "all_agents", "all_statuses", "all_days"]
     return per_page.groupBy(*keys).agg(F.sum("fetches").alias("fetches"), F.count("*").alias("pages"))
+
+
+def joined_sessions(parts: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Join ``parts(started_at, ended_at, fetches, failed)`` of equal ``keys`` that are at most ``gap_minutes`` apart."""
+    order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
+    before = F.max("ended_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = before.isNull() | (F.unix_micros("started_at") - F.unix_micros(before) > gap_minutes * 60_000_000)
+    numbered = parts.withColumn("apart", apart.cast("int")).withColumn("session", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "session").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.sum("fetches").alias("fetches"), F.sum("failed").alias("failed")).drop("session")
+
+
+def crawler_sessions(fetches: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 3600) -> DataFrame:
+    """Per crawler version, its runs of fetches without a pause of more than ``gap_minutes``.
+
+    Fetches are first joined within short spans of time, which leaves a few parts of
+    each; so a version that makes most fetches is many tasks' work.
+    """
+    one, failed = F.lit(1).cast("long"), is_failure(F.col("status"), False).cast("long")
+    parts = fetches.select("agent", F.col("fetched_at").alias("started_at"), F.col("fetched_at").alias("ended_at"), one.alias("fetches"),
+                           failed.alias("failed"), time_bucket("fetched_at", bucket_seconds).alias("bucket"))
+    return joined_sessions(joined_sessions(parts, ["agent", "bucket"], gap_minutes).drop("bucket"), ["agent"], gap_minutes)

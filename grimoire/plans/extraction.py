@@ -20,8 +20,8 @@ from grimoire.plans.tables import load
 from grimoire.session import new_work_dir, shared_dir
 from grimoire.sources import files as S
 from grimoire.sources.tables import RECORD_SCHEMA, RECORDS_TABLE_SCHEMA, read_table, write_results
-from grimoire.streaming.records import records_table as stored_records
-from grimoire.streaming.sinks import KeyedTable
+from grimoire.streaming.records import read_records
+from grimoire.streaming.sinks import append
 
 
 def page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,18 +130,18 @@ def spell_records_merge(spark: SparkSession, folder: str,
     """
     files = page_files(spark, folder)
     early = F.coalesce(arrival_date("path") < F.lit(cutoff), F.lit(False))
-    table = stored_records(spark, new_work_dir(spark, "records_merge"))
-    table.commit(0, X.latest_records(X.file_records(files.where(early))))
-    merge_records(table, 1, files.where(~early))
-    return table.read()
+    path = new_work_dir(spark, "records_merge")
+    append(X.latest_records(X.file_records(files.where(early))), path)
+    merge_records(path, files.where(~early))
+    return read_records(spark, path)
 
 
-def merge_records(table: KeyedTable, number: int, files: DataFrame) -> None:
-    """Merge number ``number`` into a stored records table: writes the records that change it, once."""
+def merge_records(path: str, files: DataFrame) -> None:
+    """Merge files into the stored records table at ``path``: appends the records that change it, so a second merge adds none."""
     newest = X.latest_records(X.file_records(files))
-    known = table.read().select("page_id", F.struct("modified_at", "source_path").alias("known"))
+    known = read_records(files.sparkSession, path).select("page_id", F.struct("modified_at", "source_path").alias("known"))
     newer = F.col("known").isNull() | (F.struct("modified_at", "source_path") > F.col("known"))
-    table.commit(number, newest.join(known, "page_id", "left").where(newer).drop("known"))
+    append(newest.join(known, "page_id", "left").where(newer).drop("known"), path)
 
 
 # The reasons a page file cannot give a proper record, in the order checked.

@@ -54,3 +54,13 @@ SAVED_SEARCH_ALERTS_SQL = f"""
 WITH {RECORDS_CTE}
 SELECT s.search_id, r.path, r.page_id, r.name, r.modified_at
 FROM file_records r JOIN saved_searches s ON {SAVED_SEARCH_CONDITION}"""
+
+CRAWL_SESSIONS_SQL = """
+WITH fetches AS (SELECT DISTINCT fetch_id, agent, status, fetched_at FROM crawl_log WHERE logged_at - fetched_at <= INTERVAL 2 HOURS),
+marked AS (
+  SELECT *, fetched_at - lag(fetched_at) OVER (PARTITION BY agent ORDER BY fetched_at) > INTERVAL 30 MINUTES AS apart FROM fetches),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY agent ORDER BY fetched_at) AS session FROM marked)
+SELECT agent, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*)::BIGINT AS fetches,
+       count(*) FILTER (WHERE status IS NULL OR status = 429 OR status >= 500)::BIGINT AS failed
+FROM numbered GROUP BY agent, session"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from grimoire.functions.text import utc_date
 from grimoire.operators import crawl as C
 from grimoire.sources import fs
-from grimoire.streaming.sinks import BATCH, KeyedTable, run_available
+from grimoire.streaming.sinks import append, appended, run_available
 
 LATEST_STATUS_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
@@ -34,55 +34,44 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
-FETCH_DAY = "fetch_day"
+FETCH_DAY, BATCH = "fetch_day", "batch"
 
 
-class FetchTable:
-    """Every fetch once: a folder per micro-batch, partitioned by the day of the fetch.
+def _stored_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType()), T.StructField(FETCH_DAY, T.DateType())])
 
-    A redelivered log line repeats the whole row, so its copy can only lie in
-    the partition of the same day. A micro-batch is compared with the days it
+
+def read_fetches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return appended(spark, path, _stored_schema(schema)).select(*schema.fieldNames())
+
+
+def store_new_fetches(lines: DataFrame, batch: int, path: str) -> DataFrame:
+    """Append the fetches of a micro-batch that are not stored yet, and return all that this batch brought.
+
+    A redelivered log line repeats the whole row, so its copy lies in the
+    partition of the same day. A micro-batch is compared with the days it
     touches, however late its lines arrive, and no fetch id stays in streaming
-    state. A replayed micro-batch finds its folder complete and returns it.
+    state. A repeated micro-batch finds its own rows there.
     """
+    spark, schema = lines.sparkSession, _stored_schema(lines.schema)
+    once = C.dedup_fetches(lines).withColumns({BATCH: F.lit(batch).cast("long"), FETCH_DAY: utc_date("fetched_at")})
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-
-    def _complete(self) -> dict[int, str]:
-        found = {}
-        for name in fs.child_dirs(self.spark, self.path):
-            number = name.removeprefix("batch=").split("-", 1)[0]
-            if number.isdigit() and fs.is_complete(self.spark, f"{self.path}/{name}"):
-                found[int(number)] = f"{self.path}/{name}"
-        return found
-
-    def _rows(self, folders: list[str]) -> DataFrame:
-        stored = T.StructType([*self.schema.fields, T.StructField(FETCH_DAY, T.DateType())])
-        if not folders:
-            return self.spark.createDataFrame([], stored)
-        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
-
-    def read(self) -> DataFrame:
-        return self._rows(list(self._complete().values())).select(*self.schema.fieldNames())
-
-    def add(self, batch_id: int, lines: DataFrame) -> DataFrame:
-        """Store the fetches of a micro-batch that no earlier one brought, and return them."""
-        folders = self._complete()
-        if batch_id not in folders:
-            once = lines.select(*self.schema.fieldNames()).dropDuplicates(["fetch_id"]).withColumn(FETCH_DAY, utc_date("fetched_at"))
-            days = [row[0] for row in lines.select(utc_date("fetched_at")).distinct().collect()]
-            known = self._rows([folder for batch, folder in folders.items() if batch < batch_id])
-            known = known.where(F.col(FETCH_DAY).isin(days)).select(FETCH_DAY, "fetch_id")
-            folders[batch_id] = f"{self.path}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-            once.join(known, [FETCH_DAY, "fetch_id"], "left_anti").write.partitionBy(FETCH_DAY).parquet(folders[batch_id])
-        return self._rows([folders[batch_id]])
+    def of_days(days: list[str]) -> DataFrame:
+        return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{day}" for day in days))
+
+    before = fs.child_dirs(spark, path)
+    touched = {f"{FETCH_DAY}={row[0]}" for row in once.select(FETCH_DAY).distinct().collect()} if before else set()
+    if known := sorted(touched.intersection(before)):
+        once = once.join(of_days(known).select(FETCH_DAY, "fetch_id"), [FETCH_DAY, "fetch_id"], "left_anti")
+    append(once.select(*schema.fieldNames()), path, [FETCH_DAY])
+    days = sorted(touched.intersection(fs.child_dirs(spark, path))) if before else fs.child_dirs(spark, path)
+    brought = of_days(days) if days else spark.createDataFrame([], schema)
+    return brought.where(F.col(BATCH) == batch)
 
 
 def run_dedup_stream(log: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Appends each fetch attempt once to a Parquet table."""
-    table = FetchTable(log.sparkSession, out_path, log.schema)
-    return run_available(log.writeStream.foreachBatch(lambda lines, batch: table.add(batch, lines)), checkpoint)
+    """Appends each fetch attempt once to a Parquet table, partitioned by the day of the fetch."""
+    return run_available(log.writeStream.foreachBatch(lambda lines, batch: store_new_fetches(lines, batch, out_path)), checkpoint)
 
 
 def late_fetches(log: DataFrame, delay_s: int = 3600) -> DataFrame:
@@ -96,28 +85,27 @@ def run_late_stream(log: DataFrame, out_path: str, checkpoint: str, delay_s: int
     return run_dedup_stream(late_fetches(log, delay_s), out_path, checkpoint)
 
 
-def _summed(keys: list[str], latest: list[str], counts: list[str]):
-    """A pick for keyed tables whose batches add to earlier ones: sums of ``counts``, the greatest ``latest``."""
-    def pick(rows: DataFrame) -> DataFrame:
-        newest = [F.max(F.struct(*latest)).alias("newest")] if latest else []
-        rows = rows.groupBy(*keys).agg(*newest, *(F.sum(name).alias(name) for name in counts), F.max(BATCH).alias(BATCH))
-        return rows.select(*keys, *(F.col(f"newest.{name}").alias(name) for name in latest), *counts, BATCH)
-    return pick
+def _run_counted(log: DataFrame, count: Callable[[DataFrame], DataFrame], path: str, checkpoint: str) -> StreamingQuery:
+    """Appends ``count`` of every micro-batch's new fetches, with the batch's number."""
 
+    def handle(lines: DataFrame, batch: int) -> None:
+        counts = count(store_new_fetches(lines, batch, f"{path}/fetches"))
+        append(counts.withColumn(BATCH, F.lit(batch).cast("long")), f"{path}/counts")
 
-def status_table(spark: SparkSession, path: str) -> KeyedTable:
-    pick = _summed(["page_id"], ["fetched_at", "fetch_id", "status"], ["attempts", "failures"])
-    return KeyedTable(spark, path, LATEST_STATUS_SCHEMA, ["page_id"], pick)
+    return run_available(log.writeStream.foreachBatch(handle), checkpoint)
 
 
-def _run_counted(log: DataFrame, count, table: KeyedTable, fetches: str, checkpoint: str) -> StreamingQuery:
-    """Adds ``count`` of every micro-batch's new fetches to ``table``."""
-    seen = FetchTable(log.sparkSession, fetches, log.schema)
+def _read_counts(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """One row per key and batch; a repeated micro-batch has the same ones."""
+    stored = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    return appended(spark, f"{path}/counts", stored).dropDuplicates([*keys, BATCH])
 
-    def handle(lines: DataFrame, batch: int) -> None:
-        table.commit(batch, count(seen.add(batch, lines)))
 
-    return run_available(log.writeStream.foreachBatch(handle), checkpoint)
+def read_latest_status(spark: SparkSession, path: str) -> DataFrame:
+    """Per page, its newest fetch of all batches and the sums of their counts."""
+    newest = F.max(F.struct("fetched_at", "fetch_id", "status")).alias("latest")
+    sums = [F.sum(name).alias(name) for name in ("attempts", "failures")]
+    return _read_counts(spark, path, LATEST_STATUS_SCHEMA, ["page_id"]).groupBy("page_id").agg(newest, *sums).select(*C.status_columns())
 
 
 def run_latest_status_stream(log: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
@@ -127,13 +115,22 @@ def run_latest_status_stream(log: DataFrame, table_path: str, checkpoint: str) -
     them up and takes the greatest ``(fetched_at, fetch_id)``, so neither arrival
     order nor the split into batches matters.
     """
-    table = status_table(log.sparkSession, table_path)
-    return _run_counted(log, C.latest_status, table, f"{table_path}/fetches", checkpoint)
+    return _run_counted(log, C.latest_status, table_path, checkpoint)
+
 
+def read_hourly(spark: SparkSession, path: str, allowance_hours: int = 2, finished_only: bool = False) -> DataFrame:
+    """Counts per window; ``finished_only`` holds back those for which the log may still bring lines in time.
 
-def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
-    counts = ["attempts", "ok", "not_found", "failed", "bytes"]
-    return KeyedTable(spark, path, HOURLY_SCHEMA, ["window_start", "window_end"], _summed(["window_start", "window_end"], [], counts))
+    A log in order of ``logged_at`` brings none once it has a line from after the allowance.
+    """
+    stored = T.StructType([*HOURLY_SCHEMA.fields, T.StructField("logged_at", T.TimestampType())])
+    rows = _read_counts(spark, path, stored, ["window_end"])
+    sums = [F.sum(name).alias(name) for name in ("attempts", "ok", "not_found", "failed", "bytes")]
+    windows = rows.groupBy("window_start", "window_end").agg(*sums)
+    if finished_only:
+        newest = rows.agg(F.max("logged_at")).first()[0]
+        windows = windows.withColumn("logged_at", F.lit(newest)).where(~C.in_allowance(allowance_hours)).drop("logged_at")
+    return windows
 
 
 def run_hourly_stream(log: DataFrame, table_path: str, checkpoint: str, allowance_hours: int = 2,
@@ -147,6 +144,38 @@ def run_hourly_stream(log: DataFrame, table_path: str, checkpoint: str, allowanc
     accepted = log.withColumn("window_end", C.window_end("fetched_at", hours)).where(C.in_allowance(allowance_hours))
 
     def count(fetches: DataFrame) -> DataFrame:
-        return fetches.groupBy("window_end").agg(*C.window_aggregates()).select(*C.window_columns(hours))
+        newest = F.max("logged_at").alias("logged_at")
+        return fetches.groupBy("window_end").agg(*C.window_aggregates(), newest).select(*C.window_columns(hours), "logged_at")
+
+    return _run_counted(accepted, count, table_path, checkpoint)
+
 
-    return _run_counted(accepted, count, hourly_table(log.sparkSession, table_path), f"{table_path}/fetches", checkpoint)
+SESSION_SCHEMA = T.StructType([
+    T.StructField("agent", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("ended_at", T.TimestampType()),
+    T.StructField("fetches", T.LongType()),
+    T.StructField("failed", T.LongType()),
+])
+
+
+def read_sessions(spark: SparkSession, path: str, gap_minutes: int = 30) -> DataFrame:
+    """The sessions of all batches, those that belong together joined."""
+    parts = _read_counts(spark, path, SESSION_SCHEMA, ["agent", "started_at"]).drop(BATCH)
+    return C.joined_sessions(parts, ["agent"], gap_minutes)
+
+
+def run_session_stream(log: DataFrame, table_path: str, checkpoint: str, gap_minutes: int = 30, delay_s: int = 7200) -> StreamingQuery:
+    """When each crawler version was at work; fetches logged more than ``delay_s`` late go to the side table ``late``.
+
+    Each micro-batch stores the sessions that its own new fetches make. Parts of a
+    session that several batches brought lie no farther apart than its fetches, so
+    joining near parts gives the same sessions for any order and batch split.
+    """
+
+    def handle(lines: DataFrame, batch: int) -> None:
+        store_new_fetches(lines.where(C.is_late(delay_s)), batch, f"{table_path}/late")
+        fetches = store_new_fetches(lines.where(~C.is_late(delay_s)), batch, f"{table_path}/fetches")
+        append(C.crawler_sessions(fetches, gap_minutes).withColumn(BATCH, F.lit(batch).cast("long")), f"{table_path}/counts")
+
+    return run_available(log.writeStream.foreachBatch(handle), checkpoint)

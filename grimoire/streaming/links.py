@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from grimoire.streaming.sinks import KeyedTable, run_available, upsert_into
+from grimoire.streaming.sinks import append_to, appended, run_available
 
 IN_DEGREE_SCHEMA = T.StructType([
     T.StructField("dst", T.LongType()),
@@ -15,20 +15,18 @@ IN_DEGREE_SCHEMA = T.StructType([
 ])
 
 
-def in_degree_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, IN_DEGREE_SCHEMA, ["dst"])
+def read_in_degrees(spark: SparkSession, path: str) -> DataFrame:
+    """The newest count per target: counts only grow, so it is the greatest."""
+    return appended(spark, path, IN_DEGREE_SCHEMA).groupBy("dst").agg(F.max("in_degree").alias("in_degree"))
 
 
 def run_in_degree_stream(links: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
-    """Counts in-links per target as link rows arrive, upserting a counts table.
+    """Counts in-links per target as link rows arrive.
 
     The count per target lives in the state store and combines partially in
-    every task, so a hub target costs one state row; each micro-batch replaces
-    the stored counts of the targets it touched.
+    every task, so a hub target costs one state row; each micro-batch appends
+    the new counts of the targets it touched.
     """
-    spark = links.sparkSession
     counts = (links.where(F.col("dst_id").isNotNull())
               .groupBy(F.col("dst_id").alias("dst")).agg(F.count(F.lit(1)).alias("in_degree")))
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(upsert_into(in_degree_table(spark, table_path))))
-    return run_available(writer, checkpoint)
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(append_to(table_path)), checkpoint)

@@ -8,44 +8,32 @@ from pyspark.sql.streaming import StreamingQuery
 from grimoire.operators import extract as X
 from grimoire.operators.search import match_saved_searches
 from grimoire.sources.tables import RECORDS_TABLE_SCHEMA
-from grimoire.streaming.sinks import BATCH, KeyedTable, run_available, upsert_into
+from grimoire.streaming.sinks import append_to, appended, run_available
 
 ALERT_COLUMNS = ["search_id", "path", "page_id", "name", "modified_at"]
 
 
-def newest_file(rows: DataFrame) -> DataFrame:
-    """Per page id, the stored record of its newest file, whatever batch brought it."""
-    cols = RECORDS_TABLE_SCHEMA.fieldNames()
-    best = X.latest_records(rows.withColumnRenamed("source_path", "path"), extra=(BATCH,))
-    return best.select(*cols, BATCH)
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Per page id, the stored record of its newest file, whenever that arrived."""
+    rows = appended(spark, path, RECORDS_TABLE_SCHEMA).withColumnRenamed("source_path", "path")
+    return X.latest_records(rows).select(*RECORDS_TABLE_SCHEMA.fieldNames())
 
 
-def records_table(spark: SparkSession, path: str, compact_every: int = 50) -> KeyedTable:
-    return KeyedTable(spark, path, RECORDS_TABLE_SCHEMA, ["page_id"], pick=newest_file,
-                      compact_every=compact_every)
+def run_records_stream(files: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+    """Extracts a record from every arriving file and keeps the records table up to date.
 
-
-def run_records_stream(files: DataFrame, table_path: str, checkpoint: str,
-                       compact_every: int = 50) -> StreamingQuery:
-    """Extracts a record from every arriving file and upserts the records table.
-
-    Extraction is stateless, per file. Each micro-batch stores the newest
-    record per page id among its files; the table keeps per page id the record
-    of its newest file across batches, so a late-arriving older file never
-    replaces a newer one, and a replayed micro-batch changes nothing.
+    Extraction is stateless, per file. Each micro-batch appends the newest record
+    per page id among its files; readers keep the record of a page's newest file,
+    so neither a late-arriving older file nor a repeated micro-batch changes it.
     """
-    spark = files.sparkSession
-    recs = X.file_records(files)
-    table = records_table(spark, table_path, compact_every)
-    writer = recs.writeStream.foreachBatch(upsert_into(table, X.latest_records))
-    return run_available(writer, checkpoint)
+    return run_available(X.file_records(files).writeStream.foreachBatch(append_to(table_path, X.latest_records)), checkpoint)
 
 
 def run_alerts_stream(files: DataFrame, searches: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Alerts every saved search met by an arriving page version.
 
-    The stream of file records is joined with the static, size-checked search
-    table broadcast to every task; the file sink appends each micro-batch once,
+    The stream of file records is joined with the static search table, which Spark
+    broadcasts if it is small; the file sink appends each micro-batch once,
     recorded in its own commit log, so a restart neither loses nor repeats
     alerts.
     """

@@ -1,127 +1,36 @@
-"""Exactly-once upserts for streaming jobs, on plain Parquet.
+"""Plain Parquet tables that streams append to.
 
-``KeyedTable`` keeps a keyed table as a compacted base plus one change folder
-per micro-batch. Micro-batch ``n`` writes only the rows it changed, tagged with
-``n``; every ``compact_every`` batches the whole table is written once as a new
-base. Reading takes the newest complete base and the complete change folders
-after it, and keeps one row per key. So a batch costs the size of its changes,
-not of the table. A replayed batch finds its folder complete and writes
-nothing; an attempt cut off mid-write leaves a folder without ``_SUCCESS``,
-which readers ignore. Nothing is ever deleted.
+After a stop, Spark runs the last micro-batch again, and its rows may be appended
+twice. So every reader reduces a table in a way that repeated rows do not change:
+it keeps the newest or the greatest row of a key, or one row per key and batch.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from grimoire.sources import fs
 
-BATCH = "_batch"
 
+def append(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to the table at ``path``, which the first rows create."""
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 
-def latest_change(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """A pick that keeps, per key, the row of the latest micro-batch.
 
-    It is a ``max`` over a struct led by the batch number, so it combines
-    partially on every task before the shuffle.
-    """
-    def pick(rows: DataFrame) -> DataFrame:
-        rest = [c for c in rows.columns if c not in keys and c != BATCH]
-        best = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in rest])).alias("_best")
-        return rows.groupBy(*keys).agg(best).select(
-            *keys, *[F.col(f"_best.{c}").alias(c) for c in [BATCH] + rest])
-    return pick
+def appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows appended to ``path`` so far, repeats included; none before the first batch."""
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-class KeyedTable:
-    """A keyed table maintained by a stream from per-batch changes.
-
-    ``pick`` reduces rows that share a key (all columns plus ``_batch``) to one
-    row per key; by default the latest batch wins.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
-                 pick: Callable[[DataFrame], DataFrame] | None = None, compact_every: int = 50):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.keys = keys
-        self.pick = pick or latest_change(keys)
-        self.compact_every = compact_every
-        self.stored = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-
-    def _folders(self, kind: str) -> dict[int, list[str]]:
-        """Folders of ``kind`` per batch number, newest batch first (one listing, no marker checks)."""
-        found: dict[int, list[str]] = {}
-        folder = f"{self.path}/{kind}"
-        for name in fs.child_dirs(self.spark, folder):
-            number = name.split("-", 1)[0]
-            if number.isdigit():
-                found.setdefault(int(number), []).append(f"{folder}/{name}")
-        return dict(sorted(found.items(), reverse=True))
-
-    def _complete(self, folders: list[str]) -> str | None:
-        return next((f for f in folders if fs.is_complete(self.spark, f)), None)
-
-    def _rows(self, upto: int | None = None) -> DataFrame | None:
-        """One row per key (with ``_batch``) as of batch ``upto``, or None when empty.
-
-        Only the newest complete base and the change folders after it are
-        checked for completeness, so a read costs at most ``compact_every``
-        marker checks however long the stream has run.
-        """
-        start, paths = -1, []
-        for batch, folders in self._folders("base").items():
-            base = self._complete(folders) if upto is None or batch <= upto else None
-            if base:
-                start, paths = batch, [base]
-                break
-        changes = []
-        for batch, folders in self._folders("changes").items():
-            if batch <= start:
-                break
-            done = self._complete(folders) if upto is None or batch <= upto else None
-            if done:
-                changes.append(done)
-        paths += sorted(changes)
-        if not paths:
-            return None
-        rows = self.spark.read.schema(self.stored).parquet(*paths)
-        return self.pick(rows).select(*self.stored.fieldNames())
-
-    def commit(self, batch_id: int, changes: DataFrame) -> None:
-        """Writes the changed rows of micro-batch ``batch_id`` once, then compacts when due."""
-        if not self._complete(self._folders("changes").get(batch_id, [])):
-            (changes.select(*self.schema.fieldNames()).withColumn(BATCH, F.lit(batch_id).cast("long"))
-             .write.parquet(f"{self.path}/changes/{batch_id:012d}-{uuid.uuid4().hex[:8]}"))
-        due = (batch_id + 1) % self.compact_every == 0
-        if due and not self._complete(self._folders("base").get(batch_id, [])):
-            self._rows(batch_id).write.parquet(f"{self.path}/base/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
-
-    def read(self) -> DataFrame:
-        """The table: one row per key (empty before the first batch)."""
-        rows = self._rows()
-        if rows is None:
-            return self.spark.createDataFrame([], self.schema)
-        return rows.drop(BATCH)
-
-
-def upsert_into(table: KeyedTable, changes: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function that commits each micro-batch's changed rows to ``table``.
-
-    ``changes`` turns the micro-batch into the rows to store (the batch as it
-    is by default). The rows are written in one action, so a stateful
-    micro-batch plan runs once.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch_id, changes(batch) if changes else batch)
-    return handle
+def append_to(path: str, changes: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends what ``changes`` makes of each micro-batch."""
+    return lambda rows, batch: append(changes(rows), path)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:

@@ -100,6 +100,7 @@ CASES = [
     (ST.crawl_late_arrivals, STS.LATE_FETCHES_SQL),
     (ST.crawl_latest_status, STS.LATEST_FETCH_STATUS_SQL),
     (ST.crawl_hourly_windows, STS.HOURLY_FETCH_COUNTS_SQL),
+    (ST.crawl_sessions_stream, STS.CRAWL_SESSIONS_SQL),
     (ST.link_in_degree_stream, STS.LINK_IN_DEGREES_SQL),
 ]
 

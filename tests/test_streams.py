@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 from collections import defaultdict
@@ -73,7 +74,7 @@ def test_late_arrivals_stream(spark, sf001, run):
 
 def test_latest_status_stream(spark, sf001, run):
     out = run(spark, sf001, "crawl_log", SC.run_latest_status_stream)
-    got = SC.status_table(spark, out).read()
+    got = SC.read_latest_status(spark, out)
     fetches = {r["fetch_id"]: r for r in bf.read(sf001, "crawl_log")}
     per_page = defaultdict(list)
     for r in fetches.values():
@@ -90,7 +91,7 @@ def test_latest_status_stream(spark, sf001, run):
 
 def test_hourly_windows_stream(spark, sf001, run):
     out = run(spark, sf001, "crawl_log", SC.run_hourly_stream)
-    got = SC.hourly_table(spark, out).read()
+    got = SC.read_hourly(spark, out)
     counts = defaultdict(lambda: [0, 0, 0, 0, 0])
     seen = set()
     for r in bf.read(sf001, "crawl_log"):
@@ -115,14 +116,14 @@ def test_hourly_windows_stream(spark, sf001, run):
 
 def test_in_degree_stream(spark, sf001, run):
     out = run(spark, sf001, "page_links", SL.run_in_degree_stream)
-    got = SL.in_degree_table(spark, out).read()
+    got = SL.read_in_degrees(spark, out)
     want = G.in_degree(G.link_edges(load(spark, sf001, "page_links"))).select("dst", "in_degree")
     assert rows(got, "dst", "in_degree") == rows(want, "dst", "in_degree")
 
 
 def test_records_stream(spark, sf001, run):
     out = run(spark, sf001, "page_files", SR.run_records_stream, parts=5)
-    got = SR.records_table(spark, out).read()
+    got = SR.read_records(spark, out)
     want = E.spell_records_build(spark, sf001)
     assert rows(got, *want.columns) == rows(want, *want.columns)
 
@@ -139,7 +140,7 @@ def test_records_stream_late_old_file_does_not_win(spark, sf001, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     SR.run_records_stream(stream_files(spark, str(incoming), SCHEMAS["page_files"], 1), out, ckpt)
     want = E.spell_records_build(spark, sf001)
-    assert rows(SR.records_table(spark, out).read(), *want.columns) == rows(want, *want.columns)
+    assert rows(SR.read_records(spark, out), *want.columns) == rows(want, *want.columns)
 
 
 def test_alerts_stream(spark, sf001, run):
@@ -155,26 +156,35 @@ def test_alerts_stream(spark, sf001, run):
     assert S.search_match_counts(spark, sf001).count() == len(ss)
 
 
-def test_keyed_table_compacts_and_ignores_replays(spark, tmp_path):
-    from pyspark.sql import types as T
+def test_repeated_micro_batches_change_nothing(spark, sf0001, tmp_path):
+    """A stop after the rows were written makes Spark run the batch again; a stop in between leaves part of them."""
+    log = load(spark, sf0001, "crawl_log")
+    first, second = log.where("fetch_id % 3 = 0"), log.where("fetch_id % 2 = 0")
+    path = str(tmp_path / "fetches")
+    brought = SC.store_new_fetches(first, 0, path).count()
+    SC.store_new_fetches(second.where("fetch_id % 4 = 0"), 1, path)
+    again = SC.store_new_fetches(second, 1, path)
+    assert rows(again, "fetch_id") == rows(C.dedup_fetches(second.where("fetch_id % 3 != 0")), "fetch_id")
+    assert SC.store_new_fetches(first, 0, path).count() == brought
+    assert SC.store_new_fetches(first.limit(0), 2, path).isEmpty()
+    want = C.dedup_fetches(first.unionByName(second))
+    assert rows(SC.read_fetches(spark, path, log.schema), "fetch_id") == rows(want, "fetch_id")
 
-    from grimoire.streaming.sinks import KeyedTable
 
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
-    table = KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], compact_every=2)
-    batch = lambda *rs: spark.createDataFrame(list(rs), schema)
-    assert table.read().count() == 0
-    table.commit(0, batch((1, "a"), (2, "b")))
-    table.commit(1, batch((2, "c"), (3, "d")))
-    assert os.listdir(tmp_path / "t" / "base")
-    (tmp_path / "t" / "changes" / "000000000002-cut0ff00").mkdir()  # an attempt cut off mid-write
-    (tmp_path / "t" / "changes" / "_stray").mkdir()
-    table.commit(2, batch((1, "e"), (4, None)))
-    table.commit(2, batch((1, "replayed")))
-    assert rows(table.read(), "k", "v") == [(1, "e"), (2, "c"), (3, "d"), (4, None)]
-    table.commit(3, batch((4, "f")))
-    assert rows(table.read(), "k", "v") == [(1, "e"), (2, "c"), (3, "d"), (4, "f")]
-    assert len(os.listdir(tmp_path / "t" / "base")) == 2
+def test_counts_of_a_repeated_batch_count_once(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    SC.run_latest_status_stream(stream_files(spark, f"{sf0001}/crawl_log.parquet", SCHEMAS["crawl_log"]), out, str(tmp_path / "c"))
+    before = rows(SC.read_latest_status(spark, out), "page_id", "attempts")
+    spark.read.parquet(f"{out}/counts").limit(50).write.mode("append").parquet(f"{out}/counts")
+    assert rows(SC.read_latest_status(spark, out), "page_id", "attempts") == before
+
+
+def test_unfinished_windows_can_be_held_back(spark, sf0001, tmp_path):
+    log, out = load(spark, sf0001, "crawl_log"), str(tmp_path / "out")
+    SC.run_hourly_stream(stream_files(spark, f"{sf0001}/crawl_log.parquet", SCHEMAS["crawl_log"]), out, str(tmp_path / "c"))
+    every, finished = (rows(SC.read_hourly(spark, out, finished_only=only), "window_end") for only in (False, True))
+    newest = max(r.logged_at for r in log.withColumn("window_end", C.window_end()).where(C.in_allowance()).collect())
+    assert finished == [row for row in every if row[0] + dt.timedelta(hours=2) <= newest] and len(finished) < len(every)
 
 
 def test_alerts_stream_with_shuffled_searches(spark, sf001, tmp_path):
@@ -214,17 +224,7 @@ def test_latest_status_stream_any_arrival_order(spark, sf001, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     SC.run_latest_status_stream(stream_files(spark, str(incoming), SCHEMAS["crawl_log"], 1), out, ckpt)
     want = C.latest_status(C.dedup_fetches(load(spark, sf001, "crawl_log")))
-    assert rows(SC.status_table(spark, out).read(), *want.columns) == rows(want, *want.columns)
-
-
-def test_records_stream_compacts_while_running(spark, sf001, tmp_path):
-    incoming = str(tmp_path / "incoming")
-    split_table(f"{sf001}/page_files.parquet", incoming, 7, 0, 7)
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    SR.run_records_stream(stream_files(spark, incoming, SCHEMAS["page_files"], 1), out, ckpt, compact_every=2)
-    assert len(os.listdir(os.path.join(out, "base"))) == 3
-    want = E.spell_records_build(spark, sf001)
-    assert rows(SR.records_table(spark, out).read(), *want.columns) == rows(want, *want.columns)
+    assert rows(SC.read_latest_status(spark, out), *want.columns) == rows(want, *want.columns)
 
 
 def test_fetch_log_newest_first(spark, sf001, tmp_path):
@@ -237,8 +237,20 @@ def test_fetch_log_newest_first(spark, sf001, tmp_path):
             SC.run_hourly_stream(log, str(tmp_path / "hourly"), str(tmp_path / "c1"))
             SC.run_dedup_stream(log, str(tmp_path / "fetches"), str(tmp_path / "c2"))
     want = C.hourly_windows(load(spark, sf001, "crawl_log"))
-    assert rows(SC.hourly_table(spark, str(tmp_path / "hourly")).read(), *want.columns) == rows(want, *want.columns)
-    fetches = SC.FetchTable(spark, str(tmp_path / "fetches"), SCHEMAS["crawl_log"])
-    assert rows(fetches.read(), "fetch_id", "fetched_at") == rows(C.dedup_fetches(load(spark, sf001, "crawl_log")), "fetch_id", "fetched_at")
-    before = fetches.read().count()
-    assert fetches.add(0, load(spark, sf001, "crawl_log")).count() < before == fetches.read().count()
+    assert rows(SC.read_hourly(spark, str(tmp_path / "hourly")), *want.columns) == rows(want, *want.columns)
+    fetches = SC.read_fetches(spark, str(tmp_path / "fetches"), SCHEMAS["crawl_log"])
+    assert rows(fetches, "fetch_id", "fetched_at") == rows(C.dedup_fetches(load(spark, sf001, "crawl_log")), "fetch_id", "fetched_at")
+
+
+def test_sessions_join_across_batches(spark, sf0001, tmp_path):
+    """Files arriving newest first give the same sessions and side table as the whole log at once."""
+    incoming = str(tmp_path / "incoming")
+    for at in (3, 1, 0, 2):
+        split_table(f"{sf0001}/crawl_log.parquet", incoming, 4, at, at + 1)
+        SC.run_session_stream(stream_files(spark, incoming, SCHEMAS["crawl_log"], 1), str(tmp_path / "out"), str(tmp_path / "c"), gap_minutes=300)
+    log = load(spark, sf0001, "crawl_log")
+    want = C.crawler_sessions(C.dedup_fetches(log.where(~C.is_late(7200))), 300)
+    cols = ["agent", "started_at", "ended_at", "fetches", "failed"]
+    assert rows(SC.read_sessions(spark, str(tmp_path / "out"), 300), *cols) == rows(want, *cols) and want.count() > 3
+    late = SC.read_fetches(spark, str(tmp_path / "out" / "late"), log.schema)
+    assert rows(late, "fetch_id") == rows(C.late_arrivals(log, 7200), "fetch_id")
