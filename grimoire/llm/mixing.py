@@ -11,8 +11,10 @@ from grimoire.session import shared_dir
 MAX_EPOCHS = 3
 #: Documents of a source and size class are numbered in this many separate parts.
 PARTS = 256
-#: So many documents of each source are exchanged to come nearer to its target.
-CORRECTIONS = 3
+#: At most so many single documents of each source are exchanged to come nearer to its target.
+CORRECTIONS = 24
+#: At the end, one of so many documents is taken once less and one of as many once more.
+PAIRED = 64
 _GOLDEN = 0.6180339887498949
 
 
@@ -66,12 +68,38 @@ def _numbered(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def _corrections(chosen: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(source, place)`` of the one document per source whose change brings the sum nearest to the target."""
+    """``(source, place)`` of single documents whose change brings their source's sum nearer to its target.
+
+    In each pass a source changes the one document that helps most, until none does.
+    Then it may exchange two, whose sizes differ by what is still missing. The passes
+    only read the documents; what they change is a few rows a source.
+    """
     taken = chosen.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"))
-    missing = sources.join(taken, "source").select("source", (F.col("target") - F.col("taken")).alias("missing"))
-    rest = F.abs(F.abs("missing") - F.col("size"))
-    fitting = chosen.join(missing, "source").where((rest < F.abs("missing")) & (F.col("extra") == (F.col("missing") < 0)))
-    return fitting.groupBy("source").agg(F.min_by("place", F.struct(rest, "place")).alias("place"))
+    missing = sources.join(taken, "source").select("source", (F.col("target") - F.col("taken")).alias("missing")).checkpoint()
+    swaps = chosen.select("source", "place").where("false")
+    for _ in range(CORRECTIONS):
+        rest = F.abs(F.abs("missing") - F.col("size"))
+        fitting = chosen.join(missing, "source").where((rest < F.abs("missing")) & (F.col("extra") == (F.col("missing") < 0)))
+        best = F.min_by(F.struct("place", "size", "extra"), F.struct(rest, "place")).alias("best")
+        found = fitting.join(swaps, ["source", "place"], "left_anti").groupBy("source").agg(best).select("source", "best.*").checkpoint()
+        if found.isEmpty():
+            break
+        swaps = swaps.unionByName(found.select("source", "place")).checkpoint()
+        change = F.when(F.col("extra"), -F.col("size")).otherwise(F.coalesce("size", F.lit(0)))
+        missing = missing.join(found, "source", "left").select("source", (F.col("missing") - change).alias("missing")).checkpoint()
+
+    drawn = F.row_number().over(Window.partitionBy("source", "extra").orderBy("place"))
+    few = chosen.join(swaps, ["source", "place"], "left_anti").withColumn("drawn", drawn).where(F.col("drawn") <= PAIRED)
+    few = few.groupBy("source").agg(*(F.collect_list(F.when(extra, F.struct("size", "place"))).alias(name)
+                                      for name, extra in (("less", F.col("extra")), ("more", ~F.col("extra")))))
+
+    def with_each(less: Column) -> Column:
+        return F.transform("more", lambda more: F.struct(
+            F.abs(F.col("missing") + less["size"] - more["size"]).alias("rest"), less["place"].alias("less"), more["place"].alias("more")))
+
+    pairs = few.join(missing, "source").withColumn("best", F.array_min(F.flatten(F.transform("less", with_each))))
+    pairs = pairs.where(F.col("best.rest") < F.abs("missing"))
+    return swaps.unionByName(pairs.select("source", F.explode(F.array("best.less", "best.more")).alias("place")))
 
 
 def mix_sources(docs: DataFrame, size: Column, weights: DataFrame, share: float = 1.0,
@@ -111,13 +139,9 @@ def mix_sources(docs: DataFrame, size: Column, weights: DataFrame, share: float
         {"extra": spread - F.floor(spread) < rate - F.floor(rate), "copies": F.floor(rate)}
     )
     chosen = chosen.withColumn("copies", F.col("copies") + F.col("extra").cast("long")).checkpoint()
-    for _ in range(CORRECTIONS):
-        swaps = _corrections(chosen, sources).withColumn("swapped", F.lit(True))
-        swapped = F.coalesce("swapped", F.lit(False))
-        chosen = chosen.join(swaps, ["source", "place"], "left").withColumns({
-            "copies": F.when(swapped, F.col("copies") + F.when(F.col("extra"), -1).otherwise(1)).otherwise(F.col("copies")),
-            "extra": F.col("extra") != swapped,
-        }).drop("swapped").checkpoint()
+    swaps = _corrections(chosen, sources).withColumn("swapped", F.lit(True))
+    swapped = F.when(F.col("swapped"), F.when(F.col("extra"), -1).otherwise(1)).otherwise(0)
+    chosen = chosen.join(swaps, ["source", "place"], "left").withColumn("copies", F.col("copies") + swapped)
     mix = F.struct(F.col("each").alias("size"), "source_size", "target", "copies").alias("mix")
     return keyed.join(chosen.select("key", mix).hint("shuffle_hash"), "key").select(
         *(F.col("row")[name].alias(name) for name in docs.columns), "mix"
