@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grimoire.llm.names import unpacked
 from grimoire.session import shared_dir
 
 #: An item is searched for by every run of this many words.
@@ -102,7 +103,7 @@ def _matched_windows(words: Column, items: Column) -> Column:
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Mark the rows of ``docs(doc_id, text)`` that hold passages of ``benchmark(item_id, text)``.
 
-    Returns all columns of ``docs`` and a last one, ``overlap``: ``n_words``,
+    Returns all columns of ``docs`` and a last one, ``overlap``, which replaces one of that name: ``n_words``,
     ``n_hit`` (words inside any run of 13 words that an item also has; a shorter
     item counts as a whole), ``items`` (ids of those items as sorted strings) and
     ``contaminated`` (a word is hit, and at least a twentieth of all). Null texts
@@ -136,6 +137,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     verdict = (F.col("n_hit") > 0) & (LEAST_SHARE * F.col("n_hit") >= F.col("n_words"))
     return whole.select(
-        *(F.col("row")[name].alias(name) for name in docs.columns),
+        *unpacked(docs, ["overlap"]),
         F.struct("n_words", "n_hit", "items", verdict.alias("contaminated")).alias("overlap"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grimoire.llm.boosting import BoostedTrees
+from grimoire.llm.names import packed
 
 #: Pages whose texts fill the training layouts, and how many of those are made.
 SAMPLE_PAGES, LAYOUTS = 200, 1_500
@@ -332,7 +333,7 @@ def train_extractor(pages: DataFrame, seed: int = 0) -> BoostedTrees:
 
 
 def extract_main_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:
-    """Add ``text`` to ``pages(html)``: the article without what surrounds or interrupts it.
+    """Replace ``html`` in ``pages``, and ``text`` if there is one, by ``text``: the article without what surrounds or interrupts it.
 
     Character references are decoded, white space inside a block is one blank, and
     blocks are joined by one blank in page order. Scripts, styles, forms' controls
@@ -350,6 +351,5 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:
                 texts = [page.text(page.decode(part)) for page, part in zip(parsed, parts, strict=True)]
                 yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    kept = [name for name in pages.columns if name not in ("html", "text")]
-    rows = pages.select(F.struct(*kept).alias("row"), F.col("html").cast("string").alias("html"))
+    rows = pages.select(packed(pages, ["html", "text"]), F.col("html").cast("string").alias("html"))
     return rows.mapInArrow(extract, rows.select("row", F.lit("").alias("text")).schema).select("row.*", "text")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grimoire.llm.names import unpacked
 from grimoire.session import shared_dir
 
 #: No source is repeated more often than this.
@@ -108,7 +109,7 @@ def mix_sources(docs: DataFrame, size: Column, weights: DataFrame, share: float
 
     ``size`` measures a document, ``weights(source, weight)`` names every source's
     weight, and the mix holds ``share`` of all sizes. Returns the columns of
-    ``docs`` and ``mix``: ``size``, ``source_size``, ``target`` (the source's share
+    ``docs`` and ``mix``, which replaces one of that name: ``size``, ``source_size``, ``target`` (the source's share
     of the mix) and ``copies`` (how often the document is taken, at most
     ``max_epochs``).
 
@@ -144,5 +145,5 @@ def mix_sources(docs: DataFrame, size: Column, weights: DataFrame, share: float
     chosen = chosen.join(swaps, ["source", "place"], "left").withColumn("copies", F.col("copies") + swapped)
     mix = F.struct(F.col("each").alias("size"), "source_size", "target", "copies").alias("mix")
     return keyed.join(chosen.select("key", mix).hint("shuffle_hash"), "key").select(
-        *(F.col("row")[name].alias(name) for name in docs.columns), "mix"
+        *unpacked(docs, ["mix"]), "mix"
     )

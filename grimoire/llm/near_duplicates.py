@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from grimoire.llm.components import connected_components
+from grimoire.llm.names import column, packed
 from grimoire.llm.textarrays import Block, mix, per_block, span_hashes
 from grimoire.session import shared_dir
 
@@ -106,7 +108,7 @@ def _sketcher(words: int):
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
     """Per document: its set's size, a 128-bit print of the set and its band hashes."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return docs.select(F.col("doc_id").try_cast("long").alias("doc_id"), F.col("text").cast("string")).mapInArrow(
         per_block("text", _sketcher(words)),
         "doc_id long, n_shingles long, print_a long, print_b long, bands array<long>",
     )
@@ -137,7 +139,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFr
     links of similarity 0.8 or more lead to. A-Z count as lower case. A null or
     blank text has no shingles and no links; a shorter text has one shingle.
     Rows that share an id are one document in the links; a row without an id
-    keeps a null component. Other columns are ignored.
+    keeps a null component, and so does one whose id is no whole number. Other
+    columns are ignored.
 
     Equal sets are joined first, so a passage copied a million times is one
     document afterwards. Documents that share a band hash are candidates, and in
@@ -158,7 +161,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFr
     members = banded.join(buckets.select("band", "centre").checkpoint(), "band").distinct().checkpoint()
 
     wanted = members.select("doc_id").distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").try_cast("long").alias("doc_id"), F.col("text").cast("string"))
     texts = texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
     sets = texts.mapInArrow(per_block("text", _set_rows(words)), "doc_id long, shingles array<long>").checkpoint()
 
@@ -178,20 +181,20 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
 
     Rows without an id or without words belong to no group and stay. Rows that share
     an id but not their text are different documents; of rows with the same id and
-    text, one stays.
+    text, one stays. Ids may be texts.
     """
     shared_dir(docs.sparkSession)
-    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+    if isinstance(docs.schema["doc_id"].dataType, StringType) or not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
         return _drop_by_id_and_text(docs, words)
     groups = near_duplicate_groups(docs, words).select("doc_id", "component_id").checkpoint()
     later = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(later.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(later.hint("shuffle_hash"), "doc_id", "left_anti").select(*map(column, docs.columns))
 
 
 def _drop_by_id_and_text(docs: DataFrame, words: int) -> DataFrame:
     """``drop_near_duplicates`` for tables in which several rows share an id."""
     key = F.when(F.isnotnull("doc_id"), F.xxhash64("doc_id", "text")).alias("key")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), key)
+    rows = docs.select(packed(docs, []), key)
     copies = docs.select(key, "doc_id").where("key is not null").groupBy("key").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")).checkpoint()
     groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), words)
     groups = groups.select(F.col("doc_id").alias("key"), F.col("component_id").alias("component")).distinct()

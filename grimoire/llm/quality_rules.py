@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grimoire.llm.names import packed
 from grimoire.llm.statistics import CLASSES, COUNTS, describe_block, letter_words, repeated_words
 from grimoire.llm.textarrays import Block, per_block
 from grimoire.session import shared_dir
@@ -121,6 +122,10 @@ def _base_failed(n_words, n_repeat_words):
     return (n_words < LEAST_WORDS) | (100 * n_repeat_words > MOST_REPEATED * n_words)
 
 
+#: What ``judge_documents`` adds to a table.
+MADE = (*COUNTS, "classes", "base_failed", "class_distance", "word_distance", "kept")
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Apply the rules to every whole text of ``docs(text, lang)``.
 
@@ -130,7 +135,8 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     LEAST_DOCUMENTS that pass the base rules has a reference, made from all of
     them. Documents of other languages are judged by the base rules alone, since
     nothing says what their language looks like. Texts below a distance's length
-    guard are not judged by it. A null text has no words and fails.
+    guard are not judged by it. A null text has no words and fails. Input columns
+    with the names of results are replaced.
     """
     shared_dir(docs.sparkSession)
     texts = F.col("text").cast("string").alias("text")
@@ -140,7 +146,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         distances = word_distances(rows.column("text"), block.word_counts, references)
         return describe_block(rows, block) | {"word_distance": pa.array(distances)}
 
-    rows = docs.select(F.struct(*(name for name in docs.columns if name != "text")).alias("row"), texts)
+    rows = docs.select(packed(docs, ["text", *MADE]), texts)
     counts = [F.lit(0).cast("long").alias(name) for name in COUNTS]
     schema = rows.select("row", *counts, F.array().cast("array<bigint>").alias("classes"), F.lit(0.0).alias("word_distance")).schema
     described = rows.mapInArrow(per_block("text", describe), schema).select("row.*", *COUNTS, "classes", "word_distance")
@@ -155,7 +161,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
                 [batch.column("row"), pa.array(distances), batch.column("word_distance")], ["row", "class_distance", "word_distance"]
             )
 
-    row = F.struct(*(c for c in described.columns if c not in ("classes", "word_distance"))).alias("row")
+    row = packed(described, ["classes", "word_distance"])
     rows = described.select(row, "classes", "word_distance")
     distant = rows.mapInArrow(measure, rows.select("row", F.lit(0.0).alias("class_distance"), "word_distance").schema)
     words = F.col("row.n_words")

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grimoire.llm.names import packed
 from grimoire.llm.statistics import CLASSES, COUNTS
 
 #: Random features, the kernel's width in standard deviations, and the ridge.
@@ -140,12 +141,12 @@ def train_quality(described: DataFrame, labels: DataFrame, seed: int = 0) -> Qua
 
 
 def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the chance of label 1, to the documents' columns of ``described``."""
+    """Add ``score``, the chance of label 1, or replace it in the documents' columns of ``described``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(model.score(_statistics(batch)))], ["row", "score"])
 
     measured = [*COUNTS, "classes", "common"]
-    rows = described.select(F.struct(*(name for name in described.columns if name not in measured)).alias("row"), *measured)
+    rows = described.select(packed(described, [*measured, "score"]), *measured)
     return rows.mapInArrow(score, rows.select("row", F.lit(0.0).alias("score")).schema).select("row.*", "score")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grimoire.llm.names import column, other_names
 from grimoire.llm.textarrays import Block, blocks, mix, per_block
 from grimoire.session import shared_dir
 
@@ -191,7 +192,8 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     ``n_removed``. Words are separated by white space and compared unchanged.
     Windows are judged on the input. A null text stays null and has no words. A
     row without an id is neither cut nor a source; rows that share an id never
-    cut each other. All other columns pass through.
+    cut each other. An id that is no whole number counts as none. All other columns
+    pass through, but for one called ``repeats``, which is replaced.
 
     Neighbouring windows share their smallest 12-word run most of the time, and
     such a series travels to that run's bucket as one string. Only runs whose
@@ -201,10 +203,10 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("doc_id").try_cast("long").alias("doc_id"),
         F.col("text").cast("string").alias("text"),
         F.xxhash64("doc_id", "text").alias("key"),
-        F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text")).alias("rest"),
+        F.struct(*map(column, (name for name in docs.columns if name != "text"))).alias("rest"),
     )
     runs = rows.where("doc_id is not null").select("doc_id", "text", "key")
     runs = runs.mapInArrow(per_block("text", _find_runs), "key long, doc_id long, minimiser long")
@@ -231,5 +233,5 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     schema = rows.select("rest", "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
     cut = rows.join(spans.hint("shuffle_hash"), "key", "left").mapInArrow(per_block("text", _cut), schema)
-    columns = [F.col("text") if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns]
+    columns = [F.col("text") if name == "text" else F.col("rest")[name].alias(name) for name in other_names(docs, ["repeats"])]
     return cut.select(*columns, F.struct("n_words", "n_removed").alias("repeats"))

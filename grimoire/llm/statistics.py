@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grimoire.llm.names import packed
 from grimoire.llm.textarrays import LETTER_BYTES, Block, block_of, byte_set, mix, per_block, span_hashes
 
 #: Frequent words of some languages; their share tells prose from lists and menus.
@@ -122,9 +123,9 @@ def describe_documents(docs: DataFrame) -> DataFrame:
     word that equal an earlier line, ``n_repeat_words`` the words in 8-word windows
     that the text has at least twice, ``classes`` the characters of each of CLASSES
     and ``common`` the occurrences of each of WORDS. A null text counts as empty.
+    Input columns with the names of results are replaced.
     """
-    kept = [name for name in docs.columns if name != "text"]
-    rows = docs.select(F.struct(*kept).alias("row"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(packed(docs, ["text", *COUNTS, "classes", "common"]), F.col("text").cast("string").alias("text"))
     zero, many = F.lit(0).cast("long"), F.array().cast("array<bigint>")
     schema = rows.select("row", *(zero.alias(name) for name in COUNTS), many.alias("classes"), many.alias("common")).schema
     return rows.mapInArrow(per_block("text", _describe), schema).select("row.*", *COUNTS, "classes", "common")

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grimoire.llm.names import unpacked
 from grimoire.llm.textarrays import Block, per_block, span_hashes
 
 
@@ -118,7 +119,7 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[bytes]) -> DataFrame:
     space; each piece is matched from the left with the longest token of
     ``vocabulary``. A piece that cannot be matched to its end counts as one
     unknown token. Null and empty texts have none. Equal words of a block are
-    matched once.
+    matched once. A column ``n_tokens`` of the input is replaced.
     """
     automaton = docs.sparkSession.sparkContext.broadcast(TokenAutomaton.build(vocabulary))
 
@@ -132,4 +133,4 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[bytes]) -> DataFrame:
 
     rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
     counted = rows.mapInArrow(per_block("text", count), rows.select("row", F.lit(0).cast("long").alias("n_tokens")).schema)
-    return counted.select(*(F.col("row")[name].alias(name) for name in docs.columns), "n_tokens")
+    return counted.select(*unpacked(docs, ["n_tokens"]), "n_tokens")

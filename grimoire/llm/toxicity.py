@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grimoire.llm.names import unpacked
 from grimoire.llm.textarrays import LETTER_BYTES, Block, blocks
 
 #: A model learns from at most this many labelled documents, chosen by hash.
@@ -159,7 +160,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...])
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
-    """Add ``toxicity`` to ``docs``: every category's probability, and ``verdict``, true if the last one applies.
+    """Add ``toxicity`` to ``docs``, or replace it: every category's probability, and ``verdict``, true if the last one applies.
 
     Whole texts are read, in lower case, as words of letters and digits. A null or
     blank text has the categories' base rates and is not toxic.
@@ -185,5 +186,5 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     scored = rows.mapInArrow(score, rows.select("row", F.array(F.lit(0.0)).alias("chances"), F.lit(True).alias("verdict")).schema)
     chances = [F.col("chances")[at].alias(name) for at, name in enumerate(chain.categories)]
     return scored.select(
-        *(F.col("row")[name].alias(name) for name in docs.columns), F.struct(*chances, "verdict").alias("toxicity")
+        *unpacked(docs, ["toxicity"]), F.struct(*chances, "verdict").alias("toxicity")
     )
