@@ -14,6 +14,8 @@ from grimoire.session import shared_dir
 WINDOW_WORDS = 13
 #: So many of a window's rarest terms have their postings intersected before texts are compared.
 RAREST_TERMS = 3
+#: In a proximity match, these terms may each stand this many words nearer or farther.
+SLACK_WORDS = 1
 #: Up to this many terms (a few megabytes) are broadcast; more are joined by a shuffle.
 BROADCAST_TERMS = 50_000
 #: A document is contaminated if at least one in this many of its words is hit.
@@ -72,11 +74,10 @@ def aligned(index: DataFrame, lookups: DataFrame, slack: int = 0) -> DataFrame:
         other = F.get("terms", F.lit(rank))
         listed = index.select(F.col("key").alias("in_key"), F.col("term").alias("in_term"), F.col("position").alias("at"))
         single = found.where(other.isNull())
-        expected = F.col("start") + other["offset"]
-        near = F.col("at") == expected if slack == 0 else F.abs(F.col("at") - expected) <= slack
-        several = found.where(other.isNotNull()).join(
-            listed, (F.col("key") == F.col("in_key")) & (other["term"] == F.col("in_term")) & near, "left_semi"
-        )
+        expected = F.explode(F.sequence(F.col("start") + other["offset"] - slack, F.col("start") + other["offset"] + slack))
+        several = found.where(other.isNotNull()).withColumn("expected", expected).join(
+            listed, (F.col("key") == F.col("in_key")) & (other["term"] == F.col("in_term")) & (F.col("at") == F.col("expected")), "left_semi"
+        ).drop("expected").distinct()
         found = several.unionByName(single)
     return found.select("key", "item", "start").distinct()
 
@@ -84,20 +85,24 @@ def aligned(index: DataFrame, lookups: DataFrame, slack: int = 0) -> DataFrame:
 def _matched_windows(words: Column, items: Column) -> Column:
     """The windows of aligned items that a document has word for word: start, size and item_id."""
 
-    def windows(item: Column) -> Column:
+    def windows(item: Column, start: Column) -> Column:
         size = F.least(F.size(item["words"]), F.lit(WINDOW_WORDS))
 
         def window(first: Column) -> Column:
-            start = item["start"] + first
-            same = F.slice(words, start + 1, size) == F.slice(item["words"], first + 1, size)
+            same = F.slice(words, start + first + 1, size) == F.slice(item["words"], first + 1, size)
             return F.struct(
-                start.alias("start"), size.alias("size"), item["item_id"].alias("item_id"),
-                F.when(start >= 0, same).otherwise(False).alias("same"),
+                (start + first).alias("start"), size.alias("size"), item["item_id"].alias("item_id"),
+                F.when(start + first >= 0, same).otherwise(False).alias("same"),
             )
 
-        return F.transform(F.sequence(F.lit(0), F.size(item["words"]) - size), window)
+        return F.filter(F.transform(F.sequence(F.lit(0), F.size(item["words"]) - size), window), lambda window: window["same"])
 
-    return F.filter(F.flatten(F.transform(items, windows)), lambda window: window["same"])
+    return F.flatten(F.transform(items, lambda item: F.flatten(F.transform(item["starts"], lambda start: windows(item, start)))))
+
+
+def _ids(found: str) -> Column:
+    """Different ids in order, without nulls; an empty list for a null."""
+    return F.coalesce(F.array_sort(F.array_distinct(F.filter(found, F.isnotnull))), F.array().cast("array<string>"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -105,8 +110,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns all columns of ``docs`` and a last one, ``overlap``, which replaces one of that name: ``n_words``,
     ``n_hit`` (words inside any run of 13 words that an item also has; a shorter
-    item counts as a whole), ``items`` (ids of those items as sorted strings) and
-    ``contaminated`` (a word is hit, and at least a twentieth of all). Null texts
+    item counts as a whole), ``items`` (ids of those items as sorted strings),
+    ``contaminated`` (a word is hit, and at least a twentieth of all) and
+    ``near_items``. These also have the items with a proximity match: the rarest terms
+    of a run, each at most a word from its place, as if one was put in. Null texts
     have no words, and items without words are never found. An item without an id
     hits words but is not listed. Repeated items and rows change nothing.
     """
@@ -118,25 +125,26 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.withColumn("item", F.xxhash64("item_id", "words")).dropDuplicates(["item"]).checkpoint()
 
     terms = items.select(F.explode("words").alias("term")).distinct().checkpoint()
-    lookups = rarest_terms(items, term_counts(worded, terms)).checkpoint()
+    lookups = rarest_terms(items, term_counts(worded, terms).checkpoint()).checkpoint()
     wanted = lookups.select(F.explode("terms.term").alias("term")).distinct().checkpoint()
     index = postings(worded, wanted).checkpoint()
-    starts = aligned(index, lookups).join(items, "item")
-    starts = starts.groupBy("key").agg(F.collect_set(F.struct("start", "item_id", "words")).alias("items"))
+    starts = aligned(index, lookups, SLACK_WORDS).groupBy("key", "item").agg(F.collect_list("start").alias("starts"))
+    starts = starts.join(items, "item").groupBy("key").agg(F.collect_list(F.struct("item_id", "words", "starts")).alias("items"))
 
     whole = docs.select(F.struct("*").alias("row"), key.alias("key")).join(starts.hint("shuffle_hash"), "key", "left")
     whole = whole.select("row", "items", plain_words(F.col("row.text").cast("string")).alias("words"))
     matched = F.when(F.col("items").isNotNull(), _matched_windows(F.col("words"), F.col("items")))
-    whole = whole.select("row", F.size("words").cast("long").alias("n_words"), matched.alias("windows"))
+    whole = whole.select("row", F.size("words").cast("long").alias("n_words"), F.col("items.item_id").alias("near"), matched.alias("windows"))
     places = F.flatten(F.transform("windows", lambda w: F.sequence(w["start"], w["start"] + w["size"] - 1)))
     whole = whole.select(
         "row",
         "n_words",
         F.coalesce(F.size(F.array_distinct(places)), F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce(F.array_sort(F.array_distinct(F.filter("windows.item_id", F.isnotnull))), F.array().cast("array<string>")).alias("items"),
+        _ids("windows.item_id").alias("items"),
+        _ids("near").alias("near_items"),
     )
     verdict = (F.col("n_hit") > 0) & (LEAST_SHARE * F.col("n_hit") >= F.col("n_words"))
     return whole.select(
         *unpacked(docs, ["overlap"]),
-        F.struct("n_words", "n_hit", "items", verdict.alias("contaminated")).alias("overlap"),
+        F.struct("n_words", "n_hit", "items", verdict.alias("contaminated"), "near_items").alias("overlap"),
     )

@@ -109,6 +109,7 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         "overlap.contaminated",
+        F.size("overlap.near_items").cast("long").alias("n_near_items"),
     )
 
 

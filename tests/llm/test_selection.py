@@ -44,7 +44,8 @@ def test_benchmark_overlap_equals_brute_force(spark):
                     found |= ids
         expected.append((doc_id, len(text), len(hit), sorted(found - {None}), bool(hit) and 20 * len(hit) >= len(text)))
     result = contamination.contamination(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
-    got = [(r.doc_id, *r.overlap) for r in result.collect()]
+    got = [(r.doc_id, *r.overlap[:4]) for r in result.collect()]
+    assert all(set(r.overlap["items"]) <= set(r.overlap.near_items) for r in result.collect())
     assert sorted(got, key=repr) == sorted(expected, key=repr)
     nothing = contamination.contamination(frame(spark, rows), spark.createDataFrame([], "item_id long, text string"))
     assert nothing.where("overlap.n_hit > 0").isEmpty()
@@ -60,6 +61,21 @@ def test_proximity_allows_words_between(spark):
     assert {r.key for r in contamination.aligned(index, lookup, slack=1).collect()} == {1, 2}
 
 
+def test_a_word_put_in_is_a_proximity_match(spark):
+    item = [f"term{i}" for i in range(13)]
+    texts = [item, item[:6] + ["new"] + item[6:], " a b ".join(item).split(), item[:5]]
+    docs = spark.createDataFrame([(at, " ".join(["so", *text, "on"])) for at, text in enumerate(texts)], "doc_id long, text string")
+    found = contamination.contamination(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id: (r.overlap.n_hit, r.overlap.near_items) for r in found.collect()} == {0: (13, ["7"]), 1: (0, ["7"]), 2: (0, []), 3: (0, [])}
+
+
+def test_a_word_that_a_document_repeats_very_often(spark):
+    docs = spark.createDataFrame([(1, "again " * 100_000 + "and more"), (2, "more")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Again"), (2, "again, again"), (3, "again and more")], "item_id long, text string")
+    found = {r.doc_id: r.overlap for r in contamination.contamination(docs, items).collect()}
+    assert found[1].n_hit == 100_002 and found[1]["items"] == ["1", "2", "3"] and found[2].n_hit == 0
+
+
 def test_water_filling_reshares_the_excess(spark):
     sources = spark.createDataFrame([("a", 1.0, 10), ("b", 1.0, 100), ("c", 2.0, 90)], "source string, weight double, source_size long")
     targets = {r.source: r.target for r in mixing.water_filled(sources, 200.0).collect()}
