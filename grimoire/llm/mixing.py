@@ -13,7 +13,7 @@ MAX_EPOCHS = 3
 #: Documents of a source and size class are numbered in this many separate parts.
 PARTS = 256
 #: At most so many single documents of each source are exchanged to come nearer to its target.
-CORRECTIONS = 24
+CORRECTIONS = 6
 #: At the end, one of so many documents is taken once less and one of as many once more.
 PAIRED = 64
 _GOLDEN = 0.6180339887498949
@@ -76,18 +76,20 @@ def _corrections(chosen: DataFrame, sources: DataFrame) -> DataFrame:
     only read the documents; what they change is a few rows a source.
     """
     taken = chosen.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"))
-    missing = sources.join(taken, "source").select("source", (F.col("target") - F.col("taken")).alias("missing")).checkpoint()
-    swaps = chosen.select("source", "place").where("false")
+    nothing = F.array().cast("array<bigint>").alias("places")
+    state = sources.join(taken, "source").select("source", (F.col("target") - F.col("taken")).alias("missing"), nothing).checkpoint()
     for _ in range(CORRECTIONS):
         rest = F.abs(F.abs("missing") - F.col("size"))
-        fitting = chosen.join(missing, "source").where((rest < F.abs("missing")) & (F.col("extra") == (F.col("missing") < 0)))
-        best = F.min_by(F.struct("place", "size", "extra"), F.struct(rest, "place")).alias("best")
-        found = fitting.join(swaps, ["source", "place"], "left_anti").groupBy("source").agg(best).select("source", "best.*").checkpoint()
-        if found.isEmpty():
+        helps = (rest < F.abs("missing")) & (F.col("extra") == (F.col("missing") < 0)) & ~F.array_contains("places", F.col("place"))
+        best = F.min_by(F.struct("place", "size"), F.struct(rest, "place")).alias("best")
+        found = chosen.join(state, "source").where(helps).groupBy("source").agg(best)
+        change = F.signum("missing") * F.coalesce("best.size", F.lit(0))
+        places = F.when(F.col("best").isNull(), F.col("places")).otherwise(F.array_append("places", F.col("best.place").cast("long")))
+        state = state.join(found, "source", "left").select(
+            "source", (F.col("missing") - change).alias("missing"), places.alias("places"), F.col("best").isNotNull().alias("changed")).checkpoint()
+        if state.where("changed").isEmpty():
             break
-        swaps = swaps.unionByName(found.select("source", "place")).checkpoint()
-        change = F.when(F.col("extra"), -F.col("size")).otherwise(F.coalesce("size", F.lit(0)))
-        missing = missing.join(found, "source", "left").select("source", (F.col("missing") - change).alias("missing")).checkpoint()
+    swaps = state.select("source", F.explode("places").alias("place"))
 
     drawn = F.row_number().over(Window.partitionBy("source", "extra").orderBy("place"))
     few = chosen.join(swaps, ["source", "place"], "left_anti").withColumn("drawn", drawn).where(F.col("drawn") <= PAIRED)
@@ -98,7 +100,7 @@ def _corrections(chosen: DataFrame, sources: DataFrame) -> DataFrame:
         return F.transform("more", lambda more: F.struct(
             F.abs(F.col("missing") + less["size"] - more["size"]).alias("rest"), less["place"].alias("less"), more["place"].alias("more")))
 
-    pairs = few.join(missing, "source").withColumn("best", F.array_min(F.flatten(F.transform("less", with_each))))
+    pairs = few.join(state, "source").withColumn("best", F.array_min(F.flatten(F.transform("less", with_each))))
     pairs = pairs.where(F.col("best.rest") < F.abs("missing"))
     return swaps.unionByName(pairs.select("source", F.explode(F.array("best.less", "best.more")).alias("place")))
 
