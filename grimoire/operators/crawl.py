@@ -246,6 +246,32 @@ def status_cube(fetches: DataFrame) -> DataFrame:
     return per_page.groupBy(*keys).agg(F.sum("fetches").alias("fetches"), F.count("*").alias("pages"))
 
 
+def daily_page_sketches(fetches: DataFrame, log2_size: int = 14) -> DataFrame:
+    """``day, fetches, pages``: each UTC day's fetches, and a HyperLogLog sketch of the pages fetched.
+
+    A sketch takes at most about ``2 ** log2_size`` bytes. With the default, estimates
+    are off by 0.8% on average; small numbers are nearly exact.
+    """
+    return fetches.groupBy(utc_date("fetched_at").alias("day")).agg(
+        F.count("*").alias("fetches"), F.hll_sketch_agg("page_id", F.lit(log2_size)).alias("pages"))
+
+
+def pages_in_ranges(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Fetches and estimated distinct pages of each of ``ranges(first_day, last_day)``, from daily sketches alone.
+
+    Both days belong to the range, and a page fetched on several of its days counts
+    once. A range without fetches has 0 in both columns.
+    """
+    ends = ["first_day", "last_day"]
+    ranges = ranges.select(*ends).distinct()
+    first, last = (F.lit(day).cast("date") for day in sketches.agg(F.min("day"), F.max("day")).first())
+    begin, end = F.greatest("first_day", first), F.least("last_day", last)
+    days = ranges.where(begin <= end).select(*ends, F.explode(F.sequence(begin, end)).alias("day"))
+    found = days.join(sketches, "day").groupBy(*ends).agg(
+        F.sum("fetches").alias("fetches"), F.hll_sketch_estimate(F.hll_union_agg("pages")).alias("pages"))
+    return ranges.join(found, ends, "left").fillna(0, ["fetches", "pages"])
+
+
 def joined_sessions(parts: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
     """Join ``parts(started_at, ended_at, fetches, failed)`` of equal ``keys`` that are at most ``gap_minutes`` apart."""
     order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")

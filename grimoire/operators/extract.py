@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grimoire.functions.text import between, decode_utf8, remove_line_breaks
@@ -167,22 +167,54 @@ def merge_latest(existing: DataFrame, incoming: DataFrame, fields=SPELL_FIELDS)
 LABELLED_FIELD = r"<[bB]>([^<]*)</b>([^<]*)"
 
 
+def file_fields(files: DataFrame) -> DataFrame:
+    """``page_id, modified_at, path, is_blank, fields``: each numbered file's labelled fields in page order."""
+    pages = numeric_files(files).select("page_id", "modified_at", "path",
+                                        remove_line_breaks(decode_utf8("content")).alias("html"))
+    labels, values = (F.regexp_extract_all("html", F.lit(LABELLED_FIELD), group) for group in (1, 2))
+    return pages.select("page_id", "modified_at", "path", blank_flag(F.col("html")).alias("is_blank"),
+                        F.arrays_zip(labels.alias("label"), values.alias("value")).alias("fields"))
+
+
 def page_fields(files: DataFrame) -> DataFrame:
     """``page_id, position, label, value``: every labelled field of each page's newest file.
 
     Labels are found by their form alone, so new ones appear by themselves.
     Both texts stay as they are. Blank pages give no rows.
     """
-    pages = numeric_files(files).select("page_id", "modified_at", "path",
-                                        remove_line_breaks(decode_utf8("content")).alias("html"))
-    labels, values = (F.regexp_extract_all("html", F.lit(LABELLED_FIELD), group) for group in (1, 2))
-    found = pages.select("page_id", "modified_at", "path", blank_flag(F.col("html")).alias("is_blank"),
-                         F.arrays_zip(labels.alias("label"), values.alias("value")).alias("fields"))
-    newest = latest_records(found, fields=(), extra=("is_blank", "fields")).where(~F.col("is_blank"))
+    newest = latest_records(file_fields(files), fields=(), extra=("is_blank", "fields")).where(~F.col("is_blank"))
     return (newest.select("page_id", F.posexplode("fields").alias("at", "field"))
             .select("page_id", (F.col("at") + 1).alias("position"), "field.label", "field.value"))
 
 
+def field_changes(versions: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+    """Every field that differs between a page's file and the one before it, with both values.
+
+    ``versions`` are the stored rows of ``file_fields``. Blank files are passed over.
+    A field is known by its label and ``occurrence``, its number among the file's
+    fields of that label; a value is null where the file lacks the field.
+
+    Only file names are put in order. Each file's fields then meet those of the file
+    before under the later file's name, so a page with very many files is spread
+    over many tasks.
+    """
+    order = ["modified_at", "path"]
+    kept = versions.where(~F.col("is_blank"))
+    named = kept.select("page_id", *order, time_bucket("modified_at", bucket_seconds).alias("bucket"))
+    steps = with_previous(named.withColumn("file", F.col("path")), "file", order, "bucket", ["page_id"])
+    steps = steps.where("previous is not null").select("page_id", *order, "previous").checkpoint()
+    numbered = kept.select("path", F.posexplode("fields").alias("at", "field")).select("path", "field.*", F.row_number().over(
+        Window.partitionBy("path", "field.label").orderBy("at")).alias("occurrence")).checkpoint()
+
+    none = F.lit(None).cast("string")
+    new = numbered.select("path", "label", "occurrence", none.alias("old_value"), F.col("value").alias("new_value"))
+    later = steps.select(F.col("previous").alias("path"), F.col("path").alias("later"))
+    old = numbered.join(later, "path").select(F.col("later").alias("path"), "label", "occurrence", F.col("value").alias("old_value"), none.alias("new_value"))
+    values = new.unionByName(old).groupBy("path", "label", "occurrence").agg(F.max("old_value").alias("old_value"), F.max("new_value").alias("new_value"))
+    changed = values.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return changed.join(steps, "path").select("path", "page_id", "modified_at", "label", "occurrence", "old_value", "new_value")
+
+
 def record_history(records: DataFrame, fields=SPELL_FIELDS, bucket_seconds: int = 86_400) -> DataFrame:
     """Every version of each page's record with the time span in which it held.
 

@@ -26,13 +26,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grimoire.session import shared_dir
+from grimoire.session import new_work_dir, shared_dir
 from grimoire.sources import fs
+from grimoire.sources.tables import write_results
 
 # The damping factor, round count and starting rank of the ranking.
 DAMPING = 0.85
 ROUNDS = 20
 INITIAL_RANK = 1.0
+# Parquet looks up this many values one by one; a longer list only gives a range.
+FEW_SOURCES = 10
 
 
 def link_edges(links: DataFrame, src: str = "src_id", dst: str = "dst_id") -> DataFrame:
@@ -395,21 +398,25 @@ def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
 def link_depth(vertices: DataFrame, edges: DataFrame, start: int) -> DataFrame:
     """``id, depth``: the fewest edges from ``start`` to each vertex, null where no path leads.
 
-    Each round passes depths one edge further over the layout that PageRank
-    uses, hub sources split, with one shuffle. Its self-rows keep the depths found
-    before. The search ends with the first round that reaches no further vertex.
+    Each round follows the edges of the vertices reached last, until none is new.
+    Edges are stored in order of their source. While few vertices are new, as along
+    a chain of pages, Parquet's statistics lead to their edges; every vertex is new
+    only once, so few rounds read all edges.
     """
-    shared_dir(edges.sparkSession)
-    with fixed_plan(edges.sparkSession):
-        prepared = PreparedEdges(edges, vertices)
-        try:
-            depths = vertices.select("id", F.when(F.col("id") == start, 0).alias("rank"))
-            before, reached = -1, 0
-            while reached != before:
-                steps = F.when(F.col("t") == 1, 0).otherwise(1)
-                depths = prepared.with_ranks(depths).groupBy(F.col("dst").alias("id")).agg(
-                    F.min(F.col("rank") + steps).alias("rank")).checkpoint()
-                before, reached = reached, depths.agg(F.count("rank")).first()[0]
-        finally:
-            prepared.release()
-    return depths.withColumnRenamed("rank", "depth")
+    spark = edges.sparkSession
+    ordered = edges.select("src", "dst").repartitionByRange("src", "dst").sortWithinPartitions("src", "dst")
+    edges = spark.read.parquet(write_results(ordered, new_work_dir(spark, "edges")))
+    new = vertices.where(F.col("id") == start).select("id", F.lit(0).alias("depth")).checkpoint()
+    found, depth = new, 0
+    while few := [row.id for row in new.select("id").take(FEW_SOURCES + 1)]:
+        depth += 1
+        if len(few) <= FEW_SOURCES:
+            onward = edges.where(F.col("src").isin(few))
+        else:
+            onward = edges.join(new.select(F.col("id").alias("src")), "src", "left_semi")
+        reached = onward.select(F.col("dst").alias("id")).distinct()
+        new = reached.join(found, "id", "left_anti").withColumn("depth", F.lit(depth)).checkpoint()
+        found = found.unionByName(new)
+        if depth % 20 == 0:
+            found = found.coalesce(spark.sparkContext.defaultParallelism).checkpoint()
+    return vertices.join(found, "id", "left").select("id", "depth")

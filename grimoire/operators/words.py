@@ -17,13 +17,59 @@ DESCRIPTION_START, DESCRIPTION_END = "<div class='desc'>", "</div>"
 _BETWEEN_WORDS = r"<[^>]*>|[^\p{L}\p{M}\p{Nd}<]+|<"
 
 
+def _descriptions(html: Column, start: str, end: str) -> Column:
+    return F.regexp_extract_all(html, F.lit(f"(?s){re.escape(start)}(.*?){re.escape(end)}"), 1)
+
+
 def description_words(html: Column, start: str = DESCRIPTION_START, end: str = DESCRIPTION_END) -> Column:
     """The words of all descriptions of a page in lower case, repeats kept; empty without a description."""
-    found = F.regexp_extract_all(html, F.lit(f"(?s){re.escape(start)}(.*?){re.escape(end)}"), 1)
-    words = F.flatten(F.transform(found, lambda text: F.split(text, _BETWEEN_WORDS)))
+    words = F.flatten(F.transform(_descriptions(html, start, end), lambda text: F.split(text, _BETWEEN_WORDS)))
     return F.transform(F.array_remove(words, ""), lambda word: F.lower(word))
 
 
+def word_sequence(text: Column) -> Column:
+    """The words of any text, split and lower-cased like those of descriptions, joined by single spaces."""
+    return F.lower(F.array_join(F.array_remove(F.split(text, _BETWEEN_WORDS), ""), " "))
+
+
+def page_descriptions(files: DataFrame, start: str = DESCRIPTION_START, end: str = DESCRIPTION_END) -> DataFrame:
+    """``page_id, description``: the word sequence of each description in each page's newest file."""
+    text = F.translate(decode_utf8("content"), "\r\n", "  ")
+    found = numeric_files(files).select("page_id", "modified_at", "path", F.transform(_descriptions(text, start, end), word_sequence).alias("found"))
+    newest = latest_records(found, fields=(), extra=("found",))
+    return newest.select("page_id", F.explode("found").alias("description")).where("description != ''")
+
+
+def name_mentions(descriptions: DataFrame, names: DataFrame, links: DataFrame) -> DataFrame:
+    """``page_id, name, mentions, linked``: the names of other pages that a page's descriptions contain.
+
+    ``names(page_id, name)`` and ``descriptions`` hold word sequences; a name is
+    found wherever all its words follow one another, also inside a longer name.
+    ``linked`` tells whether ``links(src_id, dst_id)`` lead from the page to any page
+    of that name. All inputs should be stored.
+
+    Descriptions are cut into runs of as many words as any name has, and equal runs
+    and names meet in one join. Names have few different lengths, however many there are.
+    """
+    names = names.where("name != ''")
+    known = names.select("name").distinct().checkpoint()
+    lengths = sorted(row[0] for row in known.select(F.size(F.split("name", " "))).distinct().collect())
+    words = F.col("words")
+
+    def runs(length: int) -> Column:
+        starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.array_join(F.slice(words, at, length), " "))
+
+    split = descriptions.select("page_id", F.split("description", " ").alias("words"))
+    every = split.select("page_id", F.explode(F.flatten(F.array(*map(runs, lengths or [1])))).alias("name"))
+    mentions = every.join(known, "name").join(names, ["page_id", "name"], "left_anti").select("page_id", "name", F.lit(1).alias("mentions"))
+    targets = names.select(F.col("page_id").alias("dst_id"), "name")
+    linked = links.select("src_id", "dst_id").distinct().join(targets, "dst_id").select(F.col("src_id").alias("page_id"), "name", F.lit(0).alias("mentions"))
+    both = mentions.unionByName(linked).groupBy("page_id", "name").agg(
+        F.sum("mentions").alias("mentions"), (F.min("mentions") == 0).alias("linked"))
+    return both.where("mentions > 0")
+
+
 def page_words(files: DataFrame, start: str = DESCRIPTION_START) -> DataFrame:
     """``word, page_id, occurrences`` for the descriptions of each page's newest file.
 

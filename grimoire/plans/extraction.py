@@ -311,6 +311,13 @@ def page_fields_build(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def page_field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch job: an errata list for readers, one stored row per field that a page's new version changed."""
+    shared_dir(spark)
+    versions = X.file_fields(page_files(spark, folder)).checkpoint()
+    return spark.read.parquet(write_results(X.field_changes(versions), new_work_dir(spark, "field_changes")))
+
+
 def description_word_index(spark: SparkSession, folder: str, marker: str = W.DESCRIPTION_START) -> DataFrame:
     """Batch job: the word index of all spell descriptions, stored in order of words.
 

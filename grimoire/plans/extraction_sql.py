@@ -225,3 +225,38 @@ words AS (SELECT page_id, lower(unnest(regexp_extract_all(regexp_replace(text, '
                                                           '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+'))) AS word FROM descriptions)
 SELECT word, page_id, count(*)::BIGINT AS occurrences, (count(*) OVER (PARTITION BY word))::BIGINT AS pages
 FROM words GROUP BY word, page_id"""
+
+PAGE_FIELD_CHANGES_SQL = f"""
+WITH {PAGE_TEXT_CTE},
+kept AS (SELECT path, page_id, modified_at, regexp_extract_all(html, '<[bB]>[^<]*</b>[^<]*') AS found,
+                lag(path) OVER (PARTITION BY page_id ORDER BY modified_at, path) AS previous
+         FROM joined WHERE NOT ({_BLANK})),
+listed AS (SELECT path, unnest(found) AS field, generate_subscripts(found, 1) AS place FROM kept),
+labelled AS (SELECT path, place, regexp_extract(field, '^<[bB]>([^<]*)</b>', 1) AS label,
+                    regexp_extract(field, '</b>([^<]*)$', 1) AS value FROM listed),
+fields AS (SELECT path, label, row_number() OVER (PARTITION BY path, label ORDER BY place) AS occurrence, value FROM labelled),
+earlier AS (SELECT k.path, f.label, f.occurrence, f.value FROM kept k JOIN fields f ON f.path = k.previous),
+compared AS (SELECT path, label, occurrence, e.value AS old_value, f.value AS new_value
+             FROM fields f FULL JOIN earlier e USING (path, label, occurrence))
+SELECT k.path, k.page_id, k.modified_at, label, occurrence::INTEGER AS occurrence, old_value, new_value
+FROM compared c JOIN kept k ON k.path = c.path
+WHERE k.previous IS NOT NULL AND old_value IS DISTINCT FROM new_value"""
+
+_WORDS_OF = r"""list_transform(regexp_extract_all(regexp_replace({}, '<[^>]*>', ' ', 'g'), '[\p{{L}}\p{{M}}\p{{Nd}}]+'), lambda w: lower(w))"""
+_NAME_WORDS, _TEXT_WORDS = _WORDS_OF.format("name"), _WORDS_OF.format("text")
+
+SPELL_MENTIONS_SQL = f"""
+WITH {RECORDS_CTE},
+names AS (SELECT page_id, {_NAME_WORDS} AS name FROM records WHERE NOT is_blank AND len({_NAME_WORDS}) > 0),
+newest AS (SELECT page_id, translate(arg_max(html, (modified_at, path)), chr(13) || chr(10), '  ') AS html
+           FROM decoded GROUP BY page_id),
+texts AS (SELECT page_id, unnest(regexp_extract_all(html, '(?s)<div class=''desc''>(.*?)</div>', 1)) AS text FROM newest),
+descriptions AS (SELECT page_id, {_TEXT_WORDS} AS words FROM texts),
+mentions AS (
+  SELECT d.page_id, n.name,
+         sum(len(list_filter(range(1, len(words) - len(name) + 2), lambda i: words[i:i + len(name) - 1] = name))) AS mentions
+  FROM descriptions d CROSS JOIN (SELECT DISTINCT name FROM names) n GROUP BY d.page_id, n.name)
+SELECT m.page_id, array_to_string(m.name, ' ') AS name, m.mentions::BIGINT AS mentions,
+       EXISTS (SELECT 1 FROM page_links l JOIN names t ON t.page_id = l.dst_id WHERE l.src_id = m.page_id AND t.name = m.name) AS linked
+FROM mentions m
+WHERE m.mentions > 0 AND NOT EXISTS (SELECT 1 FROM names o WHERE o.page_id = m.page_id AND o.name = m.name)"""

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grimoire.operators import crawl as C
 from grimoire.plans.extraction import page_files
@@ -64,3 +68,18 @@ def files_saved_in_outages(spark: SparkSession, folder: str) -> DataFrame:
 def crawl_status_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Fetches and pages by crawler version, status and day with all subtotals, for a dashboard."""
     return C.status_cube(_fetches(spark, folder, "page_id", "status", "fetched_at", "agent"))
+
+
+def distinct_pages_by_range(spark: SparkSession, folder: str, ranges: Sequence[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """About how many different pages were fetched in any range of days, read from small stored daily summaries.
+
+    ``ranges`` are first and last days; by default, the 28 days up to each day with a fetch.
+    """
+    fetches = C.dedup_fetches(fetch_log(spark, folder).select("fetch_id", "page_id", "fetched_at"))
+    out = write_results(C.daily_page_sketches(fetches), new_work_dir(spark, "daily_pages"))
+    sketches = spark.read.parquet(out)
+    if ranges is None:
+        asked = sketches.select(F.date_sub("day", 27).alias("first_day"), F.col("day").alias("last_day"))
+    else:
+        asked = spark.createDataFrame(list(ranges), "first_day date, last_day date")
+    return C.pages_in_ranges(sketches, asked)

@@ -9,6 +9,7 @@ from grimoire.operators import extract as X
 from grimoire.operators import graph as G
 from grimoire.operators import link_groups as L
 from grimoire.operators.spelling import near_names
+from grimoire.operators.words import name_mentions, page_descriptions, word_sequence
 from grimoire.plans.extraction import page_files, records
 from grimoire.plans.tables import load
 from grimoire.session import new_work_dir, shared_dir
@@ -214,6 +215,19 @@ def misspelled_link_texts(spark: SparkSession, folder: str, max_edits: int = 2)
     return near_names(texts.select("text"), names, max_edits).join(texts, "text").select("text", "name", "edits", "links")
 
 
+def spell_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch job: which spells a page's description names and whether the page links to them, stored.
+
+    Rows that are not linked are links to add.
+    """
+    shared_dir(spark)
+    recs = records(spark, folder, keep_flag=True).where("not is_blank")
+    names = recs.select("page_id", word_sequence(F.col("name")).alias("name")).checkpoint()
+    descriptions = page_descriptions(page_files(spark, folder)).checkpoint()
+    found = name_mentions(descriptions, names, links(spark, folder))
+    return spark.read.parquet(write_results(found, new_work_dir(spark, "spell_mentions")))
+
+
 def mutual_link_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Pages that can all reach one another by links, under the smallest page id of their group."""
     return L.mutual_groups(*graph(spark, folder))

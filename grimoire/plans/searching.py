@@ -16,7 +16,7 @@ from grimoire.plans.ranking import pagerank
 from grimoire.plans.tables import load
 from grimoire.session import new_work_dir, shared_dir
 from grimoire.sources.files import numeric_files
-from grimoire.sources.tables import read_table, write_results
+from grimoire.sources.tables import write_results
 
 RECORD_COLUMNS = list(Q.RECORD_COLUMNS)
 
@@ -122,13 +122,14 @@ def search_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_per_search(results: DataFrame, path: str) -> DataFrame:
-    """Stores ``results`` with a folder per search and reads them back.
+    """Stores ``results`` in order of searches and reads them back.
 
-    A search with very many results is written by several tasks.
+    A search's rows lie together, and files' own statistics lead to them, so the
+    number of files does not grow with the number of searches. A search with very
+    many results is written by several tasks.
     """
-    ordered = results.repartitionByRange("search_id", "page_id")
-    write_results(ordered, path, partition_by=["search_id"])
-    return read_table(results.sparkSession, path, results.schema).select(results.columns)
+    ordered = results.repartitionByRange("search_id", "page_id").sortWithinPartitions("search_id", "page_id")
+    return results.sparkSession.read.parquet(write_results(ordered, path))
 
 
 def saved_search_run(spark: SparkSession, folder: str) -> DataFrame:

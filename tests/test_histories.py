@@ -16,7 +16,7 @@ from grimoire.operators import graph as G
 from grimoire.operators import search as Q
 from grimoire.operators.runs import as_of
 from grimoire.operators.spelling import near_names
-from grimoire.operators.words import description_words
+from grimoire.operators.words import description_words, name_mentions
 
 START = dt.datetime(2026, 3, 1)
 
@@ -164,3 +164,50 @@ def test_near_names_equal_a_comparison_of_all_pairs(spark):
     for most in (1, 2, 3):
         want = {(t, n, _edits(t, n)) for t in texts - names - {""} for n in names if abs(len(t) - len(n)) <= most}
         assert sorted(tuple(r) for r in near_names(*frames, most).collect()) == sorted(row for row in want if row[2] <= most)
+
+
+def test_page_sketches_answer_any_range_of_days(spark):
+    draw = random.Random(3)
+    fetches = [(n, 1 if n % 3 else draw.randrange(9_000), START + dt.timedelta(minutes=draw.randrange(40 * 1440))) for n in range(20_000)]
+    day = START.date()
+    ranges = [(day + dt.timedelta(days=a), day + dt.timedelta(days=b)) for a, b in [(0, 0), (3, 9), (-400, 2), (5, 900), (-9, -1), (50, 60), (8, 4), (3, 9)]]
+    sketches = C.daily_page_sketches(spark.createDataFrame(fetches, "fetch_id bigint, page_id bigint, fetched_at timestamp")).checkpoint()
+    asked = spark.createDataFrame(ranges, "first_day date, last_day date")
+    got = {(r.first_day, r.last_day): (r.fetches, r.pages) for r in C.pages_in_ranges(sketches, asked).collect()}
+    assert set(got) == set(ranges)
+    for (first, last), (count, pages) in got.items():
+        inside = [page for _, page, at in fetches if first <= at.date() <= last]
+        assert count == len(inside)
+        assert abs(pages - len(set(inside))) <= max(2, 0.05 * len(set(inside)))
+    empty = C.pages_in_ranges(sketches.where("false"), asked).collect()
+    assert {(r.fetches, r.pages) for r in empty} == {(0, 0)} and len(empty) == len(set(ranges))
+
+
+def test_field_changes_compare_neighbouring_files(spark):
+    def file(path, page, hours, fields, blank=False):
+        return path, page, START + dt.timedelta(hours=hours), blank, fields
+
+    versions = spark.createDataFrame([
+        file("c", 1, 30, [("Range", "far"), ("Note", "x")]), file("a", 1, 0, [("Range", "near"), ("Note", "x"), ("Note", "")]),
+        file("b", 1, 1, [], True), file("d", 1, 30, [("Note", "x"), ("Range", "far")]), file("e", 1, 90, []), file("f", 2, 0, [("Range", "near")]),
+    ], "path string, page_id bigint, modified_at timestamp, is_blank boolean, fields array<struct<label:string,value:string>>")
+    want = {("c", "Range", 1, "near", "far"), ("c", "Note", 2, "", None), ("e", "Note", 1, "x", None), ("e", "Range", 1, "far", None)}
+    for seconds in (60, 86_400, 10 ** 9):
+        got = X.field_changes(versions, seconds).collect()
+        assert {(r.path, r.label, r.occurrence, r.old_value, r.new_value) for r in got} == want and len(got) == len(want)
+
+
+def test_names_are_found_word_after_word(spark):
+    descriptions = spark.createDataFrame([(1, "fire ball fire ball fire"), (1, "ball"), (2, "a fire"), (3, "aa aa aa")], "page_id bigint, description string")
+    names = spark.createDataFrame([(2, "fire"), (4, "ball fire"), (5, "fire ball fire"), (6, "aa aa"), (7, "ball fire"), (8, "")], "page_id bigint, name string")
+    links = spark.createDataFrame([(1, 7), (1, 7), (3, 2), (1, None)], "src_id bigint, dst_id bigint")
+    got = {tuple(row) for row in name_mentions(descriptions, names, links).collect()}
+    assert got == {(1, "fire", 3, False), (1, "ball fire", 2, True), (1, "fire ball fire", 2, False), (3, "aa aa", 2, False)}
+    assert name_mentions(descriptions, names.where("false"), links).count() == 0
+
+
+def test_link_depth_follows_long_chains(spark):
+    edges = [(n, n + 1) for n in range(45)] + [(45, 100 + n) for n in range(30)] + [(100 + n, 200) for n in range(30)]
+    graph = spark.createDataFrame([(n,) for n in {v for edge in edges for v in edge}], "id bigint"), spark.createDataFrame(edges, "src bigint, dst bigint")
+    depths = {r.id: r.depth for r in G.link_depth(*graph, start=0).collect()}
+    assert depths == {n: n for n in range(46)} | {100 + n: 46 for n in range(30)} | {200: 47}

@@ -66,6 +66,8 @@ CASES = [
     (E.spell_record_history, XS.SPELL_RECORD_HISTORY_SQL),
     (E.page_fields_build, XS.PAGE_FIELDS_SQL),
     (E.description_word_index, XS.DESCRIPTION_WORD_INDEX_SQL),
+    (E.page_field_changes, XS.PAGE_FIELD_CHANGES_SQL),
+    (R.spell_mentions, XS.SPELL_MENTIONS_SQL),
     (FE.site_outages, FES.SITE_OUTAGES_SQL),
     (FE.fetch_retry_outcomes, FES.FETCH_RETRY_OUTCOMES_SQL),
     (FE.fetched_page_version, FES.FETCHED_VERSIONS_SQL),
