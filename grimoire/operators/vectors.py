@@ -26,6 +26,8 @@ SAMPLE_PER_LIST = 32
 MEASURED, SHARE = 200, 0.97
 #: Numbers in one block of vectors (half a megabyte).
 BLOCK_NUMBERS = 1 << 16
+#: Blocks are searched for in about so many groups, and a group has at most so many blocks.
+GROUPS, MOST_BLOCKS = 32, 128
 
 
 def _squares(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -160,8 +162,15 @@ def _blocks(listed: DataFrame, near: dict[int, list[list[int]]]) -> DataFrame:
     return ordered.mapInArrow(pack, f"block long, size int, list int, near array<int>, ids array<long>, vectors {vector}")
 
 
+def _groups(blocks: DataFrame) -> DataFrame:
+    """``block, group``: blocks of neighbouring lists together. Only the blocks' numbers are sorted, not their vectors."""
+    most = min(MOST_BLOCKS, 1 + blocks.count() // GROUPS)
+    number = F.row_number().over(Window.partitionBy("size").orderBy("list", "block")) - 1
+    return blocks.select("block", F.xxhash64("size", F.floor(number / most)).alias("group"))
+
+
 def _search(k: int):
-    """Compare each block with the blocks that follow it in a task's rows, keeping the ``k`` nearest vectors so far."""
+    """Compare the blocks of a group, which come first, with each block that follows, keeping the ``k`` nearest vectors so far."""
 
     def found(ids: np.ndarray, near: np.ndarray, distances: np.ndarray) -> pa.RecordBatch:
         real = np.isfinite(distances)
@@ -170,31 +179,34 @@ def _search(k: int):
             "vec_id": np.repeat(ids, real.sum(axis=1)), "position": position[real], "neighbour_id": near[real], "distance": np.sqrt(distances[real]),
         })
 
+    def compare(vectors: np.ndarray, near: np.ndarray, distances: np.ndarray, row_ids: np.ndarray, rows: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray]:
+        squares = _squares(vectors, rows)
+        if same:
+            np.fill_diagonal(squares, np.inf)
+        best = np.argpartition(squares, min(k, len(rows)) - 1, axis=1)[:, :k]
+        exact = ((vectors[:, None] - rows[best]) ** 2).sum(axis=2)
+        exact[np.isinf(np.take_along_axis(squares, best, axis=1))] = np.inf
+        near, distances = np.concatenate([near, row_ids[best]], axis=1), np.concatenate([distances, exact], axis=1)
+        order = np.lexsort((near, distances), axis=1)[:, :k]
+        return np.take_along_axis(near, order, axis=1), np.take_along_axis(distances, order, axis=1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asking, ids = None, np.zeros(0, dtype=np.int64)
-        vectors = near = distances = None
+        group, asking = None, {}
         for batch in batches:
             for at in range(len(batch)):
-                block, other = batch.column("block")[at].as_py(), batch.column("other")[at].as_py()
+                row = {name: batch.column(name)[at].as_py() for name in ("group", "block", "list", "near")}
                 row_ids = batch.column("ids")[at].values.to_numpy()
                 rows = np.asarray(batch.column("vectors")[at].values, dtype=np.float64).reshape(len(row_ids), -1)
-                if other is None:
-                    if asking is not None:
-                        yield found(ids, near, distances)
-                    asking, ids, vectors = block, row_ids, rows
-                    near, distances = np.zeros((len(ids), 0), dtype=np.int64), np.zeros((len(ids), 0))
+                if row["group"] != group:
+                    yield from (found(ids, *best) for _, ids, _, best in asking.values())
+                    group, asking = row["group"], {}
+                if row["near"] is not None:
+                    asking[row["block"]] = [set(row["near"]), row_ids.copy(), rows, (np.zeros((len(rows), 0), dtype=np.int64), np.zeros((len(rows), 0)))]
                     continue
-                squares = _squares(vectors, rows)
-                if other == block:
-                    np.fill_diagonal(squares, np.inf)
-                best = np.argpartition(squares, min(k, len(rows)) - 1, axis=1)[:, :k]
-                exact = ((vectors[:, None] - rows[best]) ** 2).sum(axis=2)
-                exact[np.isinf(np.take_along_axis(squares, best, axis=1))] = np.inf
-                near, distances = np.concatenate([near, row_ids[best]], axis=1), np.concatenate([distances, exact], axis=1)
-                order = np.lexsort((near, distances), axis=1)[:, :k]
-                near, distances = np.take_along_axis(near, order, axis=1), np.take_along_axis(distances, order, axis=1)
-        if asking is not None:
-            yield found(ids, near, distances)
+                for block, asked in asking.items():
+                    if row["list"] in asked[0]:
+                        asked[3] = compare(asked[2], *asked[3], row_ids, rows, block == row["block"])
+        yield from (found(ids, *best) for _, ids, _, best in asking.values())
 
     return run
 
@@ -222,11 +234,13 @@ def nearest_vectors(vectors: DataFrame, k: int = 10) -> DataFrame:
     listed = in_lists(searched, centroids).checkpoint()
     blocks = _blocks(listed, lists_to_search(listed, centroids, k)).checkpoint()
 
-    asked = blocks.select("block", "size", F.explode("near").alias("list"))
-    listed = blocks.select("size", "list", F.col("block").alias("other"), "ids", "vectors")
-    pairs = asked.join(listed, ["size", "list"]).select("block", "other", "ids", "vectors")
-    alone = blocks.select("block", F.lit(None).cast("long").alias("other"), "ids", "vectors")
-    tasks = alone.unionByName(pairs).repartition("block").sortWithinPartitions("block", F.col("other").asc_nulls_first())
+    # A block is sent once to each group that needs it, not to each block.
+    grouped = blocks.join(F.broadcast(_groups(blocks)), "block")
+    asked = grouped.select("group", "size", F.explode("near").alias("list")).distinct()
+    pairs = asked.join(blocks.drop("near"), ["size", "list"]).withColumn("near", F.lit(None).cast("array<int>"))
+    columns = ["group", "block", "list", "near", "ids", "vectors"]
+    tasks = grouped.select(columns).unionByName(pairs.select(columns)).repartition("group")
+    tasks = tasks.sortWithinPartitions("group", F.col("near").isNull(), "block")
     found = tasks.mapInArrow(_search(k), "vec_id long, position int, neighbour_id long, distance double")
 
     crowds = rows.groupBy(*same).agg(F.array_sort(F.collect_list("vec_id")).alias("ids")).where(F.size("ids") > k).checkpoint()

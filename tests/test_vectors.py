@@ -59,3 +59,12 @@ def test_lists_find_most_neighbours(spark, monkeypatch):
     centroids = V.fit_lists(rows)
     near = V.lists_to_search(V.in_lists(rows, centroids), centroids, 10)[16]
     assert max(map(len, near)) < len(near) / 2
+
+
+def test_blocks_are_searched_for_in_few_groups(spark):
+    """However many blocks there are, each is sent to a bounded number of groups."""
+    for count in (5, 500):
+        blocks = spark.createDataFrame([(n, 8, n // 3) for n in range(count)], "block long, size int, list int")
+        groups = V._groups(blocks)
+        assert groups.count() == count
+        assert groups.select("group").distinct().count() <= V.GROUPS
