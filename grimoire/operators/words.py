@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from grimoire.sources.files import numeric_files
 DESCRIPTION_START, DESCRIPTION_END = "<div class='desc'>", "</div>"
 #: Everything between words: tags, and what is no letter, combining mark or digit.
 _BETWEEN_WORDS = r"<[^>]*>|[^\p{L}\p{M}\p{Nd}<]+|<"
+#: Bits for each name in the filter that runs of words pass first, and the most it has in all (four megabytes).
+BITS_PER_NAME, MOST_BITS = 16, 1 << 25
 
 
 def _descriptions(html: Column, start: str, end: str) -> Column:
@@ -40,20 +43,44 @@ def page_descriptions(files: DataFrame, start: str = DESCRIPTION_START, end: str
     return newest.select("page_id", F.explode("found").alias("description")).where("description != ''")
 
 
+def _may_be_among(known: DataFrame, count: int) -> Callable[[Column], Column]:
+    """A test that is true for each of ``known(name)``, and for few other texts.
+
+    Each name sets one bit by its hash. A filter of bounded size holds the bits; with
+    very many names more other texts pass, so what passes must still be compared.
+    """
+    bits = min(MOST_BITS, 64 << max(0, (count * BITS_PER_NAME // 64).bit_length()))
+
+    def spot(text: Column) -> Column:
+        return F.pmod(F.xxhash64(text), F.lit(bits))
+
+    def place(text: Column) -> Column:
+        return F.shiftright(spot(text), 6).cast("int")
+
+    masks = known.select(place(F.col("name")).alias("place"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(name), {bits}L) & 63 as int))").alias("mask"))
+    every = known.sparkSession.range(bits // 64).select(F.col("id").cast("int").alias("place"), F.lit(0).cast("long").alias("mask"))
+    whole = masks.unionByName(every).groupBy("place").agg(F.bit_or("mask").alias("mask"))
+    found = whole.agg(F.array_sort(F.collect_list(F.struct("place", "mask"))).alias("all")).select("all.mask").scalar()
+    return lambda text: F.getbit(F.get(found, place(text)), spot(text).bitwiseAND(63).cast("int")) == 1
+
+
 def name_mentions(descriptions: DataFrame, names: DataFrame, links: DataFrame) -> DataFrame:
     """``page_id, name, mentions, linked``: the names of other pages that a page's descriptions contain.
 
     ``names(page_id, name)`` and ``descriptions`` hold word sequences; a name is
     found wherever all its words follow one another, also inside a longer name.
     ``linked`` tells whether ``links(src_id, dst_id)`` lead from the page to any page
-    of that name. All inputs should be stored.
+    of that name. ``names`` should be stored.
 
     Descriptions are cut into runs of as many words as any name has, and equal runs
     and names meet in one join. Names have few different lengths, however many there are.
+    Most runs are no name; a small filter drops nearly all of those before the join, so
+    they are never shuffled.
     """
     names = names.where("name != ''")
     known = names.select("name").distinct().checkpoint()
-    lengths = sorted(row[0] for row in known.select(F.size(F.split("name", " "))).distinct().collect())
+    lengths = dict(known.groupBy(F.size(F.split("name", " "))).count().collect())
+    may_be_name = _may_be_among(known, sum(lengths.values()))
     words = F.col("words")
 
     def runs(length: int) -> Column:
@@ -61,13 +88,18 @@ def name_mentions(descriptions: DataFrame, names: DataFrame, links: DataFrame) -
         return F.transform(starts, lambda at: F.array_join(F.slice(words, at, length), " "))
 
     split = descriptions.select("page_id", F.split("description", " ").alias("words"))
-    every = split.select("page_id", F.explode(F.flatten(F.array(*map(runs, lengths or [1])))).alias("name"))
-    mentions = every.join(known, "name").join(names, ["page_id", "name"], "left_anti").select("page_id", "name", F.lit(1).alias("mentions"))
+    every = split.select("page_id", F.explode(F.flatten(F.array(*map(runs, sorted(lengths) or [1])))).alias("name")).where(may_be_name(F.col("name")))
+    # Counted before the names are compared: a page's descriptions lie together, so this moves nothing.
+    counts = every.groupBy("page_id", "name").agg(F.count("*").alias("mentions"))
+    no, yes, none = F.lit(False), F.lit(True), F.lit(0).cast("long").alias("mentions")
+    mentions = counts.join(known, "name").select("page_id", "name", "mentions", no.alias("linked"), no.alias("own"))
+    own = names.select("page_id", "name", none, no.alias("linked"), yes.alias("own"))
     targets = names.select(F.col("page_id").alias("dst_id"), "name")
-    linked = links.select("src_id", "dst_id").distinct().join(targets, "dst_id").select(F.col("src_id").alias("page_id"), "name", F.lit(0).alias("mentions"))
-    both = mentions.unionByName(linked).groupBy("page_id", "name").agg(
-        F.sum("mentions").alias("mentions"), (F.min("mentions") == 0).alias("linked"))
-    return both.where("mentions > 0")
+    linked = links.select("src_id", "dst_id").distinct().join(targets, "dst_id")
+    linked = linked.select(F.col("src_id").alias("page_id"), "name", none, yes.alias("linked"), no.alias("own"))
+    both = mentions.unionByName(own).unionByName(linked).groupBy("page_id", "name").agg(
+        F.sum("mentions").alias("mentions"), F.bool_or("linked").alias("linked"), F.bool_or("own").alias("own"))
+    return both.where("mentions > 0 and not own").drop("own")
 
 
 def page_words(files: DataFrame, start: str = DESCRIPTION_START) -> DataFrame:

@@ -223,7 +223,7 @@ def spell_mentions(spark: SparkSession, folder: str) -> DataFrame:
     shared_dir(spark)
     recs = records(spark, folder, keep_flag=True).where("not is_blank")
     names = recs.select("page_id", word_sequence(F.col("name")).alias("name")).checkpoint()
-    descriptions = page_descriptions(page_files(spark, folder)).checkpoint()
+    descriptions = page_descriptions(page_files(spark, folder))
     found = name_mentions(descriptions, names, links(spark, folder))
     return spark.read.parquet(write_results(found, new_work_dir(spark, "spell_mentions")))
 

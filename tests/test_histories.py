@@ -10,13 +10,15 @@ import datetime as dt
 import random
 from collections import deque
 
+from pyspark.sql import functions as F
+
 from grimoire.operators import crawl as C
 from grimoire.operators import extract as X
 from grimoire.operators import graph as G
 from grimoire.operators import search as Q
 from grimoire.operators.runs import as_of
 from grimoire.operators.spelling import near_names
-from grimoire.operators.words import description_words, name_mentions
+from grimoire.operators.words import _may_be_among, description_words, name_mentions
 
 START = dt.datetime(2026, 3, 1)
 
@@ -206,6 +208,14 @@ def test_names_are_found_word_after_word(spark):
     assert name_mentions(descriptions, names.where("false"), links).count() == 0
 
 
+def test_few_other_runs_are_compared_with_names(spark):
+    known = spark.createDataFrame([(f"name {n}",) for n in range(500)], "name string")
+    others = spark.createDataFrame([(f"other {n}",) for n in range(5000)], "name string")
+    may_be_name = _may_be_among(known, 500)
+    assert known.where(may_be_name(F.col("name"))).count() == 500
+    assert others.where(may_be_name(F.col("name"))).count() < 1000
+
+
 def test_link_depth_follows_long_chains(spark):
     edges = [(n, n + 1) for n in range(45)] + [(45, 100 + n) for n in range(30)] + [(100 + n, 200) for n in range(30)]
     graph = spark.createDataFrame([(n,) for n in {v for edge in edges for v in edge}], "id bigint"), spark.createDataFrame(edges, "src bigint, dst bigint")
