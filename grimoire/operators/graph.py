@@ -182,7 +182,8 @@ class PreparedEdges:
     out_degree(src)``, and the pairs are hash-partitioned by source and kept.
     The rank table coming out of a round's aggregation is hash-partitioned by
     vertex the same way, so the next round's join needs no shuffle at all: one
-    shuffle per round, of partial sums.
+    shuffle per round, of partial sums. Targets of a source with equal weights are
+    kept as one list, so a round looks up a source's rank once, not for each pair.
 
     A source is hot when its fan-out exceeds ``max(min_threshold, P / hot_limit)``
     pairs, ``P`` being the pair count. Then its pairs are spread over
@@ -230,17 +231,19 @@ class PreparedEdges:
             weighted = weighted.unionByName(vertices.select(
                 F.col("id").alias("src"), *salt, F.col("id").alias("dst"), F.lit(0.0).alias("w"),
                 F.lit(1.0).alias("t")))
-        self.pairs = weighted.repartition(self.partitions, *self.keys).persist(StorageLevel.MEMORY_AND_DISK)
+        lists = (weighted.repartition(self.partitions, *self.keys).groupBy(*self.keys, "w", "t")
+                 .agg(F.collect_list("dst").alias("targets")))
+        self.pairs = lists.persist(StorageLevel.MEMORY_AND_DISK)
         self.pairs.count()
         for df in (pairs, deg):
             df.unpersist()
         self._kept = [hot] if self.hot_count else []
 
     def with_ranks(self, ranks: DataFrame) -> DataFrame:
-        """The pairs with their sources' ``rank``.
+        """The lists of targets with their sources' ``rank``.
 
         The ranks are the hash side of a shuffled hash join: a task holds the
-        ranks of its own sources and streams its pairs, never sorting them.
+        ranks of its own sources and streams its lists, never sorting them.
         """
         if self.salts is not None:
             keyed = ranks.join(self.salts, "id", "left").select(
@@ -255,9 +258,8 @@ class PreparedEdges:
         When the layout holds the vertices, each vertex's self-row (``t = 1``)
         carries its teleport share ``1 - d``, so the round needs no union.
         """
-        return self.with_ranks(ranks).select(
-            F.col("dst").alias("id"),
-            (F.lit(d) * F.col("rank") * F.col("w") + F.lit(1.0 - d) * F.col("t")).alias("amount"))
+        amount = F.lit(d) * F.col("rank") * F.col("w") + F.lit(1.0 - d) * F.col("t")
+        return self.with_ranks(ranks).select("targets", amount.alias("amount")).select(F.explode("targets").alias("id"), "amount")
 
     def release(self) -> None:
         """Drops the cached tables of the layout."""

@@ -97,6 +97,14 @@ def test_hot_sources_split_into_buckets_give_same_ranks(spark):
     assert plain == pytest.approx(want, rel=1e-12)
 
 
+def test_a_source_is_looked_up_once_for_all_its_targets(spark):
+    e = edges_df(spark, [(0, t) for t in range(1, 50)] + [(1, 0), (1, 0), (1, 2)], "bigint")
+    prepared = G.PreparedEdges(e, G.edge_vertices(e))
+    lists = {(r.src, len(r.targets)) for r in prepared.pairs.where("w > 0").collect()}
+    prepared.release()
+    assert lists == {(0, 49), (1, 1)}
+
+
 def test_partition_count_does_not_change_ranks(spark):
     edges = [(i, (i * 3 + 1) % 50) for i in range(50)] + [(i, 0) for i in range(0, 50, 3)]
     e = edges_df(spark, edges, "bigint")
