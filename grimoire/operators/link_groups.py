@@ -7,9 +7,11 @@ changed in the one before.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grimoire.operators.graph import fixed_plan
 from grimoire.session import shared_dir
 
 
@@ -61,29 +63,64 @@ def mutual_groups(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return every.join(named, "root").select("id", "group_id", "group_size")
 
 
+def _fallen_bounds(pairs: DataFrame, fallen: DataFrame) -> DataFrame:
+    """``id, core, old, n``: how many neighbours of ``id`` fell from ``old`` to ``core``.
+
+    Only vertices with more neighbours (``most``) than the new bound are told; an old
+    bound that they were not told of is null.
+    """
+    old = F.when(F.col("old") < F.col("most"), F.col("old")).alias("old")
+    return pairs.join(fallen, "src").where("core < most").groupBy(F.col("dst").alias("id"), "core", old).agg(F.count("*").alias("n"))
+
+
 def core_numbers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, neighbours, core``: distinct neighbours in either direction, and the core number.
 
     A vertex starts with its number of neighbours as an upper bound. A bound is too
     high if fewer neighbours than that have one as high; it falls to the greatest h
     for which h neighbours have at least h. When no bound falls any more, they are
-    the core numbers. A round looks again only at neighbours of vertices whose
-    bound fell, and counts neighbours by bound, so a hub is a few rows.
+    the core numbers.
+
+    Each vertex keeps count of its neighbours with a lower bound than its own, by
+    bound. A round sends only the bounds that fell, and only to neighbours for which
+    they can matter: those with more neighbours than the new bound. The pairs are laid
+    out once and never move again.
     """
-    shared_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    shared_dir(spark)
     other = edges.where("src != dst")
     pairs = other.select("src", "dst").union(other.select("dst", "src")).distinct().checkpoint()
-    degrees = pairs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours"))
-    state = degrees.select("id", "neighbours", F.col("neighbours").alias("core"), F.lit(True).alias("fell")).checkpoint()
-    running = Window.partitionBy("src").orderBy(F.col("core").desc())
-    while not state.where("fell").isEmpty():
-        again = pairs.join(state.where("fell").select(F.col("id").alias("dst")), "dst", "left_semi").select("src").distinct()
-        counts = (pairs.join(again, "src", "left_semi").join(state.select(F.col("id").alias("dst"), "core"), "dst")
-                  .groupBy("src", "core").agg(F.count("*").alias("n")))
-        bounds = counts.withColumn("as_high", F.sum("n").over(running)).groupBy(F.col("src").alias("id")).agg(
-            F.max(F.least("core", "as_high")).alias("bound"))
-        core = F.least("core", "bound")
-        state = (state.join(bounds, "id", "left")
-                 .select("id", "neighbours", core.alias("core"), (core < F.col("core")).alias("fell")).checkpoint())
-    found = vertices.select("id").join(state, "id", "left")
-    return found.select("id", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), F.coalesce("core", F.lit(0)).cast("int").alias("core"))
+    degrees = pairs.groupBy(F.col("src").alias("id")).agg(F.count("*").cast("int").alias("neighbours")).checkpoint()
+    most = degrees.select(F.col("id").alias("dst"), F.col("neighbours").alias("most"))
+    pairs = pairs.join(most, "dst").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").persist(StorageLevel.MEMORY_AND_DISK)
+    none = F.array().cast("array<struct<core:int,n:bigint>>")
+    running = Window.partitionBy("id").orderBy(F.col("core").desc())
+    try:
+        with fixed_plan(spark):
+            state = degrees.select("id", "neighbours", F.col("neighbours").alias("core"), F.lit(None).cast("int").alias("old"),
+                                   F.lit(True).alias("fell"), none.alias("lower")).checkpoint()
+            while not state.where("fell").isEmpty():
+                fallen = state.where("fell").select(F.col("id").alias("src"), "core", "old")
+                sent = _fallen_bounds(pairs, fallen)
+                # A neighbour leaves the count of its old bound for that of the new one.
+                moves = F.array(F.struct("core", "n"), F.struct(F.col("old").alias("core"), (-F.col("n")).alias("n")))
+                news = sent.groupBy("id").agg(F.flatten(F.collect_list(moves)).alias("news"))
+                counts = (state.join(news, "id", "left")
+                          .select("id", "neighbours", F.col("core").alias("own"), F.explode(F.concat("lower", F.coalesce("news", none), F.array(
+                              F.struct(F.col("core"), F.lit(0).cast("long").alias("n"))))).alias("x"))
+                          .where("x.core is not null")
+                          .groupBy("id", "neighbours", "own", F.least("own", "x.core").alias("core"))
+                          .agg(F.sum(F.when(F.col("x.core") < F.col("own"), F.col("x.n")).otherwise(0)).alias("n")))
+                # All that are not counted as lower are as high as the vertex's own bound.
+                lower = F.sum("n").over(Window.partitionBy("id"))
+                n = F.when(F.col("core") == F.col("own"), F.col("neighbours") - lower).otherwise(F.col("n"))
+                counts = counts.select("id", "neighbours", "own", "core", n.alias("n"))
+                counts = counts.withColumn("reach", F.least("core", F.sum("n").over(running)).cast("int"))
+                state = counts.groupBy("id", "neighbours", "own").agg(
+                    F.max("reach").alias("core"), F.collect_list(F.struct("core", "n")).alias("all"))
+                state = state.select("id", "neighbours", "core", F.col("own").alias("old"), (F.col("core") < F.col("own")).alias("fell"),
+                                     F.filter("all", lambda x: (x["core"] < F.col("core")) & (x["n"] > 0)).alias("lower")).checkpoint()
+    finally:
+        pairs.unpersist()
+    found = vertices.select("id").join(state.select("id", "neighbours", "core"), "id", "left")
+    return found.select("id", F.coalesce("neighbours", F.lit(0)).cast("long").alias("neighbours"), F.coalesce("core", F.lit(0)).cast("int").alias("core"))

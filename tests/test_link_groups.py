@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from grimoire.operators.link_groups import core_numbers, mutual_groups
+from grimoire.operators.link_groups import _fallen_bounds, core_numbers, mutual_groups
 from grimoire.plans.ranking import graph
 
 
@@ -77,3 +77,9 @@ def test_mutual_groups_equal_reach_both_ways(case):
 def test_core_numbers_equal_peeling(case):
     vertices, edges, ids, pairs = case
     assert sorted(tuple(r) for r in core_numbers(vertices, edges).collect()) == _cores(ids, pairs)
+
+
+def test_fallen_bounds_go_only_where_they_matter(spark):
+    pairs = spark.createDataFrame([(1, 2, 3), (1, 3, 9), (1, 4, 20), (5, 4, 20)], "src long, dst long, most int")
+    fallen = spark.createDataFrame([(1, 5, 12), (5, 5, 12)], "src long, core int, old int")
+    assert sorted(tuple(r) for r in _fallen_bounds(pairs, fallen).collect()) == [(3, 5, None, 1), (4, 5, 12, 2)]
