@@ -178,79 +178,82 @@ def check_targets(vertices: DataFrame, edges: DataFrame, show: int = 10) -> None
 class PreparedEdges:
     """The edge table laid out for many rounds.
 
-    Parallel edges are merged into one weighted pair, ``w = multiplicity /
-    out_degree(src)``, and the pairs are hash-partitioned by source and kept.
-    The rank table coming out of a round's aggregation is hash-partitioned by
-    vertex the same way, so the next round's join needs no shuffle at all: one
-    shuffle per round, of partial sums. Targets of a source with equal weights are
-    kept as one list, so a round looks up a source's rank once, not for each pair.
-
-    A source is hot when its fan-out exceeds ``max(min_threshold, P / hot_limit)``
-    pairs, ``P`` being the pair count. Then its pairs are spread over
-    ``ceil(fanout / threshold)`` salt buckets by a hash of the target, pairs are
-    partitioned by ``(src, salt)``, and each round replicates the hot ranks to
-    their buckets through a broadcast bucket table. There are at most
-    ``hot_limit`` hot sources and ``2 * hot_limit`` buckets, so the broadcast
-    has a proven bound.
+    The edges are hash-partitioned by source and kept, parallel edges merged into one
+    weighted pair, ``w = multiplicity / out_degree(src)``. Targets of a source with
+    equal weights form one list, so a round looks up a source's rank once, not for
+    each pair. The rank table coming out of a round's aggregation is hash-partitioned
+    by vertex the same way, so the next round's join needs no shuffle at all: one
+    shuffle per round, of partial sums.
+
+    A source is hot when it has more than ``max(min_threshold, E / hot_limit)``
+    edges, ``E`` being the edge count. Only its edges are merged before they are
+    laid out, so that a pair repeated very often is combined on the map side. Its
+    pairs are then spread over ``ceil(out_degree / threshold)`` salt buckets by a hash
+    of the target, all pairs are partitioned by ``(src, salt)``, and each round
+    replicates the hot ranks to their buckets through a broadcast bucket table. There
+    are at most ``hot_limit`` hot sources and ``2 * hot_limit`` buckets, so the
+    broadcast has a proven bound. With hot sources the ranks are shuffled once more in
+    every round, so a source that one task handles in a few seconds stays whole.
+
+    ``edges`` is read two or three times, so it should be cheap to read.
     """
 
     def __init__(self, edges: DataFrame, vertices: DataFrame | None = None, partitions: int | None = None,
-                 hot_limit: int = 10_000, min_threshold: int = 10_000):
+                 hot_limit: int = 10_000, min_threshold: int = 2_000_000):
         spark = edges.sparkSession
         self.partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-        pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
-        deg = pairs.groupBy("src").agg(F.sum("mult").alias("out_degree"),
-                                       F.count(F.lit(1)).alias("fanout"))
-        deg = deg.persist(StorageLevel.MEMORY_AND_DISK)
-        n_pairs, widest = deg.agg(F.coalesce(F.sum("fanout"), F.lit(0)), F.coalesce(F.max("fanout"), F.lit(0))).first()
-        self.threshold = max(min_threshold, math.ceil(n_pairs / hot_limit) if n_pairs else 1)
-        hot = (deg.where(F.col("fanout") > self.threshold)
-               .select("src", "out_degree", F.ceil(F.col("fanout") / self.threshold).cast("int").alias("buckets")))
+        deg = out_degree(edges).persist(StorageLevel.MEMORY_AND_DISK)
+        n_edges, widest = deg.agg(F.coalesce(F.sum("out_degree"), F.lit(0)), F.coalesce(F.max("out_degree"), F.lit(0))).first()
+        self.threshold = max(min_threshold, math.ceil(n_edges / hot_limit))
+        hot = (deg.where(F.col("out_degree") > self.threshold)
+               .select("src", F.ceil(F.col("out_degree") / self.threshold).cast("int").alias("buckets")))
         self.hot_count = hot.count() if widest > self.threshold else 0
-        weight = (F.col("mult") / F.col("out_degree")).alias("w")
+        one, edge = F.lit(1).cast("long").alias("mult"), F.lit(0.0).alias("t")
         if self.hot_count:
             hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
-            cold_deg = deg.where(F.col("fanout") <= self.threshold).select("src", "out_degree")
-            hot_pairs = pairs.join(F.broadcast(hot), "src").select(
-                "src", F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int").alias("salt"), "dst", weight)
-            cold_pairs = pairs.join(F.broadcast(hot.select("src")), "src", "left_anti")
-            weighted = cold_pairs.join(cold_deg, "src").select("src", F.lit(0).alias("salt"), "dst", weight)
-            weighted = weighted.unionByName(hot_pairs)
+            merged = edges.join(F.broadcast(hot), "src").groupBy("src", "dst", "buckets").agg(F.count(F.lit(1)).alias("mult"))
+            placed = edges.join(F.broadcast(hot.select("src")), "src", "left_anti").select(
+                "src", F.lit(0).alias("salt"), "dst", one, edge)
+            placed = placed.unionByName(merged.select(
+                "src", F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int").alias("salt"), "dst", "mult", edge))
             self.keys = ["src", "salt"]
             self.salts = F.broadcast(hot.select(F.col("src").alias("id"),
                                                 F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt")))
         else:
-            weighted = pairs.join(deg.select("src", "out_degree"), "src").select("src", "dst", weight)
+            placed = edges.select("src", "dst", one, edge)
             self.keys = ["src"]
             self.salts = None
-        weighted = weighted.withColumn("t", F.lit(0.0))
         self.teleports = vertices is not None
         if self.teleports:
             salt = [F.lit(0).alias("salt")] if self.salts is not None else []
-            weighted = weighted.unionByName(vertices.select(
-                F.col("id").alias("src"), *salt, F.col("id").alias("dst"), F.lit(0.0).alias("w"),
+            placed = placed.unionByName(vertices.select(
+                F.col("id").alias("src"), *salt, F.col("id").alias("dst"), F.lit(0).cast("long").alias("mult"),
                 F.lit(1.0).alias("t")))
-        lists = (weighted.repartition(self.partitions, *self.keys).groupBy(*self.keys, "w", "t")
-                 .agg(F.collect_list("dst").alias("targets")))
+        lists = (placed.repartition(self.partitions, *self.keys)
+                 .groupBy(*self.keys, "t", "dst").agg(F.sum("mult").alias("mult"))
+                 .groupBy(*self.keys, "t", "mult").agg(F.collect_list("dst").alias("targets")))
+        degrees = self._by_keys(deg.withColumnRenamed("src", "id"), "out_degree")
+        weight = F.coalesce(F.col("mult") / F.col("out_degree"), F.lit(0.0))
+        lists = lists.join(degrees.hint("shuffle_hash"), self.keys, "left").select(*self.keys, weight.alias("w"), "t", "targets")
         self.pairs = lists.persist(StorageLevel.MEMORY_AND_DISK)
         self.pairs.count()
-        for df in (pairs, deg):
-            df.unpersist()
+        deg.unpersist()
         self._kept = [hot] if self.hot_count else []
 
+    def _by_keys(self, table: DataFrame, value: str) -> DataFrame:
+        """``value`` of each vertex ``id`` under the layout's keys, a hot source's in each of its buckets."""
+        if self.salts is None:
+            return table.select(F.col("id").alias("src"), value)
+        return table.join(self.salts, "id", "left").select(
+            F.col("id").alias("src"), F.coalesce(F.col("salt"), F.lit(0)).alias("salt"), value)
+
     def with_ranks(self, ranks: DataFrame) -> DataFrame:
         """The lists of targets with their sources' ``rank``.
 
         The ranks are the hash side of a shuffled hash join: a task holds the
         ranks of its own sources and streams its lists, never sorting them.
         """
-        if self.salts is not None:
-            keyed = ranks.join(self.salts, "id", "left").select(
-                F.col("id").alias("src"), F.coalesce(F.col("salt"), F.lit(0)).alias("salt"), "rank")
-        else:
-            keyed = ranks.select(F.col("id").alias("src"), "rank")
-        return self.pairs.join(keyed.hint("shuffle_hash"), self.keys)
+        return self.pairs.join(self._by_keys(ranks, "rank").hint("shuffle_hash"), self.keys)
 
     def contributions(self, ranks: DataFrame, d: float) -> DataFrame:
         """``id, amount`` messages of one round from ``ranks``.

@@ -93,9 +93,11 @@ def pagerank_adjacency(spark: SparkSession, folder: str, iterations: int = G.ROU
     """PageRank from text-keyed adjacency lists, built from the link rows.
 
     Every source is a key whose list holds the text of each link's target;
-    targets that are never a key become vertices with empty lists.
+    targets that are never a key become vertices with empty lists. The lists are
+    checkpointed, since ranking reads them several times.
     """
-    vertices, edges = G.graph_from_adjacency(G.adjacency_rows(links(spark, folder)))
+    shared_dir(spark)
+    vertices, edges = G.graph_from_adjacency(G.adjacency_rows(links(spark, folder)).checkpoint())
     return G.pagerank(vertices, edges, iterations=iterations)
 
 

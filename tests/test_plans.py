@@ -99,3 +99,16 @@ def test_pagerank_round_shuffles_once(spark, sf001):
         finally:
             prepared.release()
             vertices.unpersist()
+
+
+def test_a_page_with_many_links_adds_no_shuffle_to_a_round(spark):
+    edges = spark.range(1, 12_000).selectExpr("0L as src", "id as dst")
+    vertices = G.edge_vertices(edges).persist()
+    with G.fixed_plan(spark):
+        prepared = G.PreparedEdges(edges, vertices)
+        try:
+            first = G.rank_round(prepared, vertices, G.init_ranks(vertices), G.DAMPING).checkpoint()
+            assert exchanges_outside_cache(G.rank_round(prepared, vertices, first, G.DAMPING)) == 1
+        finally:
+            prepared.release()
+            vertices.unpersist()
